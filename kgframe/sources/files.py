@@ -19,12 +19,17 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO).load(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
+              variant_column: str | None = None) -> DataFrame:
     """JSON-lines scan, one row per line. Malformed lines become rows of nulls (PERMISSIVE mode).
 
-    Pass a schema in production: inference reads the data an extra time.
+    Pass a schema in production: inference reads the data an extra time. With ``variant_column``,
+    each line is kept whole as one VARIANT column, so that JSON types can be checked exactly (a
+    quoted number stays a string) and lines with different shapes need no common schema.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
-    if schema is not None:
+    if variant_column:
+        reader = reader.option("singleVariantColumn", variant_column)
+    elif schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
