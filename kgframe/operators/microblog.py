@@ -18,9 +18,9 @@ ONTOLOGY = "http://example.org/mb/ontology#"
 RESOURCES = "http://example.org/mb/resource/"
 
 
-def _least(cond: Column, value: Column = F.col("o")) -> Column:
+def _least(cond: Column, value: Column | None = None) -> Column:
     """The least value (code-point order) among rows meeting ``cond``; null when there is none."""
-    return F.min(F.when(cond, value))
+    return F.min(F.when(cond, F.col("o") if value is None else value))
 
 
 def _prop(ns: str, name: str) -> Column:

@@ -45,8 +45,10 @@ def epoch_seconds(ts: datetime) -> int:
     return int((ts.astimezone(timezone.utc) if ts.tzinfo else ts.replace(tzinfo=timezone.utc)).timestamp())
 
 
-def usable(ts: Column = F.col("ts"), metric: Column = F.col("metric")) -> Column:
+def usable(ts: Column | None = None, metric: Column | None = None) -> Column:
     """A reading with a metric and an epoch-second ``ts`` before 2100."""
+    ts = F.col("ts") if ts is None else ts
+    metric = F.col("metric") if metric is None else metric
     return ts.isNotNull() & metric.isNotNull() & (ts >= 0) & (ts < TS_LIMIT)
 
 
