@@ -38,16 +38,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
         .option("compression", "gzip")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("quoteAll", "false")
-        .option("emptyValue", '""')
         .csv(path)
     )
 
 
 def read_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with its header and an explicit schema."""
+    """Read CSV written by :func:`write_csv` back with its header and an explicit schema.
+
+    A quoted empty field is an empty string and an unquoted one is null: the null marker is set to
+    a character that never occurs, because with the default both would read as null.
+    """
     return (
         spark.read.option("header", "true")
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true")

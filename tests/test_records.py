@@ -248,7 +248,7 @@ def test_file_round_trips(spark, tmp_folder):
         write_avro(r, tmp_folder + "/av", "error")
     got = read_avro(spark, tmp_folder + "/av").toPandas()
     want = r.toPandas()
-    key = ["imei", "ts", "received_at", "current_discharge"]
+    key = ["imei", "metric", "ts", "received_at", "current_discharge", "current_charge"]
     pd.testing.assert_frame_equal(got.sort_values(key, na_position="first").reset_index(drop=True),
                                   want.sort_values(key, na_position="first").reset_index(drop=True))
     with pytest.raises(Exception):
