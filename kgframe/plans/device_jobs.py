@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.operators import notifications, readings
+from kgframe.operators import anomalies, notifications, readings
 from kgframe.operators.readings import as_utc, export_window
 from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
@@ -124,3 +124,29 @@ def notification_ingest(spark: SparkSession, tables_dir: str, base: str | None =
     target = join_path(base, "readings")
     write_parquet(notifications.collapse_readings(notifications.decode_notifications(msgs)), target, "error")
     return read_parquet(spark, target)
+
+
+def discharge_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
+    return anomalies.discharge_anomalies(table(spark, tables_dir, "readings"), threshold)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) used to test the queries above.
+DUPLICATE_READINGS_SQL = """
+SELECT imei, metric, ts, count(*)::BIGINT AS n_rows,
+       count(DISTINCT {'d': current_discharge, 'c': current_charge})::BIGINT AS n_versions
+FROM readings WHERE ts IS NOT NULL
+GROUP BY imei, metric, ts HAVING count(*) >= 2
+"""
+
+DAILY_DISCHARGE_CHANGE_SQL = """
+WITH v AS (
+  SELECT * FROM readings
+  WHERE ts IS NOT NULL AND metric IS NOT NULL AND current_discharge IS NOT NULL
+    AND NOT isnan(current_discharge) AND ts >= 0 AND ts < 4102444800),
+d AS (
+  SELECT imei, metric, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, avg(current_discharge) AS avg_discharge
+  FROM v GROUP BY 1, 2, 3)
+SELECT a.imei, a.metric, a.day, a.avg_discharge, b.avg_discharge AS prev_avg,
+       a.avg_discharge - b.avg_discharge AS change
+FROM d a LEFT JOIN d b ON a.imei = b.imei AND a.metric = b.metric AND b.day = a.day - 1
+"""

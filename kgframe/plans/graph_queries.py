@@ -8,9 +8,10 @@ resources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kgframe.functions.terms import TRIPLE_COLUMNS, is_iri, is_literal, is_variable, iri
-from kgframe.operators import graph, microblog, ontology, profile, stats
+from kgframe.operators import graph, language, microblog, ontology, profile, stats
 from kgframe.operators.microblog import ONTOLOGY, RESOURCES
 from kgframe.plans.tables import statements
 
@@ -182,3 +183,15 @@ def literal_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def node_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ontology.node_components(statements(spark, tables_dir))
+
+
+def lang_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tweet's language predicted from its text by a model trained on the other tweets' declared
+    languages; tweets whose id is missing or ends in 0 are held out of training."""
+    tweets = microblog.tweet_table(statements(spark, tables_dir)).where(F.length("text") > 0)
+    held_out = F.col("tweet_id").isNull() | (F.col("tweet_id") % 10 == 0)
+    model, per_label, labels = language.train_language_model(tweets.where(~held_out & F.col("lang").isNotNull()))
+    predicted = language.predict_language(tweets, model, per_label, labels, "tweet")
+    return predicted.join(tweets.select("tweet", "lang"), "tweet").select(
+        "tweet", F.col("predicted").alias("predicted_lang"), (F.col("predicted") == F.col("lang")).alias("agrees")
+    )

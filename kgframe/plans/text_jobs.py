@@ -69,3 +69,12 @@ def kpi_step(spark: SparkSession, input_path: str, output_path: str, period: str
     """
     read_xml(spark, join_path(input_path, catalog_glob), row_tag).schema
     return token_job(spark, input_path, output_path)
+
+
+# Reference SQL (DuckDB, over the raw tables as views): empty tokens are dropped, so DuckDB's
+# split, which keeps trailing empty strings, gives the same words as Java's.
+WORD_COUNTS_SQL = """
+SELECT word, count(*)::BIGINT AS n
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
