@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kgframe.operators import tables
 from kgframe.plans.tables import table
 from kgframe.session import work_dir
 from kgframe.sinks.files import write_avro, write_parquet
@@ -43,3 +44,8 @@ def write_avro_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_avro(rows, folder, "error")
     write_avro(rows, folder, "ignore")
     return read_avro(spark, folder)
+
+
+def preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` notification messages by message id, all columns unchanged."""
+    return tables.preview(table(spark, tables_dir, "notification_msgs"), n, ["msg_id"])
