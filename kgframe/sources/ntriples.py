@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.functions.ntriples_grammar import SKIPPABLE, STATEMENT, STATEMENT_PARTS, decode_escapes
-from kgframe.functions.terms import BLANK, IRI, LITERAL, RDF_LANGSTRING, TRIPLE_COLUMNS, XSD_STRING
+from kgframe.functions.terms import BLANK, IRI, LITERAL, RDF_LANGSTRING, XSD_STRING
 from kgframe.sources.text import read_numbered_lines
 
 STATEMENT_CLASS, SKIPPED_CLASS, MALFORMED_CLASS = "statement", "skipped", "malformed"
@@ -34,44 +34,53 @@ def _term_kind(term: Column) -> Column:
     return F.when(first == F.lit("<"), F.lit(IRI)).when(first == F.lit("_"), F.lit(BLANK)).otherwise(F.lit(LITERAL))
 
 
-def classify_ntriples(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``line_class`` (statement, skipped or malformed) and the seven triple columns.
+def _rewrite(line: Column) -> Column:
+    """The line rewritten to its statement parts, each after a line feed; unchanged otherwise."""
+    return F.regexp_replace(line, F.lit(STATEMENT), F.lit(STATEMENT_PARTS))
 
-    A statement follows the W3C N-Triples grammar: terms separated by optional spaces or tabs, a
-    final dot, an optional comment, and optional trailing carriage returns. Empty, white-space-only
-    and comment lines are skipped; every other line is malformed. Triple columns are null unless
-    the line is a statement.
-    """
-    line = F.col(line_col)
-    rewritten = F.regexp_replace(line, F.lit(STATEMENT), F.lit(STATEMENT_PARTS))
-    is_statement = F.startswith(rewritten, F.lit("\n"))
-    parts = F.split(rewritten, "\n", -1)
-    staged = lines.withColumn("__parts", F.when(is_statement, parts)).withColumn(
-        "line_class",
-        F.when(is_statement, F.lit(STATEMENT_CLASS))
-        .when(line.rlike(SKIPPABLE), F.lit(SKIPPED_CLASS))
-        .otherwise(F.lit(MALFORMED_CLASS)),
-    )
-    subj, pred, obj = F.col("__parts")[1], F.col("__parts")[2], F.col("__parts")[3]
-    lex, dtype, lang = F.col("__parts")[4], F.col("__parts")[5], F.col("__parts")[6]
+
+def _triple_columns(parts: Column) -> list[Column]:
+    """The seven triple columns from the split statement parts (all null when ``parts`` is null)."""
+    subj, pred, obj = parts[1], parts[2], parts[3]
+    lex, dtype, lang = parts[4], parts[5], parts[6]
     o_kind = _term_kind(obj)
     is_lit = o_kind == F.lit(LITERAL)
     has_lang = F.length(lang) > 0
-    triples = staged.select(
-        *[c for c in lines.columns],
-        "line_class",
+    return [
         _term_value(subj).alias("s"),
         _term_kind(subj).alias("s_kind"),
         _strip_brackets(pred).alias("p"),
         F.when(is_lit, decode_escapes(lex)).otherwise(_term_value(obj)).alias("o"),
-        F.when(F.col("__parts").isNotNull(), o_kind).alias("o_kind"),
+        F.when(parts.isNotNull(), o_kind).alias("o_kind"),
         F.when(is_lit & has_lang, F.lit(RDF_LANGSTRING))
         .when(is_lit & (F.length(dtype) > 0), _strip_brackets(dtype))
         .when(is_lit, F.lit(XSD_STRING))
         .alias("o_datatype"),
         F.when(is_lit & has_lang, F.lower(F.substring(lang, F.lit(2), F.length(lang)))).alias("o_lang"),
+    ]
+
+
+def classify_ntriples(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``line_class`` (statement, skipped or malformed) and the seven triple columns.
+
+    A statement follows the W3C N-Triples grammar: terms separated by optional spaces or tabs, a
+    final dot, an optional comment, and optional trailing carriage returns. Empty, white-space-only
+    and comment lines are skipped; every other line is malformed. Triple columns are null unless
+    the line is a statement.
+    """
+    line = F.col(line_col)
+    rewritten = lines.select("*", _rewrite(line).alias("__rw"))
+    rw = F.col("__rw")
+    is_statement = F.startswith(rw, F.lit("\n"))
+    staged = rewritten.select(
+        *lines.columns,
+        F.when(is_statement, F.split(rw, "\n", -1)).alias("__parts"),
+        F.when(is_statement, F.lit(STATEMENT_CLASS))
+        .when(line.rlike(SKIPPABLE), F.lit(SKIPPED_CLASS))
+        .otherwise(F.lit(MALFORMED_CLASS))
+        .alias("line_class"),
     )
-    return triples
+    return staged.select(*lines.columns, "line_class", *_triple_columns(F.col("__parts")))
 
 
 def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -79,11 +88,18 @@ def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: list[str] | N
 
     ``keep`` names the input columns carried along (by default ``file_name`` and ``line_no`` when
     present). Skipped and malformed lines give no rows; use :func:`classify_ntriples` to see them.
+
+    The grammar match runs once per line. Non-statements are dropped by exploding a zero- or
+    one-element array rather than by a filter: Catalyst would push such a filter below the
+    projection and run the match a second time to evaluate it.
     """
     if keep is None:
         keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-    classified = classify_ntriples(lines.select(*keep, line_col), line_col)
-    return classified.where(F.col("line_class") == F.lit(STATEMENT_CLASS)).select(*keep, *TRIPLE_COLUMNS)
+    rewritten = lines.select(*keep, _rewrite(F.col(line_col)).alias("__rw"))
+    rw = F.col("__rw")
+    one_or_none = F.array_compact(F.array(F.when(F.startswith(rw, F.lit("\n")), F.split(rw, "\n", -1))))
+    statements = rewritten.select(*keep, F.explode(one_or_none).alias("__parts"))
+    return statements.select(*keep, *_triple_columns(F.col("__parts")))
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
