@@ -53,3 +53,4 @@ def string_at(value: Column, path: str) -> Column:
     """The string at a JSON path; null when absent, null or not a string."""
     v = field(value, path)
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+

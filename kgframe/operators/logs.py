@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgframe.functions.once import only_where, with_column_once
 from kgframe.functions.json_checks import field, is_object, is_string, parse, string_at
 
 # ISO-8601 UTC times: date, time, optional fraction, and Z or +00:00.
@@ -26,35 +27,47 @@ def iso_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC), rebuilt.try_cast("timestamp"))
 
 
-def parse_log_lines(logs: DataFrame, raw_col: str = "raw", keep: list[str] | None = None) -> DataFrame:
-    """``message`` (``log.log``), ``stream`` and ``time`` of each record, each null when the record is
-    not a complete JSON object or the field is absent or not a string."""
-    doc = parse(F.col(raw_col))
-    return logs.select(
-        *(keep or []),
+def _parsed(logs: DataFrame, raw_col: str) -> DataFrame:
+    return with_column_once(logs, "__doc", parse(F.col(raw_col)))
+
+
+def _fields(keep: list[str]) -> list:
+    doc = F.col("__doc")
+    return [
+        *keep,
         string_at(doc, "$.log.log").alias("message"),
         string_at(doc, "$.stream").alias("stream"),
         string_at(doc, "$.time").alias("time"),
-    )
+    ]
 
 
-def accepted_log_record(raw: Column) -> Column:
-    """True when ``raw`` is a JSON object whose ``log`` is an object holding a string ``log``."""
-    doc = parse(raw)
+def parse_log_lines(logs: DataFrame, raw_col: str = "raw", keep: list[str] | None = None) -> DataFrame:
+    """``message`` (``log.log``), ``stream`` and ``time`` of each record, each null when the record is
+    not a complete JSON object or the field is absent or not a string."""
+    return _parsed(logs, raw_col).select(*_fields(keep or []))
+
+
+def _accepted(doc: Column) -> Column:
     inner = field(doc, "$.log")
     return is_object(doc) & is_object(inner) & is_string(field(inner, "$.log"))
 
 
+def accepted_log_record(raw: Column) -> Column:
+    """True when ``raw`` is a JSON object whose ``log`` is an object holding a string ``log``."""
+    return _accepted(parse(raw))
+
+
 def log_table(logs: DataFrame, raw_col: str = "raw", keep: list[str] | None = None) -> DataFrame:
-    """Accepted records as ``message, stream, time, ts`` (``ts`` the parsed UTC time or null)."""
+    """Accepted records as ``message, stream, time, ts`` (``ts`` the parsed UTC time or null).
+    Each record is parsed once."""
     keep = keep if keep is not None else [c for c in ("line_id", "source") if c in logs.columns]
-    parsed = parse_log_lines(logs.where(accepted_log_record(F.col(raw_col))), raw_col, keep)
-    return parsed.withColumn("ts", iso_utc_timestamp(F.col("time")))
+    accepted = only_where(_parsed(logs, raw_col), _accepted(F.col("__doc")))
+    return accepted.select(*_fields(keep)).withColumn("ts", iso_utc_timestamp(F.col("time")))
 
 
 def unparsable_logs(logs: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Records that are not JSON objects with a string ``log.log``."""
-    return logs.where(~accepted_log_record(F.col(raw_col)))
+    return only_where(_parsed(logs, raw_col), ~_accepted(F.col("__doc"))).drop("__doc")
 
 
 def stream_counts(table: DataFrame) -> DataFrame:

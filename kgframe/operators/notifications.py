@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgframe.functions.once import only_where, with_column_once
 from kgframe.functions.json_checks import field, is_array, is_integer, is_number, is_object, is_string, parse
 
 # Rejection reasons, in the order payloads are checked.
@@ -25,11 +26,12 @@ def _good_element(e: Column) -> Column:
     )
 
 
-def check_payload(payload: Column) -> Column:
-    """A struct of the parsed message (``doc``, ``data``) and ``reason``, the first rule the payload
-    breaks (null when accepted)."""
-    doc = parse(payload)
-    data = F.try_variant_get(doc, "$.data", "array<variant>")
+def checked_messages(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Messages with ``__doc`` (the parsed payload), ``__data`` and ``reason``, the first rule the
+    payload breaks (null when accepted). Each payload is parsed once."""
+    parsed = with_column_once(msgs, "__doc", parse(F.col(payload_col)))
+    with_data = parsed.select("*", F.try_variant_get("__doc", "$.data", "array<variant>").alias("__data"))
+    doc, data = F.col("__doc"), F.col("__data")
     reason = (
         F.when(~is_object(doc), F.lit("malformed_json"))
         .when(~is_string(field(doc, "$.imei")), F.lit("missing_imei"))
@@ -37,27 +39,21 @@ def check_payload(payload: Column) -> Column:
         .when(~is_array(field(doc, "$.data")), F.lit("missing_data"))
         .when(~F.forall(data, _good_element), F.lit("bad_element"))
     )
-    return F.struct(doc.alias("doc"), data.alias("data"), reason.alias("reason"))
-
-
-def checked_messages(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Messages with ``__doc``, ``__data`` and ``reason`` (null for accepted payloads)."""
-    return msgs.withColumn("__chk", check_payload(F.col(payload_col))).select(
-        "*", F.col("__chk.doc").alias("__doc"), F.col("__chk.data").alias("__data"), F.col("__chk.reason").alias("reason")
-    ).drop("__chk")
+    return with_data.select("*", reason.alias("reason"))
 
 
 def decode_notifications(msgs: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
     """One row per data element of each accepted message: ``pos`` (0-based), ``imei``, ``metric``,
     ``ts``, ``current_discharge``, ``current_charge``. Rejected messages and empty data give none."""
     keep = keep if keep is not None else [c for c in ("msg_id", "received_at") if c in msgs.columns]
-    ok = checked_messages(msgs, payload_col).where(F.col("reason").isNull())
-    return ok.select(
+    checked = checked_messages(msgs, payload_col)
+    elements = checked.select(
         *keep,
         F.try_variant_get("__doc", "$.imei", "string").alias("imei"),
         F.try_variant_get("__doc", "$.metric", "string").alias("metric"),
-        F.posexplode("__data").alias("pos", "__e"),
-    ).select(
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("__data"))).alias("pos", "__e"),
+    )
+    return elements.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
         "imei",
@@ -70,7 +66,7 @@ def decode_notifications(msgs: DataFrame, payload_col: str = "payload", keep: li
 
 def rejected_messages(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Messages that break a rule, with the first ``reason``."""
-    return checked_messages(msgs, payload_col).where(F.col("reason").isNotNull()).drop("__doc", "__data")
+    return only_where(checked_messages(msgs, payload_col), F.col("reason").isNotNull()).drop("__doc", "__data")
 
 
 def rejection_counts(msgs: DataFrame, payload_col: str = "payload", id_col: str = "msg_id") -> DataFrame:

@@ -137,21 +137,35 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Each round lowers a node's label to the least label among itself and its neighbours, then jumps
     to the label's own label, which halves long chains; it stops when a round changes nothing.
+    A round is one checkpointed job; whether anything changed is read back from the checkpoint.
     """
     ensure_checkpoints(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    links = edges.select("src", "dst").checkpoint()
+    both = (
+        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        lowered = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        offers = both.join(labels, both["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        )
+        lowered = (
+            labels.select("node", "label", F.col("label").alias("old"))
+            .unionByName(offers)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
         hop = lowered.alias("a").join(lowered.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+            F.col("a.node").alias("node"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            F.col("a.old").alias("old"),
         ).checkpoint()
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = hop
-        if changed.isEmpty():
+        labels = hop.select("node", "label")
+        if hop.where(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
