@@ -19,9 +19,9 @@ RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 
 
-@pytest.fixture(scope="module")
-def parsed(spark, data_dir):
-    sf = f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def parsed(spark, data_dir, request):
+    sf = f"{data_dir}/{request.param}"
     rows = spark.read.parquet(f"{sf}/nt_lines.parquet").collect()
     stmts = []
     for r in rows:

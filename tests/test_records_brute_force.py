@@ -12,9 +12,9 @@ import pytest
 from kgframe.plans import book_jobs, device_jobs, log_jobs
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(data_dir, request):
+    return f"{data_dir}/{request.param}"
 
 
 def _is_int(v):
