@@ -16,6 +16,10 @@ from kgframe.functions.xsd import is_valid_lexical
 from kgframe.session import ensure_checkpoints
 
 
+# Largest side, in rows, broadcast to every task after its size has been checked.
+BROADCAST_ROWS = 1_000_000
+
+
 def subclass_edges(g: DataFrame) -> DataFrame:
     """Distinct ``(sub_class, super_class)`` from subClassOf statements between IRIs."""
     return (
@@ -69,6 +73,13 @@ def inferred_types(g: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     asserted = asserted_types(g)
     if closure is None:
         closure = subclass_closure(g)
+    closure = closure.select("sub_class", "super_class")
+    # Most resources share a few classes, so a shuffle join on the class would send a hot class to
+    # one task. The closure is checkpointed and its size is known: broadcast it while it is small
+    # (it grows with the number of classes, not of resources); beyond that, shuffle and let
+    # adaptive execution split skewed partitions.
+    if closure.count() <= BROADCAST_ROWS:
+        closure = F.broadcast(closure)
     implied = asserted.join(closure, asserted["class_iri"] == closure["sub_class"]).select(
         "s", "s_kind", F.col("super_class").alias("class_iri"), F.lit(False).alias("asserted")
     )

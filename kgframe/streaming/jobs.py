@@ -116,12 +116,12 @@ def windowed_discharge_result(spark: SparkSession, output: str) -> DataFrame:
 # Late readings behind a watermark
 
 
-def _late_flags(rows: DataFrame, carried_max, lateness: int, chunk_seconds: int = 3600) -> DataFrame:
+def _late_flags(rows: DataFrame, carried_max, lateness: int, chunk_seconds: int = 60) -> DataFrame:
     """Flag rows whose ts is below (greatest ts of rows received strictly earlier) - lateness.
 
     The running maximum is split in two: the maximum of earlier arrival chunks (one small row per
-    chunk, ordered in one window) and the running maximum inside the row's own chunk (a window per
-    chunk), so no task sorts the whole batch.
+    minute of arrivals, ordered in one window) and the running maximum inside the row's own chunk
+    (a window per minute of arrivals), so no task sorts the whole batch.
     """
     micros = F.unix_micros(F.col("received_at"))
     chunked = rows.withColumn("__micros", micros).withColumn("__chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)))
