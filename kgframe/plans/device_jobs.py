@@ -150,3 +150,46 @@ SELECT a.imei, a.metric, a.day, a.avg_discharge, b.avg_discharge AS prev_avg,
        a.avg_discharge - b.avg_discharge AS change
 FROM d a LEFT JOIN d b ON a.imei = b.imei AND a.metric = b.metric AND b.day = a.day - 1
 """
+
+READING_GAPS_SQL = """
+WITH u AS (SELECT DISTINCT imei, metric, ts FROM readings
+           WHERE ts IS NOT NULL AND metric IS NOT NULL AND ts >= 0 AND ts < 4102444800),
+s AS (SELECT imei, metric, ts, lead(ts) OVER (PARTITION BY imei, metric ORDER BY ts) AS nxt FROM u)
+SELECT imei, metric, ts AS gap_start, nxt AS gap_end, nxt - ts AS gap_seconds FROM s WHERE nxt - ts > 21600
+"""
+
+# The first rule each notification payload breaks (null when accepted), shared by two queries below.
+NOTIFICATION_REASONS_SQL = """
+WITH v AS (SELECT msg_id, payload FROM notification_msgs WHERE json_valid(payload)),
+c AS (
+  SELECT msg_id,
+    CASE WHEN json_type(payload) <> 'OBJECT' THEN 'malformed_json'
+         WHEN coalesce(json_type(payload, '$.imei'), '') <> 'VARCHAR' THEN 'missing_imei'
+         WHEN coalesce(json_type(payload, '$.metric'), '') <> 'VARCHAR' THEN 'missing_metric'
+         WHEN coalesce(json_type(payload, '$.data'), '') <> 'ARRAY' THEN 'missing_data'
+         WHEN NOT coalesce(list_bool_and(list_transform(CAST(json_extract(payload, '$.data[*]') AS JSON[]), lambda e:
+              json_type(e) = 'OBJECT'
+              AND coalesce(json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT'), false)
+              AND coalesce(json_type(e, '$.currentDischarge') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false)
+              AND coalesce(json_type(e, '$.currentCharge') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false))), true)
+         THEN 'bad_element' END AS reason
+  FROM v
+  UNION ALL
+  SELECT msg_id, 'malformed_json' FROM notification_msgs WHERE NOT json_valid(payload))
+"""
+
+NOTIFICATION_REJECTS_SQL = NOTIFICATION_REASONS_SQL + """
+SELECT reason, count(*)::BIGINT AS n_messages, min(msg_id) AS first_msg_id FROM c WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+DECODE_NOTIFICATIONS_SQL = NOTIFICATION_REASONS_SQL + """,
+ok AS (SELECT n.msg_id, n.payload FROM notification_msgs n JOIN c USING (msg_id) WHERE c.reason IS NULL),
+e AS (SELECT msg_id, payload, unnest(CAST(json_extract(payload, '$.data[*]') AS JSON[])) AS el,
+             unnest(range(CAST(json_array_length(payload, '$.data') AS BIGINT))) AS pos FROM ok)
+SELECT msg_id, CAST(pos AS INTEGER) AS pos, json_extract_string(payload, '$.imei') AS imei,
+       json_extract_string(payload, '$.metric') AS metric,
+       CAST(json_extract(el, '$.timestamp') AS BIGINT) AS ts,
+       CAST(json_extract(el, '$.currentDischarge') AS DOUBLE) AS current_discharge,
+       CAST(json_extract(el, '$.currentCharge') AS DOUBLE) AS current_charge
+FROM e
+"""

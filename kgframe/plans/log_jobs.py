@@ -29,3 +29,15 @@ def log_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) ->
 
 def log_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.stream_counts(logs.log_table(table(spark, tables_dir, "log_lines")))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) used to test parse_log_lines.
+PARSE_LOG_LINES_SQL = """
+SELECT line_id,
+  CASE WHEN json_type(raw, '$.log.log') = 'VARCHAR' THEN json_extract_string(raw, '$.log.log') END AS message,
+  CASE WHEN json_type(raw, '$.stream') = 'VARCHAR' THEN json_extract_string(raw, '$.stream') END AS stream,
+  CASE WHEN json_type(raw, '$.time') = 'VARCHAR' THEN json_extract_string(raw, '$.time') END AS time
+FROM log_lines WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
+UNION ALL
+SELECT line_id, NULL, NULL, NULL FROM log_lines WHERE NOT json_valid(raw) OR json_type(CASE WHEN json_valid(raw) THEN raw ELSE '0' END) <> 'OBJECT'
+"""
