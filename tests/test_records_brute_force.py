@@ -5,7 +5,7 @@ import math
 import re
 import xml.etree.ElementTree as ET
 from collections import defaultdict
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -229,3 +229,28 @@ def test_readings(spark, sf):
             lo_rank = sum(1 for x in xs if x < v) + 1
             hi_rank = sum(1 for x in xs if x <= v)
             assert lo_rank - 0.01 * n - 1 <= q * n <= hi_rank + 0.01 * n, (r, q)
+
+
+def test_periods_lookback_and_day_before(spark, sf):
+    rows = spark.read.parquet(f"{sf}/readings.parquet").collect()
+    week = 7 * 86400 * 1_000_000
+    got = device_jobs.period_buckets(spark, sf).collect()
+    assert len(got) == sum(1 for r in rows if r.received_at is not None)
+    for r in got:
+        micros = int(r.received_at.replace(tzinfo=timezone.utc).timestamp() * 1_000_000)
+        start = micros // week * week
+        assert int(r.period_start.replace(tzinfo=timezone.utc).timestamp() * 1_000_000) == start
+        assert r.period_end - r.period_start == timedelta(days=7)
+        assert r.period_hours == 168
+    cutoff = datetime(2025, 11, 1)
+    lookback = device_jobs.lookback_filter(spark, sf).collect()
+    assert len(lookback) == sum(1 for r in rows if r.received_at.replace(microsecond=0) >= cutoff)
+    before = device_jobs.day_before(spark, sf).collect()
+    assert sorted((r.ts, r.ts_day_before) for r in before if r.ts is not None) == sorted((r.ts, r.ts - 86400) for r in rows if r.ts is not None)
+    assert all(r.ts_day_before is None for r in before if r.ts is None)
+
+
+def test_entity_json_export_round_trip(spark, sf):
+    messages = {(r.metric, r.imei, r.day): json.loads(r.message) for r in device_jobs.encode_notifications(spark, sf).collect()}
+    back = {(r.metric, r.id, r.day): json.loads(r.message) for r in device_jobs.write_entity_json_roundtrip(spark, sf).collect()}
+    assert back == messages
