@@ -318,3 +318,12 @@ def test_closure_types_and_components(spark, parsed):
     want = {n: (min(m), len(m)) for m in members.values() for n in m}
     got = {n: (c, size) for n, c, size in rows_of(graph_queries.node_components(spark, sf))}
     assert got == want
+
+
+def test_ingest_counts_per_file(spark, parsed, data_dir):
+    sf, _ = parsed
+    counts = defaultdict(Counter)
+    for r in spark.read.parquet(f"{sf}/nt_lines.parquet").collect():
+        counts[r.file_name][parse_line(r.line)[0]] += 1
+    want = sorted((f, sum(c.values()), c["statement"], c["skipped"], c["malformed"]) for f, c in counts.items())
+    assert sorted(rows_of(graph_jobs.ntriples_ingest(spark, sf))) == want
