@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.functions.terms import TRIPLE_COLUMNS, is_iri, is_literal, is_variable, iri
-from kgframe.operators import graph, language, microblog, ontology, profile, stats
+from kgframe.operators import graph, language, microblog, ontology, profile, quality, stats
 from kgframe.operators.microblog import ONTOLOGY, RESOURCES
 from kgframe.plans.tables import statements
 
@@ -195,3 +195,13 @@ def lang_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.join(tweets.select("tweet", "lang"), "tweet").select(
         "tweet", F.col("predicted").alias("predicted_lang"), (F.col("predicted") == F.col("lang")).alias("agrees")
     )
+
+
+def domain_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property with a declared domain: instances of the class and how many state the property."""
+    return quality.domain_completeness(statements(spark, tables_dir))
+
+
+def multi_valued_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property: subjects using it and subjects stating several distinct values."""
+    return quality.multi_valued_properties(statements(spark, tables_dir))

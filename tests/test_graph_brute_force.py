@@ -327,3 +327,30 @@ def test_ingest_counts_per_file(spark, parsed, data_dir):
         counts[r.file_name][parse_line(r.line)[0]] += 1
     want = sorted((f, sum(c.values()), c["statement"], c["skipped"], c["malformed"]) for f, c in counts.items())
     assert sorted(rows_of(graph_jobs.ntriples_ingest(spark, sf))) == want
+
+
+def test_quality_measures(spark, parsed):
+    sf, stmts = parsed
+    ts = triples(stmts)
+    domains = {(t[0], t[3]) for t in ts if t[2] == "http://www.w3.org/2000/01/rdf-schema#domain" and t[1] == "iri" and t[4] == "iri"}
+    typed = defaultdict(set)
+    for t in ts:
+        if t[2] == RDF_TYPE and t[4] == "iri":
+            typed[t[3]].add(t[:2])
+    stated = {(t[0], t[1], t[2]) for t in ts}
+    want = []
+    for p, c in domains:
+        inst = typed.get(c, set())
+        if inst:
+            n = sum(1 for s, k in inst if (s, k, p) in stated)
+            want.append((p, c, len(inst), n, n / len(inst)))
+    got = rows_of(graph_queries.domain_completeness(spark, sf))
+    assert sorted(got) == sorted(want)
+    values = defaultdict(set)
+    for t in ts:
+        values[(t[2], t[0], t[1])].add(t[3:])
+    per_p = defaultdict(list)
+    for (p, s, k), v in values.items():
+        per_p[p].append(len(v))
+    want = sorted((p, len(v), sum(1 for x in v if x >= 2), max(v)) for p, v in per_p.items())
+    assert sorted(rows_of(graph_queries.multi_valued_properties(spark, sf))) == want
