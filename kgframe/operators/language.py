@@ -4,7 +4,8 @@ with DataFrame aggregations and joins.
 Training counts trigrams per language (a grouped aggregate, combined map-side). Scoring joins each
 text's trigram counts with the model on the trigram and sums log-probabilities per text and
 language; trigrams a language never saw get its add-one smoothed floor. Only the label set and
-the vocabulary size reach the driver.
+the vocabulary size reach the driver; the trigram counts are checkpointed once, since the
+vocabulary size, the totals and the model all read them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgframe.session import ensure_checkpoints
+
 
 def char_ngrams(text: Column, n: int = 3) -> Column:
     """Overlapping character n-grams of the lower-cased text padded with one space on each side."""
@@ -24,8 +27,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     """The model ``(gram, label, gain)``, per-label ``(label, prior, floor)`` and the sorted labels.
 
     ``gain`` is a trigram's smoothed log-probability above the label's floor for unseen trigrams."""
+    ensure_checkpoints(labelled.sparkSession)
     grams = labelled.select(F.col(label_col).alias("label"), F.explode(char_ngrams(F.col(text_col), n)).alias("gram"))
-    counts = grams.groupBy("label", "gram").agg(F.count(F.lit(1)).alias("c"))
+    counts = grams.groupBy("label", "gram").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     vocab = counts.select("gram").distinct().count()
     docs = labelled.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("docs"))
     totals = counts.groupBy("label").agg(F.sum("c").alias("total")).join(docs, "label")

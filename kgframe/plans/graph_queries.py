@@ -14,6 +14,7 @@ from kgframe.functions.terms import TRIPLE_COLUMNS, is_iri, is_literal, is_varia
 from kgframe.operators import graph, language, microblog, ontology, profile, quality, stats
 from kgframe.operators.microblog import ONTOLOGY, RESOURCES
 from kgframe.plans.tables import statements
+from kgframe.session import ensure_checkpoints
 
 LOCATED = ["file_name", "line_no", *TRIPLE_COLUMNS]
 
@@ -188,7 +189,9 @@ def node_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lang_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tweet's language predicted from its text by a model trained on the other tweets' declared
     languages; tweets whose id is missing or ends in 0 are held out of training."""
-    tweets = microblog.tweet_table(statements(spark, tables_dir)).where(F.length("text") > 0)
+    ensure_checkpoints(spark)
+    # Training reads the tweets several times (vocabulary, labels, scoring): parse them once.
+    tweets = microblog.tweet_table(statements(spark, tables_dir)).where(F.length("text") > 0).checkpoint()
     held_out = F.col("tweet_id").isNull() | (F.col("tweet_id") % 10 == 0)
     model, per_label, labels = language.train_language_model(tweets.where(~held_out & F.col("lang").isNotNull()))
     predicted = language.predict_language(tweets, model, per_label, labels, "tweet")
