@@ -65,6 +65,22 @@ def log_table(logs: DataFrame, raw_col: str = "raw", keep: list[str] | None = No
     return accepted.select(*_fields(keep)).withColumn("ts", iso_utc_timestamp(F.col("time")))
 
 
+def classify_logs(logs: DataFrame, raw_col: str = "raw", keep: list[str] | None = None) -> DataFrame:
+    """Every record once, with ``status`` ``parsed`` (the log-table columns filled) or
+    ``quarantined`` (only ``raw`` kept), so one pass feeds both the log table and the quarantine."""
+    keep = keep if keep is not None else [c for c in ("line_id", "source") if c in logs.columns]
+    parsed = _parsed(logs, raw_col)
+    ok = _accepted(F.col("__doc"))
+    fields = parsed.select(*_fields(keep), ok.alias("__ok"), F.col(raw_col).alias("__raw"))
+    return fields.select(
+        *keep,
+        *[F.when(F.col("__ok"), F.col(c)).alias(c) for c in ("message", "stream", "time")],
+        F.when(F.col("__ok"), iso_utc_timestamp(F.col("time"))).alias("ts"),
+        F.when(~F.col("__ok"), F.col("__raw")).alias("raw"),
+        F.when(F.col("__ok"), F.lit("parsed")).otherwise(F.lit("quarantined")).alias("status"),
+    )
+
+
 def unparsable_logs(logs: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Records that are not JSON objects with a string ``log.log``."""
     return only_where(_parsed(logs, raw_col), ~_accepted(F.col("__doc"))).drop("__doc")

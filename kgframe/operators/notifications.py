@@ -64,6 +64,44 @@ def decode_notifications(msgs: DataFrame, payload_col: str = "payload", keep: li
     )
 
 
+ELEMENT = "struct<pos:int,ts:bigint,current_discharge:double,current_charge:double>"
+
+
+def classify_messages(msgs: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
+    """Every message once: ``status`` ``accepted`` (``imei``, ``metric`` and its ``readings`` array
+    filled) or ``rejected`` (``reason`` and ``payload`` kept), so one parse feeds both the readings
+    table and the quarantine."""
+    keep = keep if keep is not None else [c for c in ("msg_id", "received_at") if c in msgs.columns]
+    checked = checked_messages(msgs, payload_col)
+    ok = F.col("reason").isNull()
+    readings = F.transform(
+        F.col("__data"),
+        lambda e, i: F.struct(
+            i.cast("int").alias("pos"),
+            F.try_variant_get(e, "$.timestamp", "bigint").alias("ts"),
+            F.try_variant_get(e, "$.currentDischarge", "double").alias("current_discharge"),
+            F.try_variant_get(e, "$.currentCharge", "double").alias("current_charge"),
+        ),
+    )
+    return checked.select(
+        *keep,
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
+        F.when(~ok, F.col(payload_col)).alias("payload"),
+        F.when(ok, F.try_variant_get("__doc", "$.imei", "string")).alias("imei"),
+        F.when(ok, F.try_variant_get("__doc", "$.metric", "string")).alias("metric"),
+        F.when(ok, readings).cast(f"array<{ELEMENT}>").alias("readings"),
+    )
+
+
+def readings_of(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per reading of the accepted messages of :func:`classify_messages`."""
+    keep = keep if keep is not None else [c for c in ("msg_id", "received_at") if c in classified.columns]
+    return classified.select(*keep, "imei", "metric", F.inline(F.col("readings"))).select(
+        *keep, "pos", "imei", "metric", "ts", "current_discharge", "current_charge"
+    )
+
+
 def rejected_messages(msgs: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Messages that break a rule, with the first ``reason``."""
     return only_where(checked_messages(msgs, payload_col), F.col("reason").isNotNull()).drop("__doc", "__data")

@@ -20,9 +20,12 @@ def read_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_catalog_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """The book table, one row per id (the last record wins), written as Parquet; records without an
-    id are quarantined with their file name."""
+    id are quarantined with their file name. The catalogs are parsed once into a staging table
+    that both outputs read."""
     base = base or work_dir(spark, "book-ingest")
-    recs = books.book_records(table(spark, tables_dir, "book_catalogs"))
+    staged = join_path(base, "records")
+    write_parquet(books.book_records(table(spark, tables_dir, "book_catalogs")), staged, "error")
+    recs = read_parquet(spark, staged)
     write_parquet(recs.where(F.col("book_id").isNull()), join_path(base, "quarantine"), "error")
     target = join_path(base, "books")
     write_parquet(books.latest_books(recs), target, "error")

@@ -117,12 +117,17 @@ def notification_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def notification_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Accepted readings collapsed per (imei, metric, ts) into the readings table; rejected messages
-    quarantined with their reason."""
+    quarantined with their reason. Payloads are parsed once into a staging table partitioned by
+    status, which both outputs read."""
     base = base or work_dir(spark, "notification-ingest")
-    msgs = table(spark, tables_dir, "notification_msgs")
-    write_parquet(notifications.rejected_messages(msgs).select("msg_id", "reason", "payload"), join_path(base, "quarantine"), "error")
+    staged = join_path(base, "messages")
+    classified = notifications.classify_messages(table(spark, tables_dir, "notification_msgs"))
+    classified.write.mode("error").partitionBy("status").parquet(staged)
+    write_parquet(read_parquet(spark, join_path(staged, "status=rejected")).select("msg_id", "reason", "payload"),
+                  join_path(base, "quarantine"), "error")
+    accepted = read_parquet(spark, join_path(staged, "status=accepted"))
     target = join_path(base, "readings")
-    write_parquet(notifications.collapse_readings(notifications.decode_notifications(msgs)), target, "error")
+    write_parquet(notifications.collapse_readings(notifications.readings_of(accepted)), target, "error")
     return read_parquet(spark, target)
 
 

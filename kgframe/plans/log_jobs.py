@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kgframe.operators import logs
 from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
-from kgframe.sinks.files import write_parquet
 from kgframe.sources.files import read_parquet
 
 LOG_COLUMNS = ["line_id", "source", "message", "stream", "time", "ts"]
@@ -18,13 +17,21 @@ def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
-    """Parsed records written as the Parquet log table; unparsable lines quarantined with their id."""
+    """Parsed records written as the Parquet log table; unparsable lines quarantined with their id.
+
+    Each record is parsed once: one write partitioned by status holds both, the log table under
+    ``base/records/status=parsed`` and the quarantine (``line_id``, ``raw``) under
+    ``status=quarantined``.
+    """
     base = base or work_dir(spark, "log-ingest")
-    lines = table(spark, tables_dir, "log_lines")
-    write_parquet(logs.unparsable_logs(lines).select("line_id", "raw"), join_path(base, "quarantine"), "error")
-    target = join_path(base, "logs")
-    write_parquet(logs.log_table(lines).select(*LOG_COLUMNS), target, "error")
-    return read_parquet(spark, target)
+    records = join_path(base, "records")
+    logs.classify_logs(table(spark, tables_dir, "log_lines")).write.mode("error").partitionBy("status").parquet(records)
+    return read_parquet(spark, join_path(records, "status=parsed")).select(*LOG_COLUMNS)
+
+
+def log_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantined lines of a :func:`log_ingest` run."""
+    return read_parquet(spark, join_path(base, "records", "status=quarantined")).select("line_id", "raw")
 
 
 def log_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from kgframe.functions.terms import OBJECT_COLUMNS, SUBJECT_COLUMNS, TRIPLE_COLUMNS
-from kgframe.operators.logs import log_table, unparsable_logs
-from kgframe.operators.notifications import decode_notifications, rejected_messages
+from kgframe.operators.logs import classify_logs
+from kgframe.operators.notifications import classify_messages, readings_of
 from kgframe.operators.readings import usable, valid_discharge
 from kgframe.session import join_path
 from kgframe.sources.files import read_parquet
@@ -174,17 +174,18 @@ def late_audit_result(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_log_parse(logs: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Parse arriving log records into ``output/logs``; unparsable lines go to ``output/quarantine``."""
+    """Parse arriving log records into ``output/logs``; unparsable lines go to ``output/quarantine``.
+    Each batch is parsed once and the classified records are reused for both outputs."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        log_table(batch).select("line_id", "source", "message", "stream", "time", "ts").write.mode("overwrite").parquet(
-            _batch_folder(join_path(output, "logs"), batch_id)
-        )
-        unparsable_logs(batch).select("line_id", "raw").write.mode("overwrite").parquet(
+        records = classify_logs(batch).persist()
+        records.where(F.col("status") == "parsed").select("line_id", "source", "message", "stream", "time", "ts").write.mode(
+            "overwrite"
+        ).parquet(_batch_folder(join_path(output, "logs"), batch_id))
+        records.where(F.col("status") == "quarantined").select("line_id", "raw").write.mode("overwrite").parquet(
             _batch_folder(join_path(output, "quarantine"), batch_id)
         )
-        batch.unpersist()
+        records.unpersist()
 
     return _start(logs.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -220,11 +221,11 @@ def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, ava
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        rejected_messages(batch).select("msg_id", "reason").write.mode("overwrite").parquet(
+        classified = classify_messages(batch).persist()
+        classified.where(F.col("status") == "rejected").select("msg_id", "reason").write.mode("overwrite").parquet(
             _batch_folder(join_path(output, "quarantine"), batch_id)
         )
-        fresh = decode_notifications(batch, keep=["msg_id", "received_at"]).select(
+        fresh = readings_of(classified.where(F.col("status") == "accepted")).select(
             *READING_KEY, "current_discharge", "current_charge", *WINNER
         )
         target = join_path(output, "readings")
@@ -233,7 +234,7 @@ def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, ava
         winner = F.max_by(F.struct("current_discharge", "current_charge", *WINNER), F.struct(*WINNER))
         upserted = merged.groupBy(*READING_KEY).agg(winner.alias("__w")).select(*READING_KEY, "__w.*")
         upserted.write.mode("overwrite").parquet(join_path(target, f"version={batch_id}"))
-        batch.unpersist()
+        classified.unpersist()
 
     return _start(msgs.writeStream.foreachBatch(write), checkpoint, available_now)
 
