@@ -83,26 +83,49 @@ def classify_ntriples(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return staged.select(*lines.columns, "line_class", *_triple_columns(F.col("__parts")))
 
 
-def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_ntriples(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
+                   on_malformed: str = "drop", scope_blank_nodes: bool = False) -> DataFrame:
     """Statements of a DataFrame of N-Triples lines, one row per statement line, repeats kept.
 
     ``keep`` names the input columns carried along (by default ``file_name`` and ``line_no`` when
-    present). Skipped and malformed lines give no rows; use :func:`classify_ntriples` to see them.
+    present). Skipped lines give no rows. Malformed lines are dropped (``on_malformed="drop"``) or
+    fail the job with their location (``"raise"``); :func:`classify_ntriples` shows them instead.
+    With ``scope_blank_nodes``, blank-node labels are prefixed with a hash of ``file_name`` so that
+    the same label in unrelated files names different nodes; by default labels stay as written.
 
     The grammar match runs once per line. Non-statements are dropped by exploding a zero- or
     one-element array rather than by a filter: Catalyst would push such a filter below the
     projection and run the match a second time to evaluate it.
     """
+    if on_malformed not in ("drop", "raise"):
+        raise ValueError("on_malformed must be 'drop' or 'raise'")
     if keep is None:
         keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-    rewritten = lines.select(*keep, _rewrite(F.col(line_col)).alias("__rw"))
+    line = F.col(line_col)
+    rewritten = lines.select(*keep, *([] if on_malformed == "drop" else [line.alias("__line")]),
+                             _rewrite(line).alias("__rw"))
     rw = F.col("__rw")
-    one_or_none = F.array_compact(F.array(F.when(F.startswith(rw, F.lit("\n")), F.split(rw, "\n", -1))))
+    is_statement = F.startswith(rw, F.lit("\n"))
+    parts = F.when(is_statement, F.split(rw, "\n", -1))
+    if on_malformed == "raise":
+        where = F.concat_ws(":", *[F.col(c).cast("string") for c in keep]) if keep else F.lit("?")
+        parts = parts.when(~F.col("__line").rlike(SKIPPABLE), F.raise_error(
+            F.concat(F.lit("malformed N-Triples line "), where, F.lit(": "), F.col("__line"))
+        ))
+    one_or_none = F.array_compact(F.array(parts))
     statements = rewritten.select(*keep, F.explode(one_or_none).alias("__parts"))
-    return statements.select(*keep, *_triple_columns(F.col("__parts")))
-
-
-def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
-    """Scan N-Triples files (a file, folder or glob) into triples with ``file_name`` and ``line_no``."""
+    triples = statements.select(*keep, *_triple_columns(F.col("__parts")))
+    if scope_blank_nodes:
+        if "file_name" not in keep:
+            raise ValueError("scope_blank_nodes needs the file_name column")
+        scope = F.concat(F.lower(F.hex(F.xxhash64("file_name"))), F.lit("-"))
+        triples = triples.withColumn("s", F.when(F.col("s_kind") == F.lit(BLANK), F.concat(scope, F.col("s"))).otherwise(F.col("s")))
+        triples = triples.withColumn("o", F.when(F.col("o_kind") == F.lit(BLANK), F.concat(scope, F.col("o"))).otherwise(F.col("o")))
+    return triples
+
+
+def read_ntriples(spark: SparkSession, path: str, on_malformed: str = "drop", scope_blank_nodes: bool = False) -> DataFrame:
+    """Scan N-Triples files (a file, folder or glob) into triples with ``file_name`` and ``line_no``.
+    See :func:`parse_ntriples` for the options."""
     lines = read_numbered_lines(spark, path).withColumnRenamed("value", "line")
-    return parse_ntriples(lines, "line", ["file_name", "line_no"])
+    return parse_ntriples(lines, "line", ["file_name", "line_no"], on_malformed, scope_blank_nodes)

@@ -123,3 +123,22 @@ def test_table_lines_match_python_parser(spark, data_dir, sf):
         assert row.line_class == cls, r.line
         if triple:
             assert tuple(row[c] for c in TRIPLE_COLUMNS) == triple, r.line
+
+
+def test_malformed_lines_can_fail_the_job(spark):
+    good = lines_df(spark, ODD_LINES[:14])
+    assert parse_ntriples(good, on_malformed="raise").count() == parse_ntriples(good).count()
+    with pytest.raises(Exception, match="malformed N-Triples line f.nt:16"):
+        parse_ntriples(lines_df(spark, ODD_LINES), on_malformed="raise").collect()
+
+
+def test_blank_nodes_can_be_scoped_per_file(spark):
+    rows = [("a.nt", 1, "_:b0 <http://ex.org/p> _:b1 ."), ("b.nt", 1, "_:b0 <http://ex.org/p> <http://ex.org/x> .")]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    plain = {(r.file_name, r.s) for r in parse_ntriples(df).collect()}
+    assert plain == {("a.nt", "b0"), ("b.nt", "b0")}
+    scoped = parse_ntriples(df, scope_blank_nodes=True).collect()
+    subjects = {r.file_name: r.s for r in scoped}
+    assert subjects["a.nt"] != subjects["b.nt"] and all(s.endswith("-b0") for s in subjects.values())
+    a = [r for r in scoped if r.file_name == "a.nt"][0]
+    assert a.o.endswith("-b1") and a.o.split("-")[0] == a.s.split("-")[0]
