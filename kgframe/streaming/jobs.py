@@ -202,22 +202,39 @@ READING_KEY = ["imei", "metric", "ts"]
 WINNER = ["received_at", "msg_id", "pos"]
 
 
-def _latest_version(spark: SparkSession, target: str, before: int) -> DataFrame | None:
+def _bucket_versions(spark: SparkSession, target: str) -> dict[int, list[int]]:
+    """Versions written per bucket, from the table's file listing (no data is read)."""
     table = _read_or_none(spark, target)
+    found: dict[int, set[int]] = {}
     if table is None:
-        return None
-    row = table.where(F.col("version") < before).agg(F.max("version")).first()
-    if row is None or row[0] is None:
-        return None
-    return table.where(F.col("version") == row[0]).drop("version")
+        return {}
+    for path in table.inputFiles():
+        parts = dict(seg.split("=", 1) for seg in path.split("/") if seg.startswith(("version=", "bucket=")))
+        if "version" in parts and "bucket" in parts:
+            found.setdefault(int(parts["bucket"]), set()).add(int(parts["version"]))
+    return {b: sorted(v) for b, v in found.items()}
+
 
+def _latest_paths(target: str, versions: dict[int, list[int]], buckets, before: int | None = None) -> list[str]:
+    paths = []
+    for b in buckets:
+        usable_versions = [v for v in versions.get(b, []) if before is None or v < before]
+        if usable_versions:
+            paths.append(join_path(target, f"version={max(usable_versions)}", f"bucket={b}"))
+    return paths
 
-def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
+
+def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, buckets: int = 64,
+                              available_now: bool = True) -> StreamingQuery:
     """Decode arriving messages and upsert their readings into ``output/readings``: per
     ``(imei, metric, ts)`` the reading of the latest received message wins (then the larger message
-    id, then the later position). Each batch writes a new version of the table from the previous
-    version and its own readings, so a replayed batch rewrites the same version. Rejected messages
-    go to ``output/quarantine``."""
+    id, then the later position). Rejected messages go to ``output/quarantine``.
+
+    The table is split into ``buckets`` hash buckets of the key, each kept in versions
+    (``version=<batch id>/bucket=<b>``). A batch rewrites only the buckets its readings fall in,
+    merging them with those buckets' latest earlier versions, so a batch costs its own size plus
+    the buckets it touches, not the whole table; a replayed batch rewrites the same version.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -225,21 +242,33 @@ def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, ava
         classified.where(F.col("status") == "rejected").select("msg_id", "reason").write.mode("overwrite").parquet(
             _batch_folder(join_path(output, "quarantine"), batch_id)
         )
-        fresh = readings_of(classified.where(F.col("status") == "accepted")).select(
-            *READING_KEY, "current_discharge", "current_charge", *WINNER
+        fresh = (
+            readings_of(classified.where(F.col("status") == "accepted"))
+            .select(*READING_KEY, "current_discharge", "current_charge", *WINNER)
+            .withColumn("bucket", F.pmod(F.xxhash64(*READING_KEY), F.lit(buckets)).cast("int"))
+            .persist()
         )
+        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
         target = join_path(output, "readings")
-        previous = _latest_version(spark, target, batch_id)
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        winner = F.max_by(F.struct("current_discharge", "current_charge", *WINNER), F.struct(*WINNER))
-        upserted = merged.groupBy(*READING_KEY).agg(winner.alias("__w")).select(*READING_KEY, "__w.*")
-        upserted.write.mode("overwrite").parquet(join_path(target, f"version={batch_id}"))
+        if touched:
+            previous = _latest_paths(target, _bucket_versions(spark, target), touched, before=batch_id)
+            merged = fresh
+            if previous:
+                old = spark.read.option("basePath", target).parquet(*previous).drop("version")
+                merged = fresh.unionByName(old.select(*fresh.columns))
+            winner = F.max_by(F.struct("current_discharge", "current_charge", *WINNER), F.struct(*WINNER))
+            upserted = merged.groupBy("bucket", *READING_KEY).agg(winner.alias("__w")).select("bucket", *READING_KEY, "__w.*")
+            upserted.write.mode("overwrite").partitionBy("bucket").parquet(join_path(target, f"version={batch_id}"))
+        fresh.unpersist()
         classified.unpersist()
 
     return _start(msgs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def notification_ingest_result(spark: SparkSession, output: str) -> DataFrame:
-    table = read_parquet(spark, join_path(output, "readings"))
-    last = table.agg(F.max("version")).first()[0]
-    return table.where(F.col("version") == last).select(*READING_KEY, "current_discharge", "current_charge")
+    """The current readings table: every bucket at its latest version."""
+    target = join_path(output, "readings")
+    versions = _bucket_versions(spark, target)
+    paths = _latest_paths(target, versions, sorted(versions))
+    table = spark.read.option("basePath", target).parquet(*paths)
+    return table.select(*READING_KEY, "current_discharge", "current_charge")
