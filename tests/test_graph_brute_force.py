@@ -4,7 +4,6 @@ The Python side parses lines with ``tests.ntriples_oracle`` and computes each re
 definition with sets and dictionaries, independently of the Spark code.
 """
 
-import math
 import re
 from collections import Counter, defaultdict
 
