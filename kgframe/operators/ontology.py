@@ -91,15 +91,26 @@ def range_violations(g: DataFrame) -> DataFrame:
     """Statements of each property checked against the ranges the graph declares for it.
 
     An XSD range needs a literal of exactly that datatype; any other range needs an IRI or blank
-    object. Statements are first reduced to counts per ``(p, o_kind, o_datatype)`` with a map-side
-    aggregate, so the join with the declarations is small however skewed the properties are.
+    object. One scan reduces the statements to counts per ``(p, o_kind, o_datatype)`` and, in the
+    same aggregation, collects the declarations (``rdfs:range`` between IRIs); the map-side
+    aggregate makes both small however skewed the properties are, and the final join is between
+    two small tables.
     """
-    ranges = (
-        g.where((F.col("p") == F.lit(RDFS_RANGE)) & (F.col("s_kind") == F.lit(IRI)) & (F.col("o_kind") == F.lit(IRI)))
-        .select(F.col("s").alias("p"), F.col("o").alias("range_iri"))
-        .distinct()
+    ensure_checkpoints(g.sparkSession)
+    is_decl = (F.col("p") == F.lit(RDFS_RANGE)) & (F.col("s_kind") == F.lit(IRI)) & (F.col("o_kind") == F.lit(IRI))
+    none = F.lit(None).cast("string")
+    facts = F.array(
+        F.struct(F.col("p").alias("p"), F.col("o_kind").alias("kind"), F.col("o_datatype").alias("dt"), none.alias("range_iri")),
+        F.when(is_decl, F.struct(F.col("s").alias("p"), none.alias("kind"), none.alias("dt"), F.col("o").alias("range_iri"))),
+    )
+    summary = (
+        g.select(F.inline(F.array_compact(facts)))
+        .groupBy("p", "kind", "dt", "range_iri")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
-    shapes = g.groupBy("p", "o_kind", "o_datatype").agg(F.count(F.lit(1)).alias("n"))
+    ranges = summary.where(F.col("range_iri").isNotNull()).select("p", "range_iri")
+    shapes = summary.where(F.col("range_iri").isNull()).select("p", F.col("kind").alias("o_kind"), F.col("dt").alias("o_datatype"), "n")
     joined = ranges.join(shapes, "p", "left")
     xsd_range = F.startswith(F.col("range_iri"), F.lit(XSD))
     ok = F.when(
