@@ -17,6 +17,10 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions: start from many and let adaptive execution merge them towards 128 MB,
+    # so the same job sizes itself for a small sample and for a 100 TB dump.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.mergeSchema": "false",
     "spark.ui.enabled": "false",
@@ -25,7 +29,12 @@ SCALE_SETTINGS = {
 
 
 def build_session(master: str | None = None, app_name: str = "kgframe", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+    """Create (or reuse) a session with the library's recommended settings.
+
+    On a large cluster, also set ``spark.sql.shuffle.partitions`` to roughly the largest shuffle
+    in bytes divided by 128 MB (adaptive execution coalesces smaller stages), and point
+    ``spark.checkpoint.dir`` at a folder every executor can reach.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
