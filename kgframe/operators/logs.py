@@ -87,11 +87,12 @@ def unparsable_logs(logs: DataFrame, raw_col: str = "raw") -> DataFrame:
 
 
 def stream_counts(table: DataFrame) -> DataFrame:
-    """Hourly lines and error lines (third space-separated token exactly ``ERROR``) per stream."""
+    """Hourly lines and error lines (third space-separated token exactly ``ERROR``) per stream.
+    Hours are UTC hours computed from the epoch, so the session time zone does not shift them."""
     third = F.try_element_at(F.split(F.col("message"), " ", -1), F.lit(3))
     return (
         table.where(F.col("ts").isNotNull())
-        .groupBy("stream", F.date_trunc("hour", F.col("ts")).alias("hour"))
+        .groupBy("stream", F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / F.lit(3600)) * F.lit(3600)).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum(F.when(third == F.lit("ERROR"), 1).otherwise(0)).cast("bigint").alias("n_error"),

@@ -65,7 +65,8 @@ def valid_pair() -> Column:
 
 
 def utc_day(seconds: Column) -> Column:
-    return F.to_date(F.timestamp_seconds(seconds))
+    """The UTC calendar day of an epoch second, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
 def period_buckets(df: DataFrame, ts_col: str, period: str) -> DataFrame:

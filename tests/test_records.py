@@ -254,3 +254,32 @@ def test_file_round_trips(spark, tmp_folder):
     with pytest.raises(Exception):
         read_parquet(spark, tmp_folder + "/missing").count()
     assert math.isnan(got["current_charge"].iloc[[i for i, v in enumerate(got["current_charge"]) if v != v][0]])
+
+
+def test_utc_results_do_not_depend_on_session_zone(spark, data_dir):
+    from kgframe.plans import device_jobs, log_jobs
+
+    sf = f"{data_dir}/sf0.001"
+    queries = [device_jobs.daily_discharge_change, device_jobs.encode_notifications, device_jobs.period_kpis,
+               device_jobs.period_buckets, log_jobs.log_stream_counts]
+    before = [sorted(map(repr, q(spark, sf).collect())) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = [sorted(map(repr, q(spark, sf).collect())) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+
+
+def test_day_before_follows_the_zone_calendar(spark):
+    from kgframe.operators.readings import day_before
+
+    # 2025-03-30 12:00 in Madrid is just after the spring clock change, so the day before had 23 hours.
+    df = spark.createDataFrame([(1743328800,), (1743415200,), (None,)], "ts long")
+    for session_zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            got = {r.ts: r.ts_day_before for r in day_before(df, "ts", "Europe/Madrid").collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == {1743328800: 1743328800 - 82800, 1743415200: 1743415200 - 86400, None: None}
