@@ -78,3 +78,27 @@ SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines)
 WHERE word <> '' GROUP BY word
 """
+
+# Tokens by Java's split rules: an empty line is one empty token, a line of only spaces none,
+# trailing empty tokens dropped, leading and inner ones kept.
+_TOKENS_SQL = """
+WITH t AS (
+  SELECT file_name, line_no,
+         CASE WHEN value = '' THEN ['']
+              WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS tokens
+  FROM text_lines)
+"""
+
+TOKENIZE_SQL = _TOKENS_SQL + """
+SELECT file_name, line_no, CAST(pos - 1 AS INTEGER) AS pos, token
+FROM (SELECT file_name, line_no, unnest(tokens) AS token, unnest(range(1, len(tokens) + 1)) AS pos FROM t)
+"""
+
+WORD_PAIRS_SQL = _TOKENS_SQL + """
+SELECT unnest(tokens) AS word, CAST(1 AS INTEGER) AS n FROM t
+"""
+
+TEXT_LINES_CSV_ROUNDTRIP_SQL = """
+SELECT file_name, line_no, value FROM text_lines
+"""

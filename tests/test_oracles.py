@@ -13,6 +13,9 @@ CASES = [
     ("notification_rejects", device_jobs.notification_rejects, device_jobs.NOTIFICATION_REJECTS_SQL),
     ("decode_notifications", device_jobs.decode_notifications, device_jobs.DECODE_NOTIFICATIONS_SQL),
     ("parse_log_lines", log_jobs.parse_log_lines, log_jobs.PARSE_LOG_LINES_SQL),
+    ("tokenize", text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
+    ("word_pairs", text_jobs.word_pairs, text_jobs.WORD_PAIRS_SQL),
+    ("write_csv", text_jobs.write_csv_roundtrip, text_jobs.TEXT_LINES_CSV_ROUNDTRIP_SQL),
 ]
 
 
