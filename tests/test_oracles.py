@@ -3,7 +3,7 @@ import math
 import duckdb
 import pytest
 
-from kgframe.plans import device_jobs, log_jobs, text_jobs
+from kgframe.plans import device_jobs, graph_jobs, graph_queries, graph_sql, log_jobs, text_jobs
 
 CASES = [
     ("duplicate_readings", device_jobs.duplicate_readings, device_jobs.DUPLICATE_READINGS_SQL),
@@ -33,3 +33,17 @@ def test_query_matches_reference_sql(spark, data_dir, name, query, sql, folder):
     expected = sorted((_norm(r) for r in con.execute(sql).fetchall()), key=repr)
     got = sorted((_norm(tuple(r)) for r in query(spark, sf).collect()), key=repr)
     assert got == expected
+
+
+GRAPH_CASES = sorted(n[:-4].lower() for n in dir(graph_sql) if n.endswith("_SQL") and n not in ("STATEMENTS_SQL", "CLASSIFIED_LINES_SQL"))
+
+
+@pytest.mark.parametrize("name", GRAPH_CASES)
+def test_graph_query_matches_reference_sql(spark, data_dir, name):
+    sf = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW nt_lines AS SELECT * FROM read_parquet('{sf}/nt_lines.parquet')")
+    expected = sorted((_norm(r) for r in con.execute(getattr(graph_sql, name.upper() + "_SQL")).fetchall()), key=repr)
+    query = getattr(graph_queries, name, None) or getattr(graph_jobs, name)
+    got = sorted((_norm(tuple(r)) for r in query(spark, sf).collect()), key=repr)
+    assert got == expected
