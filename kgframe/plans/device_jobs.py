@@ -198,3 +198,16 @@ SELECT msg_id, CAST(pos AS INTEGER) AS pos, json_extract_string(payload, '$.imei
        CAST(json_extract(el, '$.currentCharge') AS DOUBLE) AS current_charge
 FROM e
 """
+
+# The readings table of the accepted messages: per key, the currents of the latest message.
+NOTIFICATION_INGEST_SQL = NOTIFICATION_REASONS_SQL + """,
+ok AS (SELECT n.msg_id, n.received_at, n.payload FROM notification_msgs n JOIN c USING (msg_id) WHERE c.reason IS NULL),
+e AS (SELECT msg_id, received_at, payload, unnest(CAST(json_extract(payload, '$.data[*]') AS JSON[])) AS el,
+             unnest(range(CAST(json_array_length(payload, '$.data') AS BIGINT))) AS pos FROM ok),
+r AS (SELECT json_extract_string(payload, '$.imei') AS imei, json_extract_string(payload, '$.metric') AS metric,
+             CAST(json_extract(el, '$.timestamp') AS BIGINT) AS ts,
+             CAST(json_extract(el, '$.currentDischarge') AS DOUBLE) AS d, CAST(json_extract(el, '$.currentCharge') AS DOUBLE) AS c,
+             received_at, msg_id, pos FROM e)
+SELECT imei, metric, ts, arg_max(d, (received_at, msg_id, pos)) AS current_discharge, arg_max(c, (received_at, msg_id, pos)) AS current_charge
+FROM r GROUP BY imei, metric, ts
+"""

@@ -266,3 +266,49 @@ NTRIPLES_INGEST_SQL = CLASSIFIED_LINES_SQL + r"""
 SELECT file_name, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE cls = 'statement')::BIGINT AS n_statements,
   count(*) FILTER (WHERE cls = 'skipped')::BIGINT AS n_skipped, count(*) FILTER (WHERE cls = 'malformed')::BIGINT AS n_malformed FROM classes GROUP BY file_name
 """
+
+INFERRED_TYPES_SQL = STATEMENTS_SQL + r"""
+, e AS (SELECT DISTINCT s AS sub, o AS sup FROM statements WHERE p = 'http://www.w3.org/2000/01/rdf-schema#subClassOf' AND s_kind = 'iri' AND o_kind = 'iri'),
+closure AS (SELECT DISTINCT sub_class, super_class FROM (
+  WITH RECURSIVE c(sub_class, super_class, d) AS (SELECT sub, sup, 1 FROM e UNION ALL
+    SELECT c.sub_class, e.sup, c.d + 1 FROM c JOIN e ON c.super_class = e.sub WHERE c.d < (SELECT count(*) FROM e))
+  SELECT * FROM c)),
+a AS (SELECT DISTINCT s, s_kind, o AS class_iri FROM statements WHERE p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND o_kind = 'iri')
+SELECT s, s_kind, class_iri, bool_or(asserted) AS asserted FROM (
+  SELECT s, s_kind, class_iri, true AS asserted FROM a
+  UNION ALL SELECT a.s, a.s_kind, closure.super_class, false FROM a JOIN closure ON a.class_iri = closure.sub_class)
+GROUP BY s, s_kind, class_iri
+"""
+
+LITERAL_VALIDITY_SQL = STATEMENTS_SQL + r"""
+SELECT p, o_datatype, count(*)::BIGINT AS n_literals, count(*) FILTER (WHERE NOT CASE
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#long' THEN regexp_matches(o, '^[+-]?[0-9]+$') AND TRY_CAST(o AS BIGINT) IS NOT NULL
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#unsignedLong' THEN regexp_matches(o, '^\+?[0-9]+$') AND coalesce(TRY_CAST(o AS HUGEINT) <= 18446744073709551615, false)
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#double' THEN regexp_matches(o, '^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?INF|NaN)$')
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#boolean' THEN o IN ('true', 'false', '1', '0')
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#date' THEN regexp_matches(o, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))?$') AND try_strptime(o[1:10], '%Y-%m-%d') IS NOT NULL
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#dateTime' THEN regexp_matches(o, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))?$') AND try_strptime(o[1:10], '%Y-%m-%d') IS NOT NULL
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#language' THEN regexp_matches(o, '^[a-zA-Z]{1,8}(-[a-zA-Z0-9]{1,8})*$')
+  WHEN o_datatype = 'http://www.w3.org/2001/XMLSchema#normalizedString' THEN NOT regexp_matches(o, '[\r\n\t]')
+  ELSE true END)::BIGINT AS n_invalid
+FROM statements WHERE o_kind = 'literal' GROUP BY p, o_datatype
+"""
+
+NODE_COMPONENTS_SQL = STATEMENTS_SQL + r"""
+, edges AS (SELECT DISTINCT
+      CASE WHEN s_kind = 'blank' THEN '_:' || file_name || '/' || s ELSE s END AS a,
+      CASE WHEN o_kind = 'blank' THEN '_:' || file_name || '/' || o ELSE o END AS b
+    FROM statements WHERE o_kind IN ('iri', 'blank')
+      AND NOT starts_with(p, 'http://www.w3.org/1999/02/22-rdf-syntax-ns#')
+      AND NOT starts_with(p, 'http://www.w3.org/2000/01/rdf-schema#')
+      AND NOT starts_with(p, 'http://www.w3.org/2002/07/owl#')),
+und AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+nodes AS (SELECT a AS node FROM und UNION SELECT b FROM und),
+reach AS (SELECT * FROM (
+  WITH RECURSIVE r(node, other) USING KEY (node, other) AS (
+    SELECT node, node FROM nodes
+    UNION SELECT r.node, und.b FROM r JOIN und ON r.other = und.a)
+  SELECT * FROM r)),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM comp
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("tokenize", text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
     ("word_pairs", text_jobs.word_pairs, text_jobs.WORD_PAIRS_SQL),
     ("write_csv", text_jobs.write_csv_roundtrip, text_jobs.TEXT_LINES_CSV_ROUNDTRIP_SQL),
+    ("notification_ingest", device_jobs.notification_ingest, device_jobs.NOTIFICATION_INGEST_SQL),
 ]
 
 
