@@ -20,6 +20,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, join_path(tables_dir, f"{name}.parquet"))
 
 
+# Session setting naming a triple table written by the N-Triples ingest job (``base/triples``).
+TRIPLES_SETTING = "kgframe.triples.path"
+
+
 def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statements of the N-Triples dump lines, with ``file_name`` and ``line_no``."""
+    """Statements of the N-Triples dump lines, with ``file_name`` and ``line_no``.
+
+    When the session setting ``kgframe.triples.path`` names the triple table that the ingest job
+    wrote for these dumps, it is read instead of parsing the text again: every graph query then
+    starts from a Parquet scan with its filters and columns pushed down.
+    """
+    ingested = spark.conf.get(TRIPLES_SETTING, None)
+    if ingested:
+        return read_parquet(spark, ingested)
     return parse_ntriples(table(spark, tables_dir, "nt_lines"), "line", ["file_name", "line_no"])

@@ -2,7 +2,8 @@ from collections import Counter
 
 from kgframe.functions.terms import TRIPLE_COLUMNS, blank, is_literal, is_variable, iri, literal
 from kgframe.operators import graph, microblog, ontology, profile, stats
-from kgframe.plans.tables import statements
+from kgframe.plans import graph_jobs, graph_queries
+from kgframe.plans.tables import TRIPLES_SETTING, statements
 from kgframe.sinks.files import write_parquet
 from kgframe.sources.files import read_parquet
 
@@ -116,3 +117,18 @@ def test_filters_push_down_to_parquet(spark, data_dir, tmp_folder):
     stats_plan = stats.graph_stats(g)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in stats_plan and "ArrowEvalPython" not in stats_plan
     assert stats_plan.count("FileScan parquet") == 1
+
+
+def test_graph_queries_can_read_an_ingested_triple_table(spark, data_dir, tmp_folder):
+    sf = f"{data_dir}/sf0.01"
+    parsed = sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect()))
+    stats_parsed = graph_queries.graph_stats(spark, sf).collect()
+    graph_jobs.ntriples_ingest(spark, sf, tmp_folder).collect()
+    spark.conf.set(TRIPLES_SETTING, tmp_folder + "/triples")
+    try:
+        assert sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect())) == parsed
+        assert graph_queries.graph_stats(spark, sf).collect() == stats_parsed
+        plan = graph_queries.find_by_predicate(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [IsNotNull(p), EqualTo(p,http://example.org/mb/ontology#hasUser)]" in plan
+    finally:
+        spark.conf.unset(TRIPLES_SETTING)
