@@ -142,3 +142,30 @@ def test_blank_nodes_can_be_scoped_per_file(spark):
     assert subjects["a.nt"] != subjects["b.nt"] and all(s.endswith("-b0") for s in subjects.values())
     a = [r for r in scoped if r.file_name == "a.nt"][0]
     assert a.o.endswith("-b1") and a.o.split("-")[0] == a.s.split("-")[0]
+
+
+def test_more_grammar_corners(spark):
+    # Lines made up for the test.
+    lines = [
+        '<http://ex.org/a> <http://ex.org/p> "bad \\U00110000 high \\UD800DC00 lone \\uDC00" .',
+        '<http://ex.org/\\u00E9> <http://ex.org/p> <http://ex.org/x\\U0001F600> .',
+        '_:été-1 <http://ex.org/p> _:x_y.z .',
+        '<http://ex.org/a> <http://ex.org/p> "v"@zh-Hant-TW .',
+        '<http://ex.org/a> <http://ex.org/p> "v"@en-1 .',
+        '<http://ex.org/a> <http://ex.org/p> "v"@-en .',
+        '<http://ex.org/a> <http://ex.org/p> "v"^^<http://ex.org/dt> .',
+        '<http://ex.org/a><http://ex.org/p>"tight".',
+        '<http://ex.org/a> <http://ex.org/p> "a\\\\"b" .',
+    ]
+    got = {r.line_no: r for r in classify_ntriples(lines_df(spark, lines)).collect()}
+    for i, line in enumerate(lines, start=1):
+        cls, triple = parse_line(line)
+        assert got[i].line_class == cls, line
+        if triple:
+            assert tuple(got[i][c] for c in TRIPLE_COLUMNS) == triple, line
+    assert got[1].o == "bad � high � lone �"
+    assert got[2].s == "http://ex.org/\\u00E9"
+    assert (got[3].s, got[3].o) == ("été-1", "x_y.z")
+    assert got[4].o_lang == "zh-hant-tw" and got[5].o_lang == "en-1"
+    assert got[6].line_class == "malformed"
+    assert got[8].o == "tight" and got[9].line_class == "malformed"
