@@ -37,7 +37,10 @@ def tweet_table(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
     A single-valued column takes the least value when a tweet states several; conversions apply
     after choosing. ``hashtags`` holds the sorted distinct hashtag IRIs.
     """
-    iri_subjects = g.where(F.col("s_kind") == F.lit(IRI))
+    # Only the statements the table reads are shuffled (on a Parquet triple table the filter also
+    # reaches the scan).
+    used = [RDF_TYPE] + [ns + n for n in ("hasId", "hasText", "hasLang", "hasUser", "hasTimeStampMs", "hasHashtag")]
+    iri_subjects = g.where((F.col("s_kind") == F.lit(IRI)) & F.col("p").isin(*used))
     rows = iri_subjects.groupBy(F.col("s").alias("tweet")).agg(
         F.max(_typed_as(ns, "Tweet", "Retweet")).alias("__tweet"),
         F.max(_typed_as(ns, "Retweet")).alias("is_retweet"),
@@ -77,7 +80,8 @@ def tweets_per_user(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
 
 def user_table(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
     """One row per IRI subject typed User or VerifiedUser, with its properties and tweet count."""
-    iri_subjects = g.where(F.col("s_kind") == F.lit(IRI))
+    used = [RDF_TYPE] + [ns + n for n in ("hasUserId", "hasName", "hasFollowersCount", "isVerified")]
+    iri_subjects = g.where((F.col("s_kind") == F.lit(IRI)) & F.col("p").isin(*used))
     users = iri_subjects.groupBy(F.col("s").alias("user_iri")).agg(
         F.max(_typed_as(ns, "User", "VerifiedUser")).alias("__user"),
         _least(_prop(ns, "hasUserId")).alias("__id"),
