@@ -1,7 +1,7 @@
 """End-to-end graph jobs: loading N-Triples dumps into a triple table, and the graph report.
 
-``ntriples_ingest`` parses every line once and writes the result partitioned by line class, so
-the triple table, the quarantine and the per-file counts all come from one pass; later queries
+``ntriples_ingest`` parses every line once and writes it once, partitioned by line class: the
+triple table, the quarantine and the per-file counts all come from that one write; later queries
 read the Parquet triple table with filters and columns pruned at the scan.
 """
 
@@ -16,29 +16,35 @@ from kgframe.operators.microblog import ONTOLOGY
 from kgframe.plans.graph_queries import FIRST_TWEET, HOT_USER, TRENDING
 from kgframe.plans.tables import statements, table
 from kgframe.session import join_path, work_dir
-from kgframe.sinks.files import write_parquet
 from kgframe.sources.files import read_parquet
 from kgframe.sources.ntriples import MALFORMED_CLASS, SKIPPED_CLASS, STATEMENT_CLASS, classify_ntriples, read_ntriples
 from kgframe.sources.text import read_numbered_lines
 
 
+def triple_table_path(base: str) -> str:
+    """Where :func:`ingest_lines` leaves the triple table."""
+    return join_path(base, "lines", f"line_class={STATEMENT_CLASS}")
+
+
+def quarantine_path(base: str) -> str:
+    """Where :func:`ingest_lines` leaves the malformed lines (file_name, line_no, text)."""
+    return join_path(base, "lines", f"line_class={MALFORMED_CLASS}")
+
+
 def ingest_lines(lines: DataFrame, base: str) -> DataFrame:
-    """Parse a DataFrame of ``file_name, line_no, line`` into ``base/triples`` (the triple table) and
-    ``base/quarantine`` (malformed lines with their text); return per-file line counts."""
+    """Parse a DataFrame of ``file_name, line_no, line`` once and write it once, partitioned by line
+    class under ``base/lines``: the ``statement`` partition is the triple table, the ``malformed``
+    one the quarantine (with the line's text), the ``skipped`` one only locations. Returns per-file
+    line counts, read from the partition column and file name alone."""
     spark = lines.sparkSession
     classified = classify_ntriples(lines.select("file_name", "line_no", "line"), "line").select(
         "file_name", "line_no", F.when(F.col("line_class") == F.lit(MALFORMED_CLASS), F.col("line")).alias("text"),
         *TRIPLE_COLUMNS, "line_class",
     )
-    staged = join_path(base, "classified")
+    staged = join_path(base, "lines")
     classified.write.mode("error").partitionBy("line_class").parquet(staged)
-    parsed = read_parquet(spark, staged)
-    write_parquet(parsed.where(F.col("line_class") == STATEMENT_CLASS).select("file_name", "line_no", *TRIPLE_COLUMNS),
-                  join_path(base, "triples"), "error")
-    write_parquet(parsed.where(F.col("line_class") == MALFORMED_CLASS).select("file_name", "line_no", "text"),
-                  join_path(base, "quarantine"), "error")
     cls = F.col("line_class")
-    return parsed.groupBy("file_name").agg(
+    return read_parquet(spark, staged).select("file_name", "line_class").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(cls == STATEMENT_CLASS, 1)).alias("n_statements"),
         F.count(F.when(cls == SKIPPED_CLASS, 1)).alias("n_skipped"),
@@ -46,6 +52,16 @@ def ingest_lines(lines: DataFrame, base: str) -> DataFrame:
     )
 
 
+def read_triple_table(spark: SparkSession, base: str) -> DataFrame:
+    """The triple table written by :func:`ingest_lines` (``file_name``, ``line_no`` and the triple)."""
+    return read_parquet(spark, triple_table_path(base)).select("file_name", "line_no", *TRIPLE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The malformed lines quarantined by :func:`ingest_lines`."""
+    return read_parquet(spark, quarantine_path(base)).select("file_name", "line_no", "text")
+
+
 def ntriples_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Load the dataset's N-Triples dump lines into a triple table; per-file line counts."""
     base = base or work_dir(spark, "ntriples-ingest")

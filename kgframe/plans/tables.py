@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kgframe.session import join_path
 from kgframe.sources.files import read_parquet
+from kgframe.functions.terms import TRIPLE_COLUMNS
 from kgframe.sources.ntriples import parse_ntriples
 
 
@@ -20,7 +21,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, join_path(tables_dir, f"{name}.parquet"))
 
 
-# Session setting naming a triple table written by the N-Triples ingest job (``base/triples``).
+# Session setting naming a triple table written by the N-Triples ingest job
+# (``graph_jobs.triple_table_path(base)``).
 TRIPLES_SETTING = "kgframe.triples.path"
 
 
@@ -33,5 +35,5 @@ def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ingested = spark.conf.get(TRIPLES_SETTING, None)
     if ingested:
-        return read_parquet(spark, ingested)
+        return read_parquet(spark, ingested).select("file_name", "line_no", *TRIPLE_COLUMNS)
     return parse_ntriples(table(spark, tables_dir, "nt_lines"), "line", ["file_name", "line_no"])

@@ -124,7 +124,7 @@ def test_graph_queries_can_read_an_ingested_triple_table(spark, data_dir, tmp_fo
     parsed = sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect()))
     stats_parsed = graph_queries.graph_stats(spark, sf).collect()
     graph_jobs.ntriples_ingest(spark, sf, tmp_folder).collect()
-    spark.conf.set(TRIPLES_SETTING, tmp_folder + "/triples")
+    spark.conf.set(TRIPLES_SETTING, graph_jobs.triple_table_path(tmp_folder))
     try:
         assert sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect())) == parsed
         assert graph_queries.graph_stats(spark, sf).collect() == stats_parsed
