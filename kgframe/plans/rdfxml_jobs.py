@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +22,20 @@ def rdfxml_ingest(spark: SparkSession, tables_dir: str, base: str | None = None)
     """Triples of well-formed documents written to the triple table, the others quarantined; one
     row per document with its triple count (0 when it is not well-formed).
 
-    Documents are parsed once into a staging table, from which the triple table, the quarantine
-    and the counts are all read.
+    Documents are parsed once and kept (memory, spilling to disk) while the triple table, the
+    quarantine and the per-document summary are written from them; a lost executor re-parses only
+    its own documents.
     """
     base = base or work_dir(spark, "rdfxml-ingest")
     docs = table(spark, tables_dir, "rdf_docs")
-    staged = join_path(base, "parsed")
-    write_parquet(parse_rdfxml_documents(docs), staged, "error")
-    parsed = read_parquet(spark, staged)
-    write_parquet(parsed.where("well_formed").select("file_name", F.inline("triples")).select("file_name", *TRIPLE_COLUMNS),
-                  join_path(base, "triples"), "error")
-    bad = parsed.where(~F.col("well_formed")).select("file_name")
-    write_parquet(bad.join(docs.select("file_name", "xml"), "file_name"), join_path(base, "quarantine"), "error")
-    return parsed.select("file_name", "well_formed", F.size("triples").cast("bigint").alias("n_triples"))
+    parsed = parse_rdfxml_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(parsed.where("well_formed").select("file_name", F.inline("triples")).select("file_name", *TRIPLE_COLUMNS),
+                      join_path(base, "triples"), "error")
+        bad = parsed.where(~F.col("well_formed")).select("file_name")
+        write_parquet(bad.join(docs.select("file_name", "xml"), "file_name"), join_path(base, "quarantine"), "error")
+        summary = join_path(base, "files")
+        write_parquet(parsed.select("file_name", "well_formed", F.size("triples").cast("bigint").alias("n_triples")), summary, "error")
+    finally:
+        parsed.unpersist()
+    return read_parquet(spark, summary)

@@ -254,3 +254,21 @@ def test_entity_json_export_round_trip(spark, sf):
     messages = {(r.metric, r.imei, r.day): json.loads(r.message) for r in device_jobs.encode_notifications(spark, sf).collect()}
     back = {(r.metric, r.id, r.day): json.loads(r.message) for r in device_jobs.write_entity_json_roundtrip(spark, sf).collect()}
     assert back == messages
+
+
+def test_rdfxml_ingest_counts(spark, sf):
+    from xml.dom import minidom
+
+    from kgframe.plans import rdfxml_jobs
+
+    want = {}
+    for d in spark.read.parquet(f"{sf}/rdf_docs.parquet").collect():
+        try:
+            root = minidom.parseString(d.xml.encode("utf-8")).documentElement
+        except Exception:
+            want[d.file_name] = (False, 0)
+            continue
+        nodes = [n for n in root.childNodes if n.nodeType == n.ELEMENT_NODE]
+        want[d.file_name] = (True, sum(1 for n in nodes for prop in n.childNodes if prop.nodeType == prop.ELEMENT_NODE))
+    got = {r.file_name: (r.well_formed, r.n_triples) for r in rdfxml_jobs.rdfxml_ingest(spark, sf).collect()}
+    assert got == want
