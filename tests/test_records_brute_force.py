@@ -1,6 +1,7 @@
 """Device, notification, log and book queries checked against plain-Python versions at sf0.01."""
 
 import json
+import os
 import math
 import re
 import xml.etree.ElementTree as ET
@@ -272,3 +273,42 @@ def test_rdfxml_ingest_counts(spark, sf):
         want[d.file_name] = (True, sum(1 for n in nodes for prop in n.childNodes if prop.nodeType == prop.ELEMENT_NODE))
     got = {r.file_name: (r.well_formed, r.n_triples) for r in rdfxml_jobs.rdfxml_ingest(spark, sf).collect()}
     assert got == want
+
+
+def _java_split(value, sep):
+    if value == "":
+        return [""]
+    parts = value.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_and_sort_fields(spark, sf):
+    from kgframe.plans import text_jobs
+
+    lines = {(r.file_name, r.line_no): r.value for r in spark.read.parquet(f"{sf}/text_lines.parquet").collect()}
+    fields = {(r.file_name, r.line_no): list(r.fields) for r in text_jobs.split_fields(spark, sf).collect()}
+    assert fields == {k: _java_split(v.replace("{", "").replace("}", ""), ",") for k, v in lines.items()}
+    ordered = {(r.file_name, r.line_no): list(r.fields) for r in text_jobs.sort_fields(spark, sf).collect()}
+    assert ordered == {k: sorted(v, reverse=True) for k, v in fields.items()}
+
+
+def test_notification_export_layout(spark, sf, tmp_path):
+    import glob
+
+    base = str(tmp_path / "exports")
+    got = {(r.imei, r.metric, r.day): json.loads(r.message) for r in device_jobs.notification_export(spark, sf, base=base).collect()}
+    lo, hi = 1764547200, 1775001600
+    rows = spark.read.parquet(f"{sf}/readings.parquet").collect()
+    want = defaultdict(list)
+    for r in rows:
+        ok = r.ts is not None and r.metric is not None and lo <= r.ts < hi and all(
+            v is not None and not math.isnan(v) for v in (r.current_discharge, r.current_charge))
+        if ok:
+            want[(r.imei, r.metric, datetime.fromtimestamp(r.ts, timezone.utc).date())].append((r.ts, r.current_discharge, r.current_charge))
+    assert got.keys() == want.keys()
+    for k, doc in got.items():
+        assert [(e["timestamp"], e["currentDischarge"], e["currentCharge"]) for e in doc["data"]] == sorted(want[k])
+    folders = {os.path.relpath(p, base) for p in glob.glob(os.path.join(base, "1D", "20260401", "063000", "metric=*", "id=*"))}
+    assert len(folders) == len({(k[1], k[0]) for k in want})
