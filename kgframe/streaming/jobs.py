@@ -112,6 +112,38 @@ def windowed_discharge_result(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def start_windowed_discharge_watermarked(readings: DataFrame, checkpoint: str, output: str, lateness: str = "1 day",
+                                         available_now: bool = True) -> StreamingQuery:
+    """Hourly discharge averages with Structured Streaming's own windowed aggregation.
+
+    The event time is ``ts``; a watermark of ``lateness`` behind the latest event time lets Spark
+    drop the state of old windows, so state stays bounded, at the price of ignoring readings that
+    arrive later than that (use :func:`start_windowed_discharge` to count every reading). Updated
+    windows are written per batch, and readers take each window's latest update.
+    """
+    events = readings.where(valid_discharge()).withColumn("event_time", F.timestamp_seconds("ts"))
+    windows = (
+        events.withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "imei", "metric")
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("current_discharge").alias("avg_discharge"))
+        .select("imei", "metric", F.col("w.start").alias("window_start"), "n_readings", "avg_discharge")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+
+    return _start(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def windowed_discharge_watermarked_result(spark: SparkSession, output: str) -> DataFrame:
+    """Each window's latest update written by :func:`start_windowed_discharge_watermarked`."""
+    updates = read_parquet(spark, output)
+    latest = F.max_by(F.struct("n_readings", "avg_discharge"), F.col("batch"))
+    return updates.groupBy("imei", "metric", "window_start").agg(latest.alias("__w")).select(
+        "imei", "metric", "window_start", "__w.n_readings", "__w.avg_discharge"
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Late readings behind a watermark
 

@@ -88,3 +88,17 @@ def test_publish_to_file_topic_survives_restart(spark, tmp_folder):
     got = sorted(map(tuple, publish.read_file_topic(spark, output).collect()))
     assert got == sorted(map(tuple, messages.select(F.col("imei").alias("key"), F.col("message").alias("value")).collect()))
     assert all(p.endswith(".gz") for p in glob.glob(os.path.join(output, "part-*")))
+
+
+def test_watermarked_windows_equal_batch_when_nothing_is_too_late(spark, tmp_folder, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
+    out = _run_twice(spark, rows, tmp_folder, jobs.start_windowed_discharge_watermarked, lateness="3650 days")
+    got = {(r.imei, r.metric, r.window_start): (r.n_readings, round(r.avg_discharge, 9))
+           for r in jobs.windowed_discharge_watermarked_result(spark, out).collect()}
+    batch = (
+        rows.where(readings.valid_discharge())
+        .groupBy("imei", "metric", F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600).alias("w"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("current_discharge").alias("a"))
+        .collect()
+    )
+    assert got == {(r.imei, r.metric, r.w): (r.n, round(r.a, 9)) for r in batch}
