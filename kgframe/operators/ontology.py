@@ -162,15 +162,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     A round is one checkpointed job; whether anything changed is read back from the checkpoint.
     """
     ensure_checkpoints(edges.sparkSession)
-    links = edges.select("src", "dst").checkpoint()
-    both = (
-        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    links = edges.select("src", "dst")
+    # Both directions of every link; every node appears as a source, and a self-loop only offers
+    # a node its own label, so the list doubles as the node list.
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = both.select(F.col("src").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
