@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kgframe.functions.terms import BLANK, IRI, LITERAL, RDF_TYPE, SUBJECT_COLUMNS
 from kgframe.functions.xsd import to_boolean, to_double, to_long, to_unsigned
-from kgframe.operators.profile import described_iris, top_k
+from kgframe.operators.profile import top_k
 
 ONTOLOGY = "http://example.org/mb/ontology#"
 RESOURCES = "http://example.org/mb/resource/"
@@ -63,40 +63,53 @@ def tweet_table(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
     )
 
 
-def user_tweet_counts(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
-    """Per user IRI: distinct subjects linking to it with the user property."""
-    links = g.where(_prop(ns, "hasUser") & (F.col("o_kind") == F.lit(IRI)))
-    return links.groupBy(F.col("o").alias("user_iri")).agg(F.count_distinct(F.struct(*SUBJECT_COLUMNS)).alias("n_tweets"))
-
-
 def tweets_per_user(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
-    """Per author IRI: how many tweets link to it, and whether the graph describes it."""
-    counts = user_tweet_counts(g, ns)
-    described = described_iris(g.join(counts.select(F.col("user_iri").alias("s")), "s", "left_semi"))
-    return counts.join(described, counts["user_iri"] == described["iri"], "left").select(
-        "user_iri", "n_tweets", described["iri"].isNotNull().alias("described")
+    """Per author IRI: how many tweets link to it, and whether the graph describes it.
+
+    One scan: a user link contributes the linking subject under the user's IRI, any IRI subject a
+    description fact, and one aggregation per IRI answers both, instead of two scans joined."""
+    link = _prop(ns, "hasUser") & (F.col("o_kind") == F.lit(IRI))
+    facts = F.array(
+        F.when(link, F.struct(F.col("o").alias("iri"), F.struct(*SUBJECT_COLUMNS).alias("linker"))),
+        F.when(F.col("s_kind") == F.lit(IRI), F.struct(F.col("s").alias("iri"), F.lit(None).cast("struct<s:string,s_kind:string>").alias("linker"))),
     )
+    per_iri = g.select(F.inline(F.array_compact(facts))).groupBy("iri").agg(
+        F.count_distinct("linker").alias("n_tweets"),
+        F.max(F.col("linker").isNull()).alias("described"),
+    )
+    return per_iri.where(F.col("n_tweets") > 0).select(F.col("iri").alias("user_iri"), "n_tweets", "described")
 
 
 def user_table(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
-    """One row per IRI subject typed User or VerifiedUser, with its properties and tweet count."""
+    """One row per IRI subject typed User or VerifiedUser, with its properties and tweet count.
+
+    One scan: user statements are keyed by their subject and user links by their object, so one
+    aggregation per IRI gathers the properties and counts the linking tweets."""
     used = [RDF_TYPE] + [ns + n for n in ("hasUserId", "hasName", "hasFollowersCount", "isVerified")]
-    iri_subjects = g.where((F.col("s_kind") == F.lit(IRI)) & F.col("p").isin(*used))
-    users = iri_subjects.groupBy(F.col("s").alias("user_iri")).agg(
+    own = (F.col("s_kind") == F.lit(IRI)) & F.col("p").isin(*used)
+    link = _prop(ns, "hasUser") & (F.col("o_kind") == F.lit(IRI))
+    none = F.lit(None).cast("string")
+    facts = F.array(
+        F.when(own, F.struct(F.col("s").alias("iri"), F.col("p").alias("p"), F.col("o").alias("o"),
+                             F.col("o_kind").alias("o_kind"), F.lit(None).cast("struct<s:string,s_kind:string>").alias("linker"))),
+        F.when(link, F.struct(F.col("o").alias("iri"), none.alias("p"), none.alias("o"), none.alias("o_kind"),
+                              F.struct(*SUBJECT_COLUMNS).alias("linker"))),
+    )
+    users = g.select(F.inline(F.array_compact(facts))).groupBy(F.col("iri").alias("user_iri")).agg(
         F.max(_typed_as(ns, "User", "VerifiedUser")).alias("__user"),
         _least(_prop(ns, "hasUserId")).alias("__id"),
         _least(_prop(ns, "hasName")).alias("name"),
         _least(_prop(ns, "hasFollowersCount")).alias("__followers"),
         _least(_prop(ns, "isVerified")).alias("__verified"),
-    ).where(F.col("__user"))
-    counts = user_tweet_counts(g, ns)
-    return users.join(counts, "user_iri", "left").select(
+        F.count_distinct("linker").alias("n_tweets"),
+    )
+    return users.where(F.col("__user")).select(
         "user_iri",
         to_long(F.col("__id")).alias("user_id"),
         "name",
         to_long(F.col("__followers")).alias("followers"),
         to_boolean(F.col("__verified")).alias("verified"),
-        F.coalesce(F.col("n_tweets"), F.lit(0)).cast("bigint").alias("n_tweets"),
+        F.col("n_tweets").cast("bigint").alias("n_tweets"),
     )
 
 

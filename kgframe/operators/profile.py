@@ -81,27 +81,41 @@ def untyped_subjects(g: DataFrame) -> DataFrame:
     )
 
 
-def described_iris(g: DataFrame) -> DataFrame:
-    """Distinct IRIs that are the subject of some statement, as column ``iri``."""
-    return g.where(F.col("s_kind") == F.lit(IRI)).select(F.col("s").alias("iri")).distinct()
-
-
 def dangling_objects(g: DataFrame, namespace: str) -> DataFrame:
-    """IRI objects under ``namespace`` that no statement describes: links to missing resources."""
-    links = g.where((F.col("o_kind") == F.lit(IRI)) & F.startswith(F.col("o"), F.lit(namespace)))
-    counted = links.groupBy("o").agg(
-        F.count(F.lit(1)).alias("n_statements"), F.count_distinct("p").alias("n_predicates")
+    """IRI objects under ``namespace`` that no statement describes: links to missing resources.
+
+    One scan: each statement contributes a link fact for its IRI object and a description fact for
+    its IRI subject (both under the namespace), and one aggregation per IRI counts the links and
+    checks for a description, instead of two scans joined.
+    """
+    def in_ns(c: str):
+        return F.startswith(F.col(c), F.lit(namespace))
+
+    facts = F.array(
+        F.when((F.col("o_kind") == F.lit(IRI)) & in_ns("o"), F.struct(F.col("o").alias("iri"), F.col("p").alias("link_p"))),
+        F.when((F.col("s_kind") == F.lit(IRI)) & in_ns("s"), F.struct(F.col("s").alias("iri"), F.lit(None).cast("string").alias("link_p"))),
+    )
+    per_iri = g.select(F.inline(F.array_compact(facts))).groupBy("iri").agg(
+        F.count("link_p").alias("n_statements"),
+        F.count_distinct("link_p").alias("n_predicates"),
+        F.max(F.col("link_p").isNull()).alias("__described"),
+    )
+    return per_iri.where((F.col("n_statements") > 0) & ~F.col("__described")).select(
+        F.col("iri").alias("o"), "n_statements", "n_predicates"
     )
-    described = described_iris(g.where(F.startswith(F.col("s"), F.lit(namespace))))
-    return counted.join(described, counted["o"] == described["iri"], "left_anti")
 
 
 def orphan_nodes(g: DataFrame) -> DataFrame:
-    """Blank nodes, scoped per file, that are described in their file but never linked to there."""
-    described = (
-        g.where(F.col("s_kind") == F.lit(BLANK))
-        .groupBy("file_name", F.col("s").alias("label"))
-        .agg(F.count(F.lit(1)).alias("n_statements"))
+    """Blank nodes, scoped per file, that are described in their file but never linked to there.
+
+    One scan: blank subjects and blank objects become facts keyed by ``(file_name, label)``, and one
+    aggregation counts descriptions and looks for links."""
+    facts = F.array(
+        F.when(F.col("s_kind") == F.lit(BLANK), F.struct(F.col("s").alias("label"), F.lit(True).alias("described"))),
+        F.when(F.col("o_kind") == F.lit(BLANK), F.struct(F.col("o").alias("label"), F.lit(False).alias("described"))),
+    )
+    per_node = g.select("file_name", F.inline(F.array_compact(facts))).groupBy("file_name", "label").agg(
+        F.count_if(F.col("described")).alias("n_statements"),
+        F.count_if(~F.col("described")).alias("__links"),
     )
-    linked = g.where(F.col("o_kind") == F.lit(BLANK)).select("file_name", F.col("o").alias("label")).distinct()
-    return described.join(linked, ["file_name", "label"], "left_anti")
+    return per_node.where((F.col("n_statements") > 0) & (F.col("__links") == 0)).select("file_name", "label", "n_statements")
