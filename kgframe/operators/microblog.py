@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kgframe.functions.terms import BLANK, IRI, LITERAL, RDF_TYPE, SUBJECT_COLUMNS
 from kgframe.functions.xsd import to_boolean, to_double, to_long, to_unsigned
 from kgframe.operators.profile import top_k
+from kgframe.session import ensure_checkpoints
 
 ONTOLOGY = "http://example.org/mb/ontology#"
 RESOURCES = "http://example.org/mb/resource/"
@@ -126,10 +127,14 @@ def hashtag_cooccurrence(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
     Each tweet's distinct hashtags are joined with themselves on the tweet; keeping ``tag_a < tag_b``
     emits each pair once per tweet. Pairs are counted with a map-side partial aggregate.
     """
+    ensure_checkpoints(g.sparkSession)
+    # Both sides of the self-join read this small distinct set from the checkpoint, so the
+    # statements are scanned once.
     tags = (
         g.where(_prop(ns, "hasHashtag") & (F.col("o_kind") == F.lit(IRI)) & (F.col("s_kind") == F.lit(IRI)))
         .select(F.col("s").alias("tweet"), F.col("o").alias("tag"))
         .distinct()
+        .checkpoint()
     )
     a = tags.select("tweet", F.col("tag").alias("tag_a"))
     b = tags.select("tweet", F.col("tag").alias("tag_b"))
