@@ -148,6 +148,10 @@ def geo_tweets(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
     A blank node is ``(file_name, label)``. Several values take the least text; text that is not a
     decimal or exponent number gives null.
     """
+    ensure_checkpoints(g.sparkSession)
+    # The three properties involved are a small slice of the graph: keep it once, then read both
+    # the links and the positions from it instead of scanning the statements twice.
+    g = g.where(_prop(ns, "hasCoordinates") | _prop(ns, "hasLatitude") | _prop(ns, "hasLongitude")).checkpoint()
     links = (
         g.where(_prop(ns, "hasCoordinates") & (F.col("s_kind") == F.lit(IRI)) & (F.col("o_kind") == F.lit(BLANK)))
         .select(F.col("s").alias("tweet"), "file_name", F.col("o").alias("node"))

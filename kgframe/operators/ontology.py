@@ -70,9 +70,12 @@ def inferred_types(g: DataFrame, closure: DataFrame | None = None) -> DataFrame:
 
     ``asserted`` is true when the type is stated directly.
     """
-    asserted = asserted_types(g)
     if closure is None:
+        ensure_checkpoints(g.sparkSession)
+        # Type and subclass statements are read twice (asserted types, closure): keep them once.
+        g = g.where(F.col("p").isin(RDF_TYPE, RDFS_SUBCLASSOF)).checkpoint()
         closure = subclass_closure(g)
+    asserted = asserted_types(g)
     closure = closure.select("sub_class", "super_class")
     # Most resources share a few classes, so a shuffle join on the class would send a hot class to
     # one task. The closure is checkpointed and its size is known: broadcast it while it is small
