@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.functions.terms import TRIPLE_COLUMNS
+from kgframe.operators.stats import graph_stats
 from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
 from kgframe.sinks.files import write_parquet
@@ -39,3 +40,9 @@ def rdfxml_ingest(spark: SparkSession, tables_dir: str, base: str | None = None)
     finally:
         parsed.unpersist()
     return read_parquet(spark, summary)
+
+
+def rdfxml_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements, distinct triples, subjects, predicates and objects of the RDF/XML documents, with
+    the same definitions as for the N-Triples dumps, so the two serializations can be compared."""
+    return graph_stats(rdfxml_triples(table(spark, tables_dir, "rdf_docs")))

@@ -312,3 +312,39 @@ def test_notification_export_layout(spark, sf, tmp_path):
         assert [(e["timestamp"], e["currentDischarge"], e["currentCharge"]) for e in doc["data"]] == sorted(want[k])
     folders = {os.path.relpath(p, base) for p in glob.glob(os.path.join(base, "1D", "20260401", "063000", "metric=*", "id=*"))}
     assert len(folders) == len({(k[1], k[0]) for k in want})
+
+
+def test_rdfxml_graph_stats(spark, sf):
+    from xml.dom import minidom
+
+    from kgframe.plans import rdfxml_jobs
+
+    rdf = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+    rows = []
+    for d in spark.read.parquet(f"{sf}/rdf_docs.parquet").collect():
+        try:
+            root = minidom.parseString(d.xml.encode("utf-8")).documentElement
+        except Exception:
+            continue
+        for node in (n for n in root.childNodes if n.nodeType == n.ELEMENT_NODE):
+            about, node_id = node.getAttributeNS(rdf, "about"), node.getAttributeNS(rdf, "nodeID")
+            s = (about, "iri") if node.hasAttributeNS(rdf, "about") else (node_id, "blank")
+            for prop in (c for c in node.childNodes if c.nodeType == c.ELEMENT_NODE):
+                p = prop.namespaceURI + prop.localName
+                if prop.hasAttributeNS(rdf, "resource"):
+                    o = (prop.getAttributeNS(rdf, "resource"), "iri", None, None)
+                elif prop.hasAttributeNS(rdf, "nodeID"):
+                    o = (prop.getAttributeNS(rdf, "nodeID"), "blank", None, None)
+                else:
+                    text = "".join(t.data for t in prop.childNodes if t.nodeType in (t.TEXT_NODE, t.CDATA_SECTION_NODE))
+                    lang = prop.getAttributeNS("http://www.w3.org/XML/1998/namespace", "lang")
+                    if prop.hasAttributeNS(rdf, "datatype"):
+                        o = (text, "literal", prop.getAttributeNS(rdf, "datatype"), None)
+                    elif lang:
+                        o = (text, "literal", rdf + "langString", lang.lower())
+                    else:
+                        o = (text, "literal", "http://www.w3.org/2001/XMLSchema#string", None)
+                rows.append(s + (p,) + o)
+    uniq = set(rows)
+    want = (len(rows), len(uniq), len({t[:2] for t in uniq}), len({t[2] for t in uniq}), len({t[3:] for t in uniq}))
+    assert tuple(rdfxml_jobs.rdfxml_graph_stats(spark, sf).collect()[0]) == want
