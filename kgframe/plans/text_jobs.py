@@ -64,8 +64,9 @@ def kpi_step(spark: SparkSession, input_path: str, output_path: str, period: str
     """The step job: every input file read as text lines, the XML catalogs read as records, and the
     lines' ``(word, 1)`` pairs written to ``output_path/out``, replacing earlier output.
 
-    The catalog records are loaded (so a broken catalog fails the step) but do not add pairs; the
-    period code selects the reporting period and does not change the rows.
+    The catalogs are read as XML records with the row tag (inferring their schema reads every
+    record) but add no pairs of their own beyond their text lines; the period code selects the
+    reporting period and does not change the rows.
     """
     read_xml(spark, join_path(input_path, catalog_glob), row_tag).schema
     return token_job(spark, input_path, output_path)
