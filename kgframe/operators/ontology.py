@@ -162,7 +162,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Each round lowers a node's label to the least label among itself and its neighbours, then jumps
     to the label's own label, which halves long chains; it stops when a round changes nothing.
-    A round is one checkpointed job; whether anything changed is read back from the checkpoint.
+    Only nodes whose label changed in the previous round send their label along their links. A
+    round is one checkpointed job; what changed is read back from the checkpoint.
     """
     ensure_checkpoints(edges.sparkSession)
     links = edges.select("src", "dst")
@@ -170,8 +171,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     # a node its own label, so the list doubles as the node list.
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
+    active = labels
     for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(
+        # Only nodes whose label changed in the last round have anything new to tell their
+        # neighbours, so late rounds join few edges.
+        offers = both.join(active, both["src"] == active["node"]).select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
         )
         lowered = (
@@ -186,7 +190,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.col("a.old").alias("old"),
         ).checkpoint()
         labels = hop.select("node", "label")
-        if hop.where(F.col("label") != F.col("old")).isEmpty():
+        active = hop.where(F.col("label") != F.col("old")).select("node", "label")
+        if active.isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
