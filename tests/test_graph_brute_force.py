@@ -353,3 +353,14 @@ def test_quality_measures(spark, parsed):
         per_p[p].append(len(v))
     want = sorted((p, len(v), sum(1 for x in v if x >= 2), max(v)) for p, v in per_p.items())
     assert sorted(rows_of(graph_queries.multi_valued_properties(spark, sf))) == want
+
+
+def test_approx_graph_stats_within_five_percent(spark, parsed):
+    sf, stmts = parsed
+    ts = triples(stmts)
+    uniq = set(ts)
+    exact = (len(uniq), len({t[:2] for t in uniq}), len({t[2] for t in uniq}), len({t[3:] for t in uniq}))
+    row = graph_queries.approx_graph_stats(spark, sf).collect()[0]
+    assert row.n_rows == len(ts)
+    for est, n in zip((row.est_triples, row.est_subjects, row.est_predicates, row.est_objects), exact):
+        assert abs(est - n) <= 0.05 * n, (est, n)
