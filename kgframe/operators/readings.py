@@ -86,11 +86,13 @@ def period_buckets(df: DataFrame, ts_col: str, period: str) -> DataFrame:
 
 def lookback_filter(df: DataFrame, ts_col: str, as_of: datetime, months: int | None = None, period: str | None = None) -> DataFrame:
     """Rows whose timestamp, floored to a whole second, is at or after ``as_of`` minus N calendar
-    months (N given, or the period code's lookback). The bound is a literal, so it pushes down."""
+    months (N given, or the period code's lookback). A naive ``as_of`` is taken as UTC. The bound is
+    a literal, so it pushes down to the scan."""
     if months is None:
         months = period_spec(period or "")[2]
     cutoff = months_before(as_of, months)
-    return df.where(F.col(ts_col) >= F.lit(cutoff.astimezone(timezone.utc) if cutoff.tzinfo else cutoff))
+    cutoff = cutoff.astimezone(timezone.utc) if cutoff.tzinfo else cutoff.replace(tzinfo=timezone.utc)
+    return df.where(F.col(ts_col) >= F.lit(cutoff))
 
 
 def day_before(df: DataFrame, seconds_col: str = "ts", zone: str = "UTC", name: str = "ts_day_before") -> DataFrame:
