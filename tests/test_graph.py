@@ -1,8 +1,10 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from kgframe.functions.terms import TRIPLE_COLUMNS, blank, is_literal, is_variable, iri, literal
 from kgframe.operators import graph, microblog, ontology, profile, stats
-from kgframe.plans import graph_jobs, graph_queries
+from kgframe.plans import device_jobs, graph_jobs, graph_queries, log_jobs
 from kgframe.plans.tables import TRIPLES_SETTING, statements
 from kgframe.sinks.files import write_parquet
 from kgframe.sources.files import read_parquet
@@ -132,3 +134,16 @@ def test_graph_queries_can_read_an_ingested_triple_table(spark, data_dir, tmp_fo
         assert "PushedFilters: [IsNotNull(p), EqualTo(p,http://example.org/mb/ontology#hasUser)]" in plan
     finally:
         spark.conf.unset(TRIPLES_SETTING)
+
+
+def test_expensive_work_appears_once_in_plans(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    filtered = graph_queries.read_ntriples(spark, sf).where(F.col("p") == F.lit(EX + "p"))
+    assert plan(filtered).count("regexp_replace(") == 1
+    assert plan(stats.graph_stats(statements(spark, sf))).count("regexp_replace(") == 1
+    assert plan(device_jobs.decode_notifications(spark, sf)).count("parseJson") == 1
+    assert plan(log_jobs.log_stream_counts(spark, sf)).count("parseJson") == 1
