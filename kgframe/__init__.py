@@ -11,6 +11,8 @@ Layout:
 * ``kgframe.operators`` DataFrame-to-DataFrame transforms: pattern matching, statistics, text, periods
 * ``kgframe.plans``     end-to-end jobs that wire sources, operators and sinks together
 * ``kgframe.streaming`` Structured Streaming versions of the incremental jobs
+* ``kgframe.api``       every reader, writer and operator in one namespace
+* ``kgframe.session``   recommended session settings and the shared checkpoint folder
 """
 
 __version__ = "0.1.0"
