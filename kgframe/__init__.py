@@ -6,7 +6,7 @@ expressions so that Catalyst plans the whole job and the work scales with the cl
 Layout:
 
 * ``kgframe.sources``   readers: N-Triples, RDF/XML, XML records, text, Parquet, Avro, JSON
-* ``kgframe.sinks``     writers: Parquet, Avro, CSV, run folders, per-entity JSON exports
+* ``kgframe.sinks``     writers: N-Triples, Parquet, Avro, CSV, run folders, per-entity JSON exports
 * ``kgframe.functions`` column-level helpers: RDF terms, JVM split rules, XSD lexical checks, JSON
 * ``kgframe.operators`` DataFrame-to-DataFrame transforms: pattern matching, statistics, text, periods
 * ``kgframe.plans``     end-to-end jobs that wire sources, operators and sinks together
