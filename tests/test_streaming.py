@@ -3,6 +3,7 @@ batch computation over all rows."""
 
 import glob
 import os
+import time
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -102,3 +103,27 @@ def test_watermarked_windows_equal_batch_when_nothing_is_too_late(spark, tmp_fol
         .collect()
     )
     assert got == {(r.imei, r.metric, r.w): (r.n, round(r.a, 9)) for r in batch}
+
+
+def test_late_audit_in_arrival_order_matches_brute_force(spark, tmp_folder, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet")
+    cut = os.path.join(tmp_folder, "cut")
+    rows.repartitionByRange(6, "received_at").sortWithinPartitions("received_at").write.parquet(cut)
+    files = sorted(glob.glob(os.path.join(cut, "part-*.parquet")))
+    base = time.time() - 100
+    for i, path in enumerate(files):
+        os.utime(path, (base + i, base + i))
+    inbox, checkpoint, output = (os.path.join(tmp_folder, d) for d in ("inbox", "ckpt", "out"))
+    os.makedirs(inbox)
+    for wave in (files[:3], files[3:]):
+        for path in wave:
+            os.link(path, os.path.join(inbox, os.path.basename(path)))
+        source = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        jobs.start_late_audit(source, checkpoint, output).awaitTermination()
+    got = {r.imei: (r.n_rows, r.n_late) for r in jobs.late_audit_result(spark, output).collect()}
+
+    pdf = rows.where(readings.usable()).select("imei", "ts", "received_at").toPandas().sort_values("received_at")
+    earlier = pdf.groupby("received_at").ts.max().sort_index().cummax().shift(1)
+    pdf["late"] = (pdf.ts < pdf.received_at.map(earlier) - 3600).fillna(False)
+    want = {k: (len(g), int(g.late.sum())) for k, g in pdf.groupby("imei")}
+    assert got == want
