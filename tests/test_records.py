@@ -283,3 +283,22 @@ def test_day_before_follows_the_zone_calendar(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == {1743328800: 1743328800 - 82800, 1743415200: 1743415200 - 86400, None: None}
+
+
+def test_every_period_code(spark):
+    as_of = datetime(2026, 4, 1, tzinfo=timezone.utc)
+    ts = int(datetime(2026, 3, 31, 23, 30, tzinfo=timezone.utc).timestamp())
+    old = int(datetime(2025, 2, 1, tzinfo=timezone.utc).timestamp())
+    df = spark.createDataFrame(
+        [("d", "m", ts, 1.0, 2.0, as_of), ("d", "m", old, 1.0, 2.0, as_of)],
+        "imei string, metric string, ts long, current_discharge double, current_charge double, received_at timestamp",
+    )
+    expected = {"1M": (28 * 86400, 672, 13), "1W": (7 * 86400, 168, 5), "1D": (86400, 24, 4), "1H": (3600, 1, 2), "1m": (3600, 1, 2)}
+    for code, (seconds, hours, months) in expected.items():
+        rows = readings.period_kpis(df, code, as_of).collect()
+        keeps_old = old >= int(readings.months_before(as_of, months).timestamp())
+        assert len(rows) == (2 if keeps_old else 1), code
+        recent = [r for r in rows if r.period_end.replace(tzinfo=timezone.utc).timestamp() > ts][0]
+        start = recent.period_start.replace(tzinfo=timezone.utc).timestamp()
+        assert start == ts // seconds * seconds and recent.period_hours == hours, code
+        assert (recent.period_end - recent.period_start).total_seconds() == seconds, code
