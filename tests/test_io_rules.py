@@ -77,3 +77,15 @@ def test_line_numbers_across_file_blocks(spark, tmp_folder):
     want = {("big.txt", i + 1): v for i, v in enumerate(lines)}
     want.update({("small.txt", 1): "a", ("small.txt", 2): "b"})
     assert got == want
+
+
+def test_runs_write_sibling_folders(spark, tmp_folder):
+    from kgframe.sinks.files import write_run
+
+    first = spark.createDataFrame([(1,), (2,)], "k int")
+    second = spark.createDataFrame([(3,)], "k int")
+    a = write_run(first, tmp_folder + "/", "KPIs", "1W", datetime(2026, 4, 1, 6, 30, tzinfo=timezone.utc))
+    b = write_run(second, tmp_folder, "KPIs", "1W", datetime(2026, 4, 1, 7, 0, tzinfo=timezone.utc))
+    assert a == tmp_folder + "/KPIs/1W/20260401/063000" and b == tmp_folder + "/KPIs/1W/20260401/070000"
+    assert sorted(r.k for r in read_parquet(spark, a).collect()) == [1, 2]
+    assert [r.k for r in read_parquet(spark, b).collect()] == [3]
