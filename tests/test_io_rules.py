@@ -6,7 +6,7 @@ from kgframe.functions.terms import TRIPLE_COLUMNS
 from kgframe.operators import stats
 from kgframe.plans import text_jobs
 from kgframe.session import join_path
-from kgframe.sinks.files import run_folder, write_parquet
+from kgframe.sinks.files import run_folder, write_parquet, write_run
 from kgframe.sources.files import read_parquet
 from kgframe.sources.text import read_numbered_lines
 from kgframe.sources.xml import read_xml
@@ -80,8 +80,6 @@ def test_line_numbers_across_file_blocks(spark, tmp_folder):
 
 
 def test_runs_write_sibling_folders(spark, tmp_folder):
-    from kgframe.sinks.files import write_run
-
     first = spark.createDataFrame([(1,), (2,)], "k int")
     second = spark.createDataFrame([(3,)], "k int")
     a = write_run(first, tmp_folder + "/", "KPIs", "1W", datetime(2026, 4, 1, 6, 30, tzinfo=timezone.utc))
