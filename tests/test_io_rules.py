@@ -87,3 +87,15 @@ def test_runs_write_sibling_folders(spark, tmp_folder):
     assert a == tmp_folder + "/KPIs/1W/20260401/063000" and b == tmp_folder + "/KPIs/1W/20260401/070000"
     assert sorted(r.k for r in read_parquet(spark, a).collect()) == [1, 2]
     assert [r.k for r in read_parquet(spark, b).collect()] == [3]
+
+
+def test_avro_overwrite_and_append(spark, tmp_folder):
+    from kgframe.sinks.files import write_avro
+    from kgframe.sources.files import read_avro
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    path = tmp_folder + "/avro"
+    write_avro(df, path, "overwrite")
+    write_avro(df, path, "overwrite")
+    write_avro(df, path, "append")
+    assert sorted(map(tuple, read_avro(spark, path).collect()), key=repr) == sorted([(1, "a"), (2, None)] * 2, key=repr)
