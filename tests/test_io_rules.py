@@ -6,8 +6,8 @@ from kgframe.functions.terms import TRIPLE_COLUMNS
 from kgframe.operators import stats
 from kgframe.plans import text_jobs
 from kgframe.session import join_path
-from kgframe.sinks.files import run_folder, write_parquet, write_run
-from kgframe.sources.files import read_parquet
+from kgframe.sinks.files import run_folder, write_avro, write_parquet, write_run
+from kgframe.sources.files import read_avro, read_parquet
 from kgframe.sources.text import read_numbered_lines
 from kgframe.sources.xml import read_xml
 
@@ -90,9 +90,6 @@ def test_runs_write_sibling_folders(spark, tmp_folder):
 
 
 def test_avro_overwrite_and_append(spark, tmp_folder):
-    from kgframe.sinks.files import write_avro
-    from kgframe.sources.files import read_avro
-
     df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
     path = tmp_folder + "/avro"
     write_avro(df, path, "overwrite")
