@@ -7,7 +7,8 @@ from kgframe.operators import stats
 from kgframe.plans import text_jobs
 from kgframe.session import join_path
 from kgframe.sinks.files import run_folder, write_avro, write_parquet, write_run
-from kgframe.sources.files import read_avro, read_parquet
+from kgframe.operators.notifications import json_line_summary
+from kgframe.sources.files import read_avro, read_json, read_parquet
 from kgframe.sources.text import read_numbered_lines
 from kgframe.sources.xml import read_xml
 
@@ -96,3 +97,18 @@ def test_avro_overwrite_and_append(spark, tmp_folder):
     write_avro(df, path, "overwrite")
     write_avro(df, path, "append")
     assert sorted(map(tuple, read_avro(spark, path).collect()), key=repr) == sorted([(1, "a"), (2, None)] * 2, key=repr)
+
+
+def test_json_lines_as_variants(spark, tmp_folder):
+    # JSON lines made up for the test: valid, extra fields, wrong types, truncated and not an object.
+    lines = [
+        '{"imei":"1","metric":"m","data":[{},{}]}',
+        '{"metric":"m","fw":2, "imei":"2","data":[]}',
+        '{"imei":3,"metric":null,"data":{}}',
+        '{"imei":"4","metric":"m","data":[1',
+        '[1, 2]',
+    ]
+    with open(tmp_folder + "/m.jsonl", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = sorted(map(tuple, json_line_summary(read_json(spark, tmp_folder, variant_column="v"), "v").collect()), key=repr)
+    assert got == sorted([("1", "m", 2), ("2", "m", 0), (None, None, None), (None, None, None), (None, None, None)], key=repr)
