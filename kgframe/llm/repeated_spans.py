@@ -18,18 +18,20 @@ A passage shared by a third of all documents is reduced to one row per task befo
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.llm.shingles import _BASE, _INVERSE, mix
 from kgframe.session import ensure_checkpoints
 
-GRAM = 20
+GRAM = 16
 STRETCH = 2_000_000
+# A stretch has at most 65,536 documents with a sample, since each has more than GRAM bytes.
 #: Sampled grams that are brought together in one group.
 GROUP_GRAMS = 1_000_000
 
@@ -86,7 +88,9 @@ def _raw(texts: pd.Series) -> list[bytes]:
 
 
 def shared_grams(texts: DataFrame, length: int) -> DataFrame:
-    """Sampled grams that at least two documents hold: (key, grams), one row per document with any.
+    """Sampled grams that at least two documents hold: (id, grams), one row per document with any.
+
+    Grams are given by 32 bits of their names, which is enough to find them again in the document.
 
     A gram that several documents of a stretch hold is known to be shared at once, and only one of
     them takes part in the search for others.
@@ -97,29 +101,31 @@ def shared_grams(texts: DataFrame, length: int) -> DataFrame:
     def grams(among: bool):
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                texts, keys = _raw(pdf["text"]), pdf["key"].to_numpy(np.int64)
+                texts, ids = _raw(pdf["text"]), pdf["id"].to_numpy(np.int64)
                 for at, end in _stretches(texts):
                     with np.errstate(over="ignore"):
                         owner, names, _, _ = samples(texts[at:end], length)
                     order = np.lexsort((owner, names))
                     owner, names = owner[order], names[order]
                     once = np.r_[True, (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])][: len(names)]
-                    owner, names = keys[at:end][owner[once]], names[once]
+                    owner, names = owner[once], names[once]
                     first = np.r_[True, names[1:] != names[:-1]][: len(names)]
                     several = ~(first & np.r_[first[1:], True][: len(names)])
                     if among:  # known to be shared within the stretch
-                        yield pd.DataFrame({"key": owner[several], "name": names[several].view(np.int64)})
+                        yield pd.DataFrame({"id": ids[at:end][owner[several]], "name": names[several].astype(np.uint32).view(np.int32)})
                         continue
                     owner, several, names = owner[first], several[first], names[first]
                     group = (names % np.uint64(n_groups)).astype(np.int64)
                     order = np.argsort(group, kind="stable")
                     cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
-                    rows = [(order[a:b]) for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
+                    rows = [order[a:b] for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
+                    docs = [np.unique(owner[r], return_inverse=True) for r in rows]
                     yield pd.DataFrame(
                         {
                             "group": [int(group[r[0]]) for r in rows],
-                            "names": [names[r].tobytes() for r in rows],
-                            "keys": [owner[r].tobytes() for r in rows],
+                            "names": [names[r].view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for r in rows],
+                            "ids": [ids[at:end][d].tobytes() for d, _ in docs],
+                            "which": [w.astype(np.uint16).tobytes() for _, w in docs],
                             "several": [several[r].tobytes() for r in rows],
                         }
                     )
@@ -127,43 +133,44 @@ def shared_grams(texts: DataFrame, length: int) -> DataFrame:
         return find
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = np.frombuffer(b"".join(pdf["names"]), np.uint64)
-        keys = np.frombuffer(b"".join(pdf["keys"]), np.int64)
+        names = np.zeros((len(b"".join(pdf["several"])), 8), np.uint8)
+        names[:, :6] = np.frombuffer(b"".join(pdf["names"]), np.uint8).reshape(-1, 6)
+        names = names.view(np.uint64)[:, 0]
+        ids = np.concatenate([np.frombuffer(i, np.int64)[np.frombuffer(w, np.uint16)] for i, w in zip(pdf["ids"], pdf["which"])])
         several = np.frombuffer(b"".join(pdf["several"]), bool)
         order = np.argsort(names)
         same = names[order][1:] == names[order][:-1]
         shared = np.zeros(len(names), bool)
         shared[order] = np.r_[same, False] | np.r_[False, same]
         chosen = shared & ~several
-        return pd.DataFrame({"key": keys[chosen], "name": names[chosen].view(np.int64)})
+        return pd.DataFrame({"id": ids[chosen], "name": names[chosen].astype(np.uint32).view(np.int32)})
 
-    apart = texts.mapInPandas(grams(False), "group long, names binary, keys binary, several binary")
-    met = apart.groupBy("group").applyInPandas(meet, "key long, name long")
-    within = texts.mapInPandas(grams(True), "key long, name long")
-    return met.union(within).groupBy("key").agg(F.collect_list("name").alias("grams"))
+    apart = texts.mapInPandas(grams(False), "group long, names binary, ids binary, which binary, several binary")
+    met = apart.groupBy("group").applyInPandas(meet, "id long, name int")
+    within = texts.mapInPandas(grams(True), "id long, name int")
+    return met.union(within).groupBy("id").agg(F.collect_list("name").alias("grams"))
 
 
 def repeated_strings(texts: DataFrame, grams: DataFrame, length: int) -> DataFrame:
-    """Byte ranges of each document that an earlier document holds: (key, spans).
+    """Byte ranges of each document that an earlier document holds: (id, spans).
 
-    ``texts`` is (key, id, text); ``grams`` comes from :func:`shared_grams`.
+    ``texts`` is (id, packed); ``grams`` comes from :func:`shared_grams`.
     """
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            texts, keys, ids = _raw(pdf["text"]), pdf["key"].to_numpy(np.int64), pdf["id"].to_numpy(np.int64)
+            texts, ids = [zlib.decompress(packed) for packed in pdf["packed"]], pdf["id"].to_numpy(np.int64)
             for at, end in _stretches(texts):
                 with np.errstate(over="ignore"):
                     owner, names, first, last = samples(texts[at:end], length)
                     wanted = pdf["grams"].iloc[at:end]
                     # A name counts only in the documents that were told it is shared.
-                    of = np.repeat(np.arange(end - at), [len(w) for w in wanted]).astype(np.uint64)
-                    shared = np.concatenate([*wanted, np.empty(0, np.int64)]).astype(np.int64).view(np.uint64)
-                    chosen = np.isin(mix(names + owner.astype(np.uint64)), mix(shared + of))
+                    of = np.repeat(np.arange(end - at), [len(w) for w in wanted])
+                    shared = np.concatenate([*wanted, np.empty(0, np.int32)]).astype(np.int32).view(np.uint32)
+                    chosen = np.isin((owner << 32) | names.astype(np.uint32), (of << 32) | shared)
                 rows = list(zip(owner[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist()))
                 yield pd.DataFrame(
                     {
-                        "key": keys[at:end][owner[chosen]],
                         "id": ids[at:end][owner[chosen]],
                         "name": names[chosen].view(np.int64),
                         "start": first[chosen],
@@ -193,51 +200,60 @@ def repeated_strings(texts: DataFrame, grams: DataFrame, length: int) -> DataFra
         begins, ends = begins[useful], ends[useful]
         r = row[begins]
         return pd.DataFrame(
-            {"name": pdf["name"].to_numpy()[r], "print": pdf["print"].to_numpy()[r], "first": at[begins], "last": at[ends - 1], "earliest": earliest[begins]}
+            {"print": pdf["print"].to_numpy()[r], "first": at[begins], "last": at[ends - 1], "earliest": earliest[begins]}
         )
 
-    held = texts.join(grams.withColumnRenamed("key", "k"), F.col("key") == F.col("k")).select("key", "id", "text", "grams")
-    found = held.mapInPandas(surroundings, "key long, id long, name long, start long, around binary")
+    held = texts.join(grams.withColumnRenamed("id", "holder"), F.col("id") == F.col("holder")).select("id", "packed", "grams")
+    found = held.mapInPandas(surroundings, "id long, name long, start int, around binary")
     total = grams.agg(F.sum(F.size("grams").cast("long"))).first()[0] or 0
     n_groups = max(1, 4 * total // GROUP_GRAMS)
     ranges = (
         found.groupBy("name", "around")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"))
-        .withColumn("print", F.xxhash64("around"))
+        .withColumn("print", F.xxhash64("name", "around"))
         .groupBy(F.pmod("name", F.lit(n_groups)).alias("group"))
-        .applyInPandas(earliest, "name long, print long, first long, last long, earliest long")
+        .applyInPandas(earliest, "print long, first int, last int, earliest long")
     )
-    places = found.select("key", "id", F.col("name"), "start", F.xxhash64("around").alias("print"))
+    places = found.select("id", "start", F.xxhash64("name", "around").alias("print"))
     return (
-        places.join(ranges, ["name", "print"])
+        places.join(ranges, "print")
         .where(F.col("earliest") < F.col("id"))
-        .groupBy("key")
+        .groupBy("id")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))).alias("spans"))
     )
 
 
+def pack_text(text: Column) -> Column:
+    """Compressed bytes: texts cross the network once, and are the largest part of what does."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(raw, 1) for raw in _raw(texts)], dtype=object)
+
+    return pack(text)
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Documents without the bytes that earlier documents hold: (id, n_bytes, removed, kept).
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
     smaller id. Strings are compared as they stand in the input, overlaps included, and never across
     documents. ``removed`` lists the maximal removed ranges as (start, end), ``kept`` holds the other
-    bytes. A null text is empty. Ids are integers; rows with a null id are kept whole and remove
-    nothing, rows of the same id remove nothing from each other. Every row gives one row.
+    bytes. A null text is empty. Ids are integers that identify documents; repeated rows
+    get the same result, and rows with a null id are kept whole and remove nothing. Every row gives
+    one row.
     ``length`` is at least 2 * GRAM.
     """
     ensure_checkpoints(docs.sparkSession)
-    texts = docs.select(
-        F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)).alias("key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
-    )
-    usable = texts.where("id IS NOT NULL AND text IS NOT NULL")
-    grams = shared_grams(usable.select("key", "text"), length).checkpoint()
-    spans = repeated_strings(usable, grams, length)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    grams = shared_grams(texts.where("id IS NOT NULL"), length).checkpoint()
+    packed = texts.select("id", pack_text(F.col("text")).alias("packed"))
+    spans = repeated_strings(packed, grams, length)
 
-    @F.pandas_udf("removed array<struct<start: long, end: long>>, kept binary")
+    @F.pandas_udf("n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        removed, kept = [], []
-        for text, found in zip(_raw(texts), spans):
+        sizes, removed, kept = [], [], []
+        for text, found in zip(map(zlib.decompress, texts), spans):
             merged: list[list[int]] = []
             for start, end in sorted((s["start"], s["end"]) for s in (found if found is not None else [])):
                 if merged and start <= merged[-1][1]:
@@ -245,10 +261,10 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 else:
                     merged.append([start, end])
             edges = [0, *[edge for span in merged for edge in span], len(text)]
+            sizes.append(len(text))
             removed.append([{"start": a, "end": b} for a, b in merged])
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        return pd.DataFrame({"removed": removed, "kept": kept})
+        return pd.DataFrame({"n_bytes": sizes, "removed": removed, "kept": kept})
 
-    joined = texts.join(spans.withColumnRenamed("key", "k"), F.col("key") == F.col("k"), "left")
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return joined.select(F.col("id").alias(id_col), n_bytes.alias("n_bytes"), cut("text", "spans").alias("cut")).select(id_col, "n_bytes", "cut.*")
+    joined = packed.join(spans.withColumnRenamed("id", "holder"), F.col("id") == F.col("holder"), "left")
+    return joined.select(F.col("id").alias(id_col), cut("packed", "spans").alias("cut")).select(id_col, "cut.*")
