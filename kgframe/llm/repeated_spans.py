@@ -6,6 +6,8 @@ before the next sample. Here the sample is chosen by content, the position of le
 first grams of every string, so that equal strings hold a sample at the same place wherever they
 stand. That makes about one position in sixteen.
 
+Of equal texts only the first takes part; later ones go as a whole.
+
 1. Sampled grams are named by their hash. Only names that several documents share go on.
 2. The bytes around such a sample, up to one string length on either side, hold all strings that
    belong to it. Equal surroundings are one row with their smallest document.
@@ -18,16 +20,14 @@ A passage shared by a third of all documents is reduced to one row per task befo
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.llm.shingles import _BASE, _INVERSE, mix
-from kgframe.session import ensure_checkpoints
 
 GRAM = 16
 STRETCH = 2_000_000
@@ -87,17 +87,14 @@ def _raw(texts: pd.Series) -> list[bytes]:
     return [(text or "").encode("utf-8", "surrogatepass") for text in texts]
 
 
-def shared_grams(texts: DataFrame, length: int) -> DataFrame:
-    """Sampled grams that at least two documents hold: (id, grams), one row per document with any.
+def shared_grams(texts: DataFrame, length: int, n_groups: int) -> DataFrame:
+    """Sampled grams that at least two of ``texts`` (id, text) hold: (id, grams), one row per document.
 
     Grams are given by 32 bits of their names, which is enough to find them again in the document.
 
     A gram that several documents of a stretch hold is known to be shared at once, and only one of
     them takes part in the search for others.
     """
-    total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    n_groups = max(1, 2 * total // (length - GRAM + 2) // GROUP_GRAMS)
-
     def grams(among: bool):
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
@@ -151,15 +148,15 @@ def shared_grams(texts: DataFrame, length: int) -> DataFrame:
     return met.union(within).groupBy("id").agg(F.collect_list("name").alias("grams"))
 
 
-def repeated_strings(texts: DataFrame, grams: DataFrame, length: int) -> DataFrame:
+def repeated_strings(texts: DataFrame, length: int, n_groups: int) -> DataFrame:
     """Byte ranges of each document that an earlier document holds: (id, spans).
 
-    ``texts`` is (id, packed); ``grams`` comes from :func:`shared_grams`.
+    ``texts`` is (id, text); ``n_groups`` is the number of groups in which strings are brought together.
     """
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            texts, ids = [zlib.decompress(packed) for packed in pdf["packed"]], pdf["id"].to_numpy(np.int64)
+            texts, ids = _raw(pdf["text"]), pdf["id"].to_numpy(np.int64)
             for at, end in _stretches(texts):
                 with np.errstate(over="ignore"):
                     owner, names, first, last = samples(texts[at:end], length)
@@ -203,10 +200,9 @@ def repeated_strings(texts: DataFrame, grams: DataFrame, length: int) -> DataFra
             {"print": pdf["print"].to_numpy()[r], "first": at[begins], "last": at[ends - 1], "earliest": earliest[begins]}
         )
 
-    held = texts.join(grams.withColumnRenamed("id", "holder"), F.col("id") == F.col("holder")).select("id", "packed", "grams")
+    grams = shared_grams(texts, length, n_groups)
+    held = texts.join(grams.withColumnRenamed("id", "holder"), F.col("id") == F.col("holder")).select("id", "text", "grams")
     found = held.mapInPandas(surroundings, "id long, name long, start int, around binary")
-    total = grams.agg(F.sum(F.size("grams").cast("long"))).first()[0] or 0
-    n_groups = max(1, 4 * total // GROUP_GRAMS)
     ranges = (
         found.groupBy("name", "around")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"))
@@ -223,14 +219,14 @@ def repeated_strings(texts: DataFrame, grams: DataFrame, length: int) -> DataFra
     )
 
 
-def pack_text(text: Column) -> Column:
-    """Compressed bytes: texts cross the network once, and are the largest part of what does."""
+def later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """Ids of documents whose whole text an earlier document has: (copy).
 
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        return pd.Series([zlib.compress(raw, 1) for raw in _raw(texts)], dtype=object)
-
-    return pack(text)
+    With at least ``length`` bytes, such a text goes as a whole, and its strings all stand earlier.
+    """
+    prints = texts.where(F.octet_length("text") >= length).select("id", F.md5("text").alias("print"))
+    first = prints.groupBy("print").agg(F.min("id").alias("first"))
+    return prints.join(first, "print").where("id > first").select(F.col("id").alias("copy")).distinct()
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -244,17 +240,19 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one row.
     ``length`` is at least 2 * GRAM.
     """
-    ensure_checkpoints(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    grams = shared_grams(texts.where("id IS NOT NULL"), length).checkpoint()
-    packed = texts.select("id", pack_text(F.col("text")).alias("packed"))
-    spans = repeated_strings(packed, grams, length)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = rows.where("id IS NOT NULL")
+    total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    n_groups = max(1, 2 * total // (length - GRAM + 2) // GROUP_GRAMS)
+    copies = later_copies(texts, length)
+    # All uses of the texts join them by id, so that they are shuffled once and read again from there.
+    spans = repeated_strings(texts.join(copies, F.col("id") == F.col("copy"), "left_anti"), length, n_groups)
 
     @F.pandas_udf("n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:
         sizes, removed, kept = [], [], []
-        for text, found in zip(map(zlib.decompress, texts), spans):
-            merged: list[list[int]] = []
+        for text, copy, found in zip(_raw(texts), copies, spans):
+            merged: list[list[int]] = [[0, len(text)]] if copy else []
             for start, end in sorted((s["start"], s["end"]) for s in (found if found is not None else [])):
                 if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(end, merged[-1][1])
@@ -266,5 +264,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         return pd.DataFrame({"n_bytes": sizes, "removed": removed, "kept": kept})
 
-    joined = packed.join(spans.withColumnRenamed("id", "holder"), F.col("id") == F.col("holder"), "left")
-    return joined.select(F.col("id").alias(id_col), cut("packed", "spans").alias("cut")).select(id_col, "cut.*")
+    joined = texts.join(copies, F.col("id") == F.col("copy"), "left").join(spans.withColumnRenamed("id", "holder"), F.col("id") == F.col("holder"), "left")
+    judged = joined.select("id", "text", F.col("copy").isNotNull().alias("copy"), "spans")
+    without_id = rows.where("id IS NULL").select("id", "text", F.lit(False), F.lit(None))
+    return judged.union(without_id).select(F.col("id").alias(id_col), cut("text", "copy", "spans").alias("cut")).select(id_col, "cut.*")
