@@ -23,11 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from kgframe.llm.components import link_components
 from kgframe.llm.shingles import shingle_sets
-from kgframe.session import ensure_checkpoints
+from kgframe.session import ensure_checkpoints, work_dir
 
 #: Slots of the table of shingle counts; it has this size for any amount of text.
 SLOT_BITS = 18
@@ -110,25 +111,40 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents; a row with a null id is a component of its own, with a null ``component_id``. Every
     row gives one row.
     """
-    ensure_checkpoints(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoints(spark)
+    folder = work_dir(spark, "shingles")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counts = shingle_counts(texts, size)
-    known = first_shingles(texts, counts, size, percent).checkpoint()
+    firsts = first_shingles(texts, counts, size, percent)
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        """Tables read more than once are written compressed to the shared folder."""
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    known = stored(firsts.select("id", "n", "digest"), "sets")
     usable = known.where("n > 0 AND id IS NOT NULL")
-    same = usable.groupBy("digest").agg(F.min("id").alias("copy_of"))
-    single = usable.join(same, "digest").select("id", "copy_of", "n", "first").checkpoint()
-    tokens = single.where("id = copy_of").select("id", "n", F.posexplode("first").alias("at", "token"))
+    copies = usable.join(usable.groupBy("digest").agg(F.min("id").alias("copy_of")), "digest").where("id > copy_of").select("id", "copy_of")
+
+    # One pass over each shingle's documents in the order of its place among their first ones.
+    by_place = W.partitionBy("token").orderBy("at", "id")
+    tokens = firsts.where("n > 0 AND id IS NOT NULL").select("id", "n", F.posexplode("first").alias("at", "token"))
+    leader = F.first(F.struct("id", "n", "at")).over(by_place)
+    common = tokens.withColumn("hub", leader).withColumn("next", F.lead("id").over(by_place))
+    common = stored(common.where("id <> hub.id OR next IS NOT NULL").drop("next"), "tokens")
 
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_ids"), F.min_by("id", "at").alias("hub")).where("n_ids > 1")
-    common = tokens.join(shared.select("token", "hub"), "token").checkpoint()
-    hubs = common.where("id <> hub").groupBy("id", "hub").count().groupBy("id").agg(F.max_by("hub", "count").alias("hub"))
-    links = similar_pairs(hubs.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts, size, percent).checkpoint()
+    led = common.where(F.col("id") != F.col("hub.id")).where(_may_overlap(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at"), percent))
+    hubs = led.groupBy("id", F.col("hub.id").alias("hub")).count().groupBy("id").agg(F.max_by("hub", "count").alias("hub"))
+    # Copies follow their first document without a comparison.
+    hubs = hubs.join(copies.select("id"), "id", "left_anti").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    links = similar_pairs(hubs, texts, size, percent).union(copies.toDF("a", "b")).checkpoint()
 
     groups = link_components(links).select(F.col("id").alias("member"), "component")
-    grouped = common.join(groups, F.col("id") == F.col("member"), "left").select(
+    single = common.join(copies.select("id"), "id", "left_anti")
+    grouped = single.join(groups, F.col("id") == F.col("member"), "left").select(
         "token", "id", "n", "at", F.coalesce("component", "id").alias("group")
-    ).checkpoint()
+    )
     matrix = grouped.groupBy("token", "group").agg(F.min("at").alias("at"), F.min("n").alias("least"), F.max("n").alias("most"))
     left, right = (matrix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "at", "least", "most")]) for side in "ab")
     reachable = (100 + percent) * F.least(F.col("most_a") - F.col("at_a"), F.col("most_b") - F.col("at_b")) >= percent * (F.col("least_a") + F.col("least_b"))
@@ -143,8 +159,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .checkpoint()
     )
     further = similar_pairs(pairs, texts, size, percent)
-    copies = single.where("id <> copy_of").select(F.col("id").alias("a"), F.col("copy_of").alias("b"))
-    reached = link_components(links.union(further).union(copies)).select(F.col("id").alias("member"), "component")
+    reached = link_components(links.union(further)).select(F.col("id").alias("member"), "component")
     return known.join(reached, F.col("id") == F.col("member"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
