@@ -33,6 +33,9 @@ from kgframe.session import ensure_checkpoints, work_dir
 #: Slots of the table of shingle counts; it has this size for any amount of text.
 SLOT_BITS = 18
 
+#: Ids, 8 bytes each, up to which a list of documents is sent to all tasks.
+BROADCAST_IDS = 4_000_000
+
 
 def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
     """How many sets hold a shingle of each slot, over all of ``texts`` (id, text)."""
@@ -85,7 +88,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
         for pdf in batches:
             yield pd.DataFrame({"id": pdf["id"], "set": [hashes.tobytes() for hashes in shingle_sets(pdf["text"], size)]})
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct().checkpoint()
+    if wanted.count() <= BROADCAST_IDS:  # else the texts are shuffled to the ids
+        wanted = F.broadcast(wanted)
     chosen = texts.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInPandas(sets, "id long, set binary").checkpoint()
 
     @F.pandas_udf("boolean")
@@ -137,7 +142,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     led = common.where(F.col("id") != F.col("hub.id")).where(_may_overlap(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at"), percent))
     hubs = led.groupBy("id", F.col("hub.id").alias("hub")).count().groupBy("id").agg(F.max_by("hub", "count").alias("hub"))
     # Copies follow their first document without a comparison.
-    hubs = hubs.join(copies.select("id"), "id", "left_anti").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    hubs = hubs.join(copies.select("id"), "id", "left_anti").select(F.col("id").alias("a"), F.col("hub").alias("b")).checkpoint()
     links = similar_pairs(hubs, texts, size, percent).union(copies.toDF("a", "b")).checkpoint()
 
     groups = link_components(links).select(F.col("id").alias("member"), "component")
