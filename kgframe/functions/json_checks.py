@@ -14,9 +14,19 @@ INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 
 
+# Follows the text in a list, to show that the text was one whole JSON value.
+_END = "\u2403"
+
+
 def parse(text: Column) -> Column:
-    """JSON text as a VARIANT; null when the text is not complete JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a VARIANT; null when the text is not exactly one complete JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed as the
+    first element of a list: only if it is a single value does the end mark come second.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.filter(F.array(listed), lambda v: F.try_variant_get(v, "$[1]", "string") == F.lit(_END))
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def type_of(value: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def jvm_split(text: Column, delimiter: str) -> Column:
     """Split ``text`` on the literal ``delimiter`` with Java's rules; null stays null."""
     quoted = re.escape(delimiter)
-    trimmed = F.regexp_replace(text, F.lit(f"(?:{quoted})+$"), F.lit(""))
+    trimmed = F.regexp_replace(text, F.lit(f"(?:{quoted})+\\z"), F.lit(""))
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == F.lit(""), F.array(F.lit("")))

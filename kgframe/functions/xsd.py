@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from kgframe.functions.terms import XSD
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-UNSIGNED_PATTERN = r"^\+?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?INF|NaN)$"
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+UNSIGNED_PATTERN = r"^\+?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?INF|NaN)\z"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TIMEZONE = r"(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + TIMEZONE + "?$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?" + TIMEZONE + "?$"
-LANGUAGE_PATTERN = r"^[a-zA-Z]{1,8}(-[a-zA-Z0-9]{1,8})*$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + TIMEZONE + r"?\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?" + TIMEZONE + r"?\z"
+LANGUAGE_PATTERN = r"^[a-zA-Z]{1,8}(-[a-zA-Z0-9]{1,8})*\z"
 UNSIGNED_LONG_MAX = "18446744073709551615"
 
 
@@ -45,7 +45,7 @@ def to_boolean(text: Column) -> Column:
 
 def to_iso_date(text: Column) -> Column:
     """``YYYY-MM-DD`` as DATE when it is a real date; null otherwise."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _real_date(text: Column) -> Column:

@@ -1,10 +1,10 @@
 """Abnormal discharge readings per device and metric, by a robust z-score.
 
 The score is ``0.6745 * (x - median) / MAD`` over the valid readings of one device and metric; a
-reading is abnormal when its absolute score exceeds the threshold (3.5 by default). Median and MAD
-are approximate quantiles (rank error at most ``n / accuracy``), merged across tasks as fixed-size
-sketches, so a device sending a third of all rows costs one sketch per task, not a sort of its
-history. Groups with fewer than ``min_readings`` readings are not scored.
+reading is abnormal when its absolute score exceeds the threshold (3.5 by default). One aggregation
+gives each group's quantiles as a fixed-size sketch, merged across tasks, and both median and MAD
+follow from them. So a device sending a third of all rows costs one sketch per task, not a sort of
+its history, and the readings are joined once with a row per group.
 """
 
 from __future__ import annotations
@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 from kgframe.operators.readings import valid_discharge
 
 KEYS = ["imei", "metric"]
+#: Steps between the least and the greatest reading of a group; even, so that one is the median.
+STEPS = 400
 
 
-def discharge_anomalies(readings: DataFrame, threshold: float = 3.5, min_readings: int = 10,
-                        accuracy: int = 10000) -> DataFrame:
+def discharge_anomalies(readings: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Valid readings whose discharge is abnormal for their device and metric, with the group's
-    median, MAD and the reading's score. A group whose MAD is 0 flags every reading off its median."""
+    median, MAD and the reading's score.
+
+    Where more than half of a group's readings are equal, its MAD is 0; the mean absolute deviation
+    then takes its place, as ``(x - median) / (1.2533 * mean)``. A group of equal readings has no
+    abnormal one.
+    """
     valid = readings.where(valid_discharge()).select(*KEYS, "ts", "received_at", "current_discharge")
-    centre = valid.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.percentile_approx("current_discharge", 0.5, accuracy).alias("median"),
-    ).where(F.col("n_readings") >= min_readings)
-    deviations = valid.join(centre, KEYS).withColumn("__dev", F.abs(F.col("current_discharge") - F.col("median")))
-    spread = deviations.groupBy(*KEYS).agg(F.percentile_approx("__dev", 0.5, accuracy).alias("mad"))
-    scored = deviations.join(spread, KEYS).withColumn(
-        "score",
-        F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("current_discharge") - F.col("median")) / F.col("mad")),
+    quantiles = F.percentile_approx("current_discharge", [i / STEPS for i in range(STEPS + 1)], accuracy)
+    groups = valid.groupBy(*KEYS).agg(quantiles.alias("__q"), F.percentile_approx("current_discharge", 0.5, accuracy).alias("median"))
+    groups = groups.withColumn("__off", F.array_sort(F.transform("__q", lambda q: F.abs(q - F.col("median"))))).select(
+        *KEYS,
+        "median",
+        F.get("__off", F.lit(STEPS // 2)).alias("mad"),
+        (F.aggregate("__off", F.lit(0.0), lambda total, off: total + off) / (STEPS + 1)).alias("__mean"),
     )
-    abnormal = F.when(F.col("mad") > 0, F.abs(F.col("score")) > F.lit(threshold)).otherwise(F.col("__dev") > 0)
-    return scored.where(abnormal).select(*KEYS, "ts", "received_at", "current_discharge", "median", "mad", "score")
+    off = F.col("current_discharge") - F.col("median")
+    score = F.when(F.col("mad") > 0, F.lit(0.6745) * off / F.col("mad")).when(F.col("__mean") > 0, off / (F.lit(1.2533) * F.col("__mean")))
+    scored = valid.join(groups, KEYS).withColumn("score", score)
+    return scored.where(F.abs("score") > threshold).select(*KEYS, "ts", "received_at", "current_discharge", "median", "mad", "score")

@@ -12,12 +12,12 @@ BOOK_FIELDS = (
     "_id string, author string, title string, genre string, price string, "
     "publish_date string, description string, isbn string"
 )
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks); inner text is kept."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
 def book_records(docs: DataFrame, xml_col: str = "xml") -> DataFrame:

@@ -13,7 +13,7 @@ from kgframe.functions.once import only_where, with_column_once
 from kgframe.functions.json_checks import field, is_object, is_string, parse, string_at
 
 # ISO-8601 UTC times: date, time, optional fraction, and Z or +00:00.
-ISO_UTC = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|\+00:00)$"
+ISO_UTC = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|\+00:00)\z"
 
 
 def iso_utc_timestamp(text: Column) -> Column:

@@ -8,6 +8,9 @@ the plan stays small and a lost executor recomputes one round, not the whole his
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,6 @@ from kgframe.functions.xsd import is_valid_lexical
 from kgframe.session import ensure_checkpoints
 
 
-# Largest side, in rows, broadcast to every task after its size has been checked.
-BROADCAST_ROWS = 1_000_000
-
-
 def subclass_edges(g: DataFrame) -> DataFrame:
     """Distinct ``(sub_class, super_class)`` from subClassOf statements between IRIs."""
     return (
@@ -29,18 +28,20 @@ def subclass_edges(g: DataFrame) -> DataFrame:
     )
 
 
-def subclass_closure(g: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def subclass_closure(g: DataFrame) -> DataFrame:
     """All ``(sub_class, super_class)`` pairs joined by a chain of one or more subClassOf edges,
     with the length of the shortest chain. A class is its own superclass only on a cycle.
 
     Breadth-first: round ``d`` extends the pairs first found at depth ``d - 1`` by one edge and keeps
-    the pairs not seen before, so each pair is found first at its shortest depth.
+    the pairs not seen before, so each pair is found first at its shortest depth. It ends when a
+    round finds nothing new. Every round writes only its new pairs.
     """
     ensure_checkpoints(g.sparkSession)
     edges = subclass_edges(g).checkpoint()
-    closure = edges.select("sub_class", "super_class", F.lit(1).alias("min_depth"))
-    frontier = closure
-    for depth in range(2, max_rounds + 1):
+    frontier = edges.select("sub_class", "super_class", F.lit(1).alias("min_depth"))
+    found = [frontier]
+    for depth in count(2):
+        closure = reduce(DataFrame.unionByName, found)
         step = (
             frontier.alias("f")
             .join(edges.alias("e"), F.col("f.super_class") == F.col("e.sub_class"))
@@ -51,9 +52,9 @@ def subclass_closure(g: DataFrame, max_rounds: int = 1000) -> DataFrame:
         fresh = fresh.withColumn("min_depth", F.lit(depth)).checkpoint()
         if fresh.isEmpty():
             break
-        closure = closure.unionByName(fresh).checkpoint()
+        found.append(fresh)
         frontier = fresh
-    return closure.select("sub_class", "super_class", F.col("min_depth").cast("int"))
+    return reduce(DataFrame.unionByName, found).select("sub_class", "super_class", F.col("min_depth").cast("int"))
 
 
 def asserted_types(g: DataFrame) -> DataFrame:
@@ -78,11 +79,8 @@ def inferred_types(g: DataFrame, closure: DataFrame | None = None) -> DataFrame:
     asserted = asserted_types(g)
     closure = closure.select("sub_class", "super_class")
     # Most resources share a few classes, so a shuffle join on the class would send a hot class to
-    # one task. The closure is checkpointed and its size is known: broadcast it while it is small
-    # (it grows with the number of classes, not of resources); beyond that, shuffle and let
-    # adaptive execution split skewed partitions.
-    if closure.count() <= BROADCAST_ROWS:
-        closure = F.broadcast(closure)
+    # one task. Adaptive execution measures the closure, which grows with the number of classes, not
+    # of resources: it is broadcast while it is small, else skewed partitions are split.
     implied = asserted.join(closure, asserted["class_iri"] == closure["sub_class"]).select(
         "s", "s_kind", F.col("super_class").alias("class_iri"), F.lit(False).alias("asserted")
     )
@@ -157,7 +155,7 @@ def resource_edges(g: DataFrame, file_scoped_blanks: bool = True) -> DataFrame:
     return links.select(name("s", "s_kind").alias("src"), name("o", "o_kind").alias("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node name of its undirected component, and the component size.
 
     Each round lowers a node's label to the least label among itself and its neighbours, then jumps
@@ -172,7 +170,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
     active = labels
-    for _ in range(max_rounds):
+    while True:
         # Only nodes whose label changed in the last round have anything new to tell their
         # neighbours, so late rounds join few edges.
         offers = both.join(active, both["src"] == active["node"]).select(

@@ -123,9 +123,11 @@ def notification_ingest(spark: SparkSession, tables_dir: str, base: str | None =
     staged = join_path(base, "messages")
     classified = notifications.classify_messages(table(spark, tables_dir, "notification_msgs"))
     classified.write.mode("error").partitionBy("status").parquet(staged)
-    write_parquet(read_parquet(spark, join_path(staged, "status=rejected")).select("msg_id", "reason", "payload"),
+    # With its schema given, the table can be read when one status, or both, have no messages.
+    messages = spark.read.schema(classified.schema).parquet(staged)
+    write_parquet(messages.where("status = 'rejected'").select("msg_id", "reason", "payload"),
                   join_path(base, "quarantine"), "error")
-    accepted = read_parquet(spark, join_path(staged, "status=accepted"))
+    accepted = messages.where("status = 'accepted'")
     target = join_path(base, "readings")
     write_parquet(notifications.collapse_readings(notifications.readings_of(accepted)), target, "error")
     return read_parquet(spark, target)

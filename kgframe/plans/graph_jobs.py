@@ -21,6 +21,14 @@ from kgframe.sources.ntriples import MALFORMED_CLASS, SKIPPED_CLASS, STATEMENT_C
 from kgframe.sources.text import read_numbered_lines
 
 
+LINE_SCHEMA = ", ".join(["file_name string", "line_no int", "text string", *[f"{c} string" for c in TRIPLE_COLUMNS], "line_class string"])
+
+
+def _lines(spark: SparkSession, base: str) -> DataFrame:
+    """All lines written by :func:`ingest_lines`; with the schema given, any line class may be missing."""
+    return spark.read.schema(LINE_SCHEMA).parquet(join_path(base, "lines"))
+
+
 def triple_table_path(base: str) -> str:
     """Where :func:`ingest_lines` leaves the triple table."""
     return join_path(base, "lines", f"line_class={STATEMENT_CLASS}")
@@ -38,13 +46,13 @@ def ingest_lines(lines: DataFrame, base: str) -> DataFrame:
     line counts, read from the partition column and file name alone."""
     spark = lines.sparkSession
     classified = classify_ntriples(lines.select("file_name", "line_no", "line"), "line").select(
-        "file_name", "line_no", F.when(F.col("line_class") == F.lit(MALFORMED_CLASS), F.col("line")).alias("text"),
+        "file_name", F.col("line_no").cast("int"), F.when(F.col("line_class") == F.lit(MALFORMED_CLASS), F.col("line")).alias("text"),
         *TRIPLE_COLUMNS, "line_class",
     )
     staged = join_path(base, "lines")
     classified.write.mode("error").partitionBy("line_class").parquet(staged)
     cls = F.col("line_class")
-    return read_parquet(spark, staged).select("file_name", "line_class").groupBy("file_name").agg(
+    return _lines(spark, base).select("file_name", "line_class").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(cls == STATEMENT_CLASS, 1)).alias("n_statements"),
         F.count(F.when(cls == SKIPPED_CLASS, 1)).alias("n_skipped"),
@@ -54,12 +62,12 @@ def ingest_lines(lines: DataFrame, base: str) -> DataFrame:
 
 def read_triple_table(spark: SparkSession, base: str) -> DataFrame:
     """The triple table written by :func:`ingest_lines` (``file_name``, ``line_no`` and the triple)."""
-    return read_parquet(spark, triple_table_path(base)).select("file_name", "line_no", *TRIPLE_COLUMNS)
+    return _lines(spark, base).where(F.col("line_class") == STATEMENT_CLASS).select("file_name", "line_no", *TRIPLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """The malformed lines quarantined by :func:`ingest_lines`."""
-    return read_parquet(spark, quarantine_path(base)).select("file_name", "line_no", "text")
+    return _lines(spark, base).where(F.col("line_class") == MALFORMED_CLASS).select("file_name", "line_no", "text")
 
 
 def ntriples_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

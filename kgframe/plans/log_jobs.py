@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kgframe.operators import logs
 from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
-from kgframe.sources.files import read_parquet
 
 LOG_COLUMNS = ["line_id", "source", "message", "stream", "time", "ts"]
+RECORD_SCHEMA = "line_id long, source string, message string, stream string, time string, ts timestamp, raw string, status string"
+
+
+def _records(spark: SparkSession, base: str) -> DataFrame:
+    """The records of a :func:`log_ingest` run; with its schema given, any status may be missing."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(join_path(base, "records"))
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,12 +31,12 @@ def log_ingest(spark: SparkSession, tables_dir: str, base: str | None = None) ->
     base = base or work_dir(spark, "log-ingest")
     records = join_path(base, "records")
     logs.classify_logs(table(spark, tables_dir, "log_lines")).write.mode("error").partitionBy("status").parquet(records)
-    return read_parquet(spark, join_path(records, "status=parsed")).select(*LOG_COLUMNS)
+    return _records(spark, base).where("status = 'parsed'").select(*LOG_COLUMNS)
 
 
 def log_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """The quarantined lines of a :func:`log_ingest` run."""
-    return read_parquet(spark, join_path(base, "records", "status=quarantined")).select("line_id", "raw")
+    return _records(spark, base).where("status = 'quarantined'").select("line_id", "raw")
 
 
 def log_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

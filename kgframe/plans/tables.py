@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kgframe.session import join_path
 from kgframe.sources.files import read_parquet
-from kgframe.functions.terms import TRIPLE_COLUMNS
 from kgframe.sources.ntriples import parse_ntriples
 
 
@@ -21,19 +20,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, join_path(tables_dir, f"{name}.parquet"))
 
 
-# Session setting naming a triple table written by the N-Triples ingest job
-# (``graph_jobs.triple_table_path(base)``).
-TRIPLES_SETTING = "kgframe.triples.path"
-
-
 def statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statements of the N-Triples dump lines, with ``file_name`` and ``line_no``.
 
-    When the session setting ``kgframe.triples.path`` names the triple table that the ingest job
-    wrote for these dumps, it is read instead of parsing the text again: every graph query then
-    starts from a Parquet scan with its filters and columns pushed down.
+    To run many operators over one dump, load it once with ``graph_jobs.ntriples_ingest`` and pass them
+    ``graph_jobs.read_triple_table`` instead: filters and columns then reach the Parquet scan.
     """
-    ingested = spark.conf.get(TRIPLES_SETTING, None)
-    if ingested:
-        return read_parquet(spark, ingested).select("file_name", "line_no", *TRIPLE_COLUMNS)
     return parse_ntriples(table(spark, tables_dir, "nt_lines"), "line", ["file_name", "line_no"])

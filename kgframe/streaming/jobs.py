@@ -148,12 +148,14 @@ def windowed_discharge_watermarked_result(spark: SparkSession, output: str) -> D
 # Late readings behind a watermark
 
 
-def _late_flags(rows: DataFrame, carried_max, lateness: int, chunk_seconds: int = 60) -> DataFrame:
+def _late_flags(rows: DataFrame, carried: dict, lateness: int, chunk_seconds: int = 60) -> DataFrame:
     """Flag rows whose ts is below (greatest ts of rows received strictly earlier) - lateness.
 
     The running maximum is split in two: the maximum of earlier arrival chunks (one small row per
     minute of arrivals, ordered in one window) and the running maximum inside the row's own chunk
-    (a window per minute of arrivals), so no task sorts the whole batch.
+    (a window per minute of arrivals), so no task sorts the whole batch. ``carried`` tells what came
+    in earlier batches: the ``last`` arrival, the greatest ts ``upto`` and ``before`` it, so that rows
+    arriving at the same time are never earlier than each other, however they are cut into batches.
     """
     micros = F.unix_micros(F.col("received_at"))
     chunked = rows.withColumn("__micros", micros).withColumn("__chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)))
@@ -163,7 +165,9 @@ def _late_flags(rows: DataFrame, carried_max, lateness: int, chunk_seconds: int
     ).select("__chunk", "__before")
     inside = Window.partitionBy("__chunk").orderBy("__micros").rangeBetween(Window.unboundedPreceding, -1)
     flagged = chunked.join(before, "__chunk").withColumn("__within", F.max("ts").over(inside))
-    earlier = F.greatest(F.lit(carried_max).cast("long"), F.col("__before"), F.col("__within"))
+    at_last = F.coalesce(F.col("__micros") == F.lit(carried["last"]), F.lit(False))
+    known = F.when(at_last, F.lit(carried["before"])).otherwise(F.lit(carried["upto"])).cast("long")
+    earlier = F.greatest(known, F.col("__before"), F.col("__within"))
     return flagged.withColumn("late", F.coalesce(F.col("ts") < earlier - F.lit(lateness), F.lit(False))).drop(
         "__micros", "__chunk", "__before", "__within"
     )
@@ -173,22 +177,29 @@ def start_late_audit(readings: DataFrame, checkpoint: str, output: str, lateness
                      available_now: bool = True) -> StreamingQuery:
     """Audit readings arriving in ``received_at`` order against a watermark of the greatest ``ts`` seen
     so far minus ``lateness``: late rows go to ``output/late``, per-device counts to
-    ``output/counts``. The greatest ``ts`` so far is carried between batches in ``output/state``."""
+    ``output/counts``. What later batches need to know is carried in ``output/state``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = _read_or_none(spark, join_path(output, "state"))
-        carried = None
+        carried = {"last": None, "before": None, "upto": None}
         if state is not None:
-            row = state.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
-            carried = row[0] if row else None
+            latest = state.where((F.col("batch") < batch_id) & F.col("last").isNotNull()).orderBy(F.desc("batch")).first()
+            carried = latest.asDict() if latest else carried
         rows = batch.where(usable())
         flagged = _late_flags(rows, carried, lateness).persist()
         flagged.where("late").drop("late").write.mode("overwrite").parquet(_batch_folder(join_path(output, "late"), batch_id))
         flagged.groupBy("imei").agg(
             F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("late")).alias("n_late")
         ).write.mode("overwrite").parquet(_batch_folder(join_path(output, "counts"), batch_id))
-        rows.agg(F.greatest(F.max("ts"), F.lit(carried).cast("long")).alias("max_ts")).write.mode("overwrite").parquet(
+        arrivals = rows.groupBy(F.unix_micros("received_at").alias("last")).agg(F.max("ts").alias("ts"))
+        before, upto, last = (F.lit(carried[k]).cast("long") for k in ("before", "upto", "last"))
+        newest = arrivals.agg(F.greatest(F.max("last"), last).alias("newest"))
+        arrivals.crossJoin(F.broadcast(newest)).agg(
+            F.greatest(F.max("newest"), last).alias("last"),
+            F.greatest(F.max(F.when(F.col("last") < F.col("newest"), F.col("ts"))), F.when(F.max("newest") > last, upto).otherwise(before)).alias("before"),
+            F.greatest(F.max("ts"), upto).alias("upto"),
+        ).write.mode("overwrite").parquet(
             _batch_folder(join_path(output, "state"), batch_id)
         )
         flagged.unpersist()

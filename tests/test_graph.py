@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from kgframe.functions.terms import TRIPLE_COLUMNS, blank, is_literal, is_variable, iri, literal
 from kgframe.operators import graph, microblog, ontology, profile, stats
 from kgframe.plans import device_jobs, graph_jobs, graph_queries, log_jobs
-from kgframe.plans.tables import TRIPLES_SETTING, statements
+from kgframe.plans.tables import statements
 from kgframe.sinks.files import write_parquet
 from kgframe.sources.files import read_parquet
 
@@ -121,19 +121,18 @@ def test_filters_push_down_to_parquet(spark, data_dir, tmp_folder):
     assert stats_plan.count("FileScan parquet") == 1
 
 
-def test_graph_queries_can_read_an_ingested_triple_table(spark, data_dir, tmp_folder):
+def test_operators_read_an_ingested_triple_table(spark, data_dir, tmp_folder):
     sf = f"{data_dir}/sf0.01"
-    parsed = sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect()))
-    stats_parsed = graph_queries.graph_stats(spark, sf).collect()
     graph_jobs.ntriples_ingest(spark, sf, tmp_folder).collect()
-    spark.conf.set(TRIPLES_SETTING, graph_jobs.triple_table_path(tmp_folder))
-    try:
-        assert sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect())) == parsed
-        assert graph_queries.graph_stats(spark, sf).collect() == stats_parsed
-        plan = graph_queries.find_by_predicate(spark, sf)._jdf.queryExecution().executedPlan().toString()
-        assert "PushedFilters: [IsNotNull(p), EqualTo(p,http://example.org/mb/ontology#hasUser)]" in plan
-    finally:
-        spark.conf.unset(TRIPLES_SETTING)
+    g = graph_jobs.read_triple_table(spark, tmp_folder)
+    columns = graph_queries.read_ntriples(spark, sf).columns
+    assert sorted(map(tuple, g.select(*columns).collect())) == sorted(map(tuple, graph_queries.read_ntriples(spark, sf).collect()))
+    assert stats.graph_stats(g).collect() == graph_queries.graph_stats(spark, sf).collect()
+    plan = graph.find_by_predicate(g, "http://example.org/mb/ontology#hasUser")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(p,http://example.org/mb/ontology#hasUser)" in plan
+    # Two folders in one session give their own counts.
+    small = graph_queries.count_rows(spark, f"{data_dir}/sf0.001").first()[0]
+    assert small < graph_queries.count_rows(spark, sf).first()[0]
 
 
 def test_expensive_work_appears_once_in_plans(spark, data_dir):
