@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -196,12 +197,13 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that an array of token ids stands for; null for a null array."""
+    """The bytes that an array of token ids stands for; null for a null array.
 
-    @F.pandas_udf("binary")
-    def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = {rank: piece for piece, rank in ranks.items()}.__getitem__
-        for arrays in batches:
-            yield pd.Series([None if a is None else b"".join(map(pieces, a.tolist())) for a in arrays], dtype=object)
-
-    return decode_ids(ids)
+    The pieces are a literal array of byte strings, one character per byte, so that decoding is a
+    lookup per id and one join, without leaving the JVM.
+    """
+    pieces: list[str | None] = [None] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece.decode("latin-1")
+    table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1")
