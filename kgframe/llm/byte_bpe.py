@@ -30,7 +30,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CUTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Characters of text whose words are encoded together.
-STRETCH = 2_500_000
+STRETCH = 1_000_000
 
 #: Words of more bytes are encoded one by one.
 LONG = 40
