@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CUTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Characters of text whose words are encoded together.
+#: Bytes of text whose words are encoded together.
 STRETCH = 1_000_000
 
 #: Words of more bytes are encoded one by one.
@@ -62,9 +64,6 @@ class Lists:
         ends = np.r_[0, np.cumsum(self.counts)][np.r_[0, np.cumsum(counts)]]
         return Lists(self.values, np.diff(ends))
 
-    def split(self) -> list[np.ndarray]:
-        return np.split(self.values, np.cumsum(self.counts))[:-1]
-
 
 def _distinct(strings: list[str]) -> tuple[np.ndarray, list[str]]:
     codes, values = pd.factorize(np.array(strings, dtype=object))
@@ -170,28 +169,26 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     tokens are ordinary text.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, merges = regex.compile(PATTERN), Merges(ranks)
 
-        def encode_stretch(texts: list[str]) -> list[np.ndarray]:
+        def encode_stretch(texts: list[str]) -> pa.Array:
             cuts = [_CUTS.findall(text) for text in texts]
             codes, cut = _distinct([c for some in cuts for c in some])
             words = [split.findall(c) for c in cut]
             word_codes, word = _distinct([w for some in words for w in some])
             ids = merges.encode_words([w.encode("utf-8", "surrogatepass") for w in word])
             of_cut = ids.pick(word_codes).join(np.array([len(some) for some in words], np.int64))
-            return of_cut.pick(codes).join(np.array([len(some) for some in cuts], np.int64)).split()
+            of_text = of_cut.pick(codes).join(np.array([len(some) for some in cuts], np.int64))
+            return pa.ListArray.from_arrays(np.r_[0, np.cumsum(of_text.counts)].astype(np.int32), of_text.values)
 
         for batch in batches:
-            texts, out, at = [text or "" for text in batch], [], 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and (end == at or size + len(texts[end]) <= STRETCH):
-                    size, end = size + len(texts[end]), end + 1
-                out += encode_stretch(texts[at:end])
-                at = end
-            yield pd.Series(out, dtype=object)
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(sizes // STRETCH, prepend=0))
+            edges = np.unique(np.r_[0, cuts, len(batch)])
+            parts = [encode_stretch([text or "" for text in batch[a:b].to_pylist()]) for a, b in zip(edges[:-1], edges[1:])]
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
     return encode_texts(text)
 
