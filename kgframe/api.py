@@ -62,7 +62,7 @@ from kgframe.operators.stats import (
 from kgframe.operators.tables import preview
 from kgframe.operators.text import approx_top_words, sort_fields, split_fields, tokenize, word_counts, word_pairs
 from kgframe.plans.text_jobs import kpi_step, token_job
-from kgframe.sinks.files import read_csv, write_avro, write_csv, write_entity_json, write_parquet, write_run
+from kgframe.sinks.files import read_csv, read_entity_json, write_avro, write_csv, write_entity_json, write_parquet, write_run
 from kgframe.sinks.ntriples import write_ntriples
 from kgframe.sources.files import read_avro, read_json, read_parquet
 from kgframe.sources.ntriples import classify_ntriples, parse_ntriples, read_ntriples
@@ -74,7 +74,7 @@ __all__ = [
     "Term", "blank", "iri", "literal", "is_blank", "is_iri", "is_literal", "is_variable",
     "read_ntriples", "parse_ntriples", "classify_ntriples", "read_rdfxml", "rdfxml_triples", "read_xml",
     "xml_records", "read_text", "read_numbered_lines", "read_parquet", "read_avro", "read_json",
-    "write_parquet", "write_avro", "write_csv", "read_csv", "write_run", "write_entity_json", "write_ntriples",
+    "write_parquet", "write_avro", "write_csv", "read_csv", "write_run", "write_entity_json", "read_entity_json", "write_ntriples",
     "find", "find_by_subject", "find_by_predicate", "find_by_object", "exclude_subject", "exclude_object",
     "filter_subjects", "filter_predicates", "filter_objects", "subjects", "predicates", "distinct_matches",
     "format_triples", "count_rows", "count_triples", "count_subjects", "count_predicates", "count_objects",

@@ -158,23 +158,23 @@ def resource_edges(g: DataFrame, file_scoped_blanks: bool = True) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node name of its undirected component, and the component size.
 
-    Each round lowers a node's label to the least label among itself and its neighbours, then jumps
-    to the label's own label, which halves long chains; it stops when a round changes nothing.
-    Only nodes whose label changed in the previous round send their label along their links. A
-    round is one checkpointed job; what changed is read back from the checkpoint.
+    Nodes are numbered in name order, and the rounds work on the numbers. Each round lowers a node's
+    label to the least label among itself and its neighbours, then jumps to the label's own label,
+    which halves long chains; it stops when a round changes nothing. Only nodes whose label changed
+    in the previous round send their label along their links. A round is one checkpointed job; what
+    changed is read back from the checkpoint.
     """
     ensure_checkpoints(edges.sparkSession)
-    links = edges.select("src", "dst")
-    # Both directions of every link; every node appears as a source, and a self-loop only offers
-    # a node its own label, so the list doubles as the node list.
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    names = ends.orderBy("name").select("name", F.monotonically_increasing_id().alias("node")).checkpoint()
+    src, dst = (names.select(F.col("name").alias(end), F.col("node").alias(f"{end}_node")) for end in ("src", "dst"))
+    links = edges.select("src", "dst").join(src, "src").join(dst, "dst").where("src_node <> dst_node").select("src_node", "dst_node")
+    both = links.union(links.select("dst_node", "src_node")).distinct().checkpoint()
+    labels = names.select("node", F.col("node").alias("label"))
     active = labels
     while True:
-        # Only nodes whose label changed in the last round have anything new to tell their
-        # neighbours, so late rounds join few edges.
-        offers = both.join(active, both["src"] == active["node"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        offers = both.join(active, F.col("src_node") == F.col("node")).select(
+            F.col("dst_node").alias("node"), "label", F.lit(None).cast("long").alias("old")
         )
         lowered = (
             labels.select("node", "label", F.col("label").alias("old"))
@@ -183,16 +183,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         hop = lowered.alias("a").join(lowered.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            F.col("a.old").alias("old"),
+            F.col("a.node").alias("node"), F.least("a.label", "b.label").alias("label"), F.col("a.old").alias("old")
         ).checkpoint()
         labels = hop.select("node", "label")
         active = hop.where(F.col("label") != F.col("old")).select("node", "label")
         if active.isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    components = sizes.join(names, F.col("label") == F.col("node")).select("label", F.col("name").alias("component"), "size")
+    return labels.join(names, "node").join(components, "label").select(F.col("name").alias("node"), "component", "size")
 
 
 def node_components(g: DataFrame) -> DataFrame:

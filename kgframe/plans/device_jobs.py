@@ -13,7 +13,7 @@ from kgframe.operators import anomalies, notifications, readings
 from kgframe.operators.readings import as_utc, export_window
 from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
-from kgframe.sinks.files import write_entity_json, write_parquet, write_run
+from kgframe.sinks.files import read_entity_json, write_entity_json, write_parquet, write_run
 from kgframe.sources.files import read_parquet
 
 AS_OF = "2026-04-01T00:00:00Z"
@@ -82,7 +82,7 @@ def notification_export(spark: SparkSession, tables_dir: str, period: str = "1D"
     base = base or work_dir(spark, "notification-export")
     since, until = export_window(as_utc(as_of), period)
     messages = readings.encode_notifications(table(spark, tables_dir, "readings"), since, until)
-    write_entity_json(messages, base, period, as_utc(run_ts))
+    write_entity_json(messages, base, period, as_utc(run_ts), spread_by=("day",))
     return messages
 
 
@@ -91,13 +91,8 @@ def write_entity_json_roundtrip(spark: SparkSession, tables_dir: str, period: st
     """Messages exported per metric and device, read back with the keys from the folder names."""
     base = base or work_dir(spark, "entity-json")
     messages = readings.encode_notifications(table(spark, tables_dir, "readings"))
-    folder = write_entity_json(messages, base, period, as_utc(run_ts))
-    back = (
-        spark.read.option("basePath", folder)
-        .schema("imei string, day date, n_readings bigint, message string, metric string, id string")
-        .json(folder)
-    )
-    return back.select("metric", "id", "day", "message")
+    folder = write_entity_json(messages, base, period, as_utc(run_ts), spread_by=("day",))
+    return read_entity_json(spark, folder, "day date, message string").select("metric", "id", "day", "message")
 
 
 def write_run_roundtrip(spark: SparkSession, tables_dir: str, step: str = "KPIs", period: str = "1W",

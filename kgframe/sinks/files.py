@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kgframe.session import join_path
 from kgframe.sources.files import AVRO
 
+#: Stands for an empty key in a folder name, where Spark would write and read it as null.
+EMPTY_KEY = "\u0001"
+
 SAVE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
 
@@ -76,12 +80,20 @@ def write_run(df: DataFrame, base: str, step: str, period: str, run_ts: datetime
 
 def write_entity_json(
     df: DataFrame, base: str, period: str, run_ts: datetime, metric_col: str = "metric", id_col: str = "imei",
-    mode: str = "error",
+    mode: str = "error", spread_by: tuple[str, ...] = (),
 ) -> str:
     """Export rows as JSON under ``base/period/yyyyMMdd/HHmmss/metric=M/id=I/``, one folder per metric
-    and entity. Rows are clustered by the two keys first, so each folder is written by one task
-    and holds few files; the keys leave the rows and live in the folder names."""
+    and entity. Rows are clustered by the two keys first, so each folder holds few files; the keys
+    leave the rows and live in the folder names. ``spread_by`` names further columns that share a
+    folder's rows out over several tasks, for entities with very many rows."""
     folder = run_folder(base, None, period, run_ts)
     out = df.withColumnRenamed(metric_col, "metric").withColumnRenamed(id_col, "id")
-    out.repartition("metric", "id").write.mode(_mode(mode)).partitionBy("metric", "id").json(folder)
+    named = out.withColumns({key: F.when(F.col(key) == "", F.lit(EMPTY_KEY)).otherwise(F.col(key)) for key in ("metric", "id")})
+    named.repartition("metric", "id", *spread_by).write.mode(_mode(mode)).partitionBy("metric", "id").json(folder)
     return folder
+
+
+def read_entity_json(spark: SparkSession, folder: str, fields: str) -> DataFrame:
+    """Rows written by :func:`write_entity_json`: ``fields`` (DDL), ``metric`` and ``id``, the keys as strings."""
+    rows = spark.read.option("basePath", folder).schema(f"{fields}, metric string, id string").json(folder)
+    return rows.withColumns({key: F.when(F.col(key) == EMPTY_KEY, F.lit("")).otherwise(F.col(key)) for key in ("metric", "id")})
