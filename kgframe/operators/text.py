@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kgframe.functions.jvm_split import jvm_split
 from kgframe.operators.profile import top_k
@@ -53,39 +51,17 @@ def word_counts(df: DataFrame, col: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-_SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def _frequent_items(batches, capacity: int):
-    """Misra-Gries summary of one partition's words: exact local counts, each reduced by the
-    (capacity + 1)-th largest count, keeping only positive remainders."""
-    counts = None
-    for batch in batches:
-        vc = batch["word"].value_counts()
-        counts = vc if counts is None else counts.add(vc, fill_value=0)
-    if counts is None or counts.empty:
-        return
-    counts = counts.astype("int64")
-    if len(counts) > capacity:
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        counts = counts[counts > cut] - cut
-    yield pd.DataFrame({"word": counts.index.astype(str), "n": counts.values.astype("int64")})
-
-
 def approx_top_words(df: DataFrame, k: int = 20, epsilon: float = 0.001, col: str = "value") -> DataFrame:
-    """Approximate ``k`` most frequent words, each estimate at most ``epsilon * N`` below its true
-    count (``N`` = number of non-empty tokens).
-
-    Each task reduces its words to a Misra-Gries summary of ``ceil(1 / epsilon)`` counters, which
-    undercounts a word by at most the task's tokens / (counters + 1); summing the summaries per word
-    adds those bounds up to at most ``epsilon * N``. Memory per task and the shuffle are bounded by
-    the summary size, not by the vocabulary. Estimates never exceed true counts, so any word whose
-    count exceeds the k-th largest by more than ``2 * epsilon * N`` is sure to be returned.
+    """Approximate ``k`` most frequent words, each estimate at most ``epsilon * N`` from its true count
+    (``N`` = number of non-empty tokens).
+
+    A frequent-items sketch tracks ``4 / epsilon`` words per task, and the sketches are merged, so memory
+    and the shuffle are bounded whatever the vocabulary. The sketch's error is below 3.5 parts in the
+    number of words tracked, so any word whose count exceeds the k-th largest by more than
+    ``2 * epsilon * N`` is sure to be returned. All tracked words are ranked, so ties go by word.
     """
-    capacity = math.ceil(1 / epsilon)
-    words = word_pairs(df, col).where(F.col("word") != F.lit("")).select("word")
-    summaries = words.mapInPandas(lambda it: _frequent_items(it, capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("est_n"))
-    return top_k(merged, k, [F.col("est_n").desc(), F.col("word")]).select(
-        "rank", "word", F.col("est_n").cast("bigint").alias("est_n")
-    )
+    tracked = math.ceil(4 / epsilon)
+    words = word_pairs(df, col).where(F.col("word") != F.lit(""))
+    found = words.agg(F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("found")).select(F.inline("found"))
+    counts = found.select(F.col("item").alias("word"), F.col("count").alias("est_n"))
+    return top_k(counts, k, [F.col("est_n").desc(), F.col("word")]).select("rank", "word", F.col("est_n").cast("bigint").alias("est_n"))

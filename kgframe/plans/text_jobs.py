@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kgframe.operators import text
+from kgframe.operators.books import BOOK_FIELDS
 from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
 from kgframe.sinks.files import read_csv, write_csv, write_parquet
@@ -60,15 +61,14 @@ def token_job(spark: SparkSession, input_path: str, output_path: str) -> DataFra
 
 
 def kpi_step(spark: SparkSession, input_path: str, output_path: str, period: str = "1H",
-             catalog_glob: str = "*.xml", row_tag: str = "book") -> DataFrame:
+             catalog_glob: str = "*.xml", row_tag: str = "book", fields: str = BOOK_FIELDS) -> DataFrame:
     """The step job: every input file read as text lines, the XML catalogs read as records, and the
     lines' ``(word, 1)`` pairs written to ``output_path/out``, replacing earlier output.
 
-    The catalogs are read as XML records with the row tag (inferring their schema reads every
-    record) but add no pairs of their own beyond their text lines; the period code selects the
-    reporting period and does not change the rows.
+    The catalogs' records go to ``output_path/records``; they add no pairs beyond their text lines. The
+    period code selects the reporting period and does not change the rows.
     """
-    read_xml(spark, join_path(input_path, catalog_glob), row_tag).schema
+    write_parquet(read_xml(spark, join_path(input_path, catalog_glob), row_tag, fields), join_path(output_path, "records"), "overwrite")
     return token_job(spark, input_path, output_path)
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kgframe.functions.json_checks import parse
+from kgframe.functions.once import with_column_once
+
 # The Avro file format class, named directly so that reads and writes need no short-name lookup.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -20,16 +24,20 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
-              variant_column: str | None = None) -> DataFrame:
+              variant_column: str | None = None, line_sep: str | None = None) -> DataFrame:
     """JSON-lines scan, one row per line. Malformed lines become rows of nulls (PERMISSIVE mode).
 
     Pass a schema in production: inference reads the data an extra time. With ``variant_column``,
     each line is kept whole as one VARIANT column, so that JSON types can be checked exactly (a
-    quoted number stays a string) and lines with different shapes need no common schema.
+    quoted number stays a string) and lines with different shapes need no common schema; a line that
+    is not exactly one JSON value is null. ``line_sep`` is for files whose records do not end in a line
+    break.
     """
     reader = spark.read.option("mode", "PERMISSIVE")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if variant_column:
-        reader = reader.option("singleVariantColumn", variant_column)
-    elif schema is not None:
+        return with_column_once(reader.text(path), variant_column, parse(F.col("value"))).select(variant_column)
+    if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -38,7 +38,7 @@ def _iri(tag: str) -> str:
 def document_triples(text: str) -> list[tuple] | None:
     """Triples of one flat RDF/XML document, in document order; None when it is not well-formed."""
     try:
-        root = ET.fromstring(text.encode("utf-8"))
+        root = ET.fromstring(text)
     except ET.ParseError:
         return None
     out = []

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path`` (file, folder or glob): ``file_name, value``.
+def read_text(spark: SparkSession, path: str, name_column: str | None = None) -> DataFrame:
+    """One row per line of every file in or below ``path`` (file, folder or glob): ``file_name, value``.
 
-    Lines keep their spaces, tabs and case; ``\\n``, ``\\r\\n`` and ``\\r`` terminators are removed.
+    Lines keep their spaces, tabs and case; ``\\n``, ``\\r\\n`` and ``\\r`` terminators are removed. Texts
+    written in parts, with a folder ``name_column=NAME`` for each, get their names from the folders.
     """
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    if name_column:
+        return spark.read.schema(f"value string, `{name_column}` string").text(path).select(F.col(name_column).alias("file_name"), "value")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

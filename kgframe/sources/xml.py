@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import xml.etree.ElementTree as ET
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kgframe.functions.once import with_column_once
+
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None) -> DataFrame:
     """One row per ``row_tag`` element of the XML files under ``path``, with ``file_name``.
@@ -21,16 +25,22 @@ def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType |
 
 
 def xml_records(docs: DataFrame, xml_col: str, row_tag: str, fields: str, keep: list[str] | None = None) -> DataFrame:
-    """One row per ``row_tag`` child element of each document's root, with its 0-based ``pos``.
+    """One row per ``row_tag`` element anywhere in each document, with its 0-based ``pos`` in document order.
 
-    ``fields`` is the record schema as DDL (``"_id string, title string"``). The whole document is
-    parsed in the JVM by ``from_xml``; entities and character references are decoded, and a
-    document that is not well-formed yields no records.
+    ``fields`` is the record schema as DDL (``"_id string, title string"``). Entities and character
+    references are decoded, and a document that is null or not well-formed yields no records.
     """
-    parsed = docs.select(
-        *(keep or []),
-        F.from_xml(F.col(xml_col), f"`{row_tag}` array<struct<{fields}>>", {"ignoreSurroundingSpaces": "false"}).alias("__doc"),
-    )
-    return parsed.select(*(keep or []), F.posexplode(F.col("__doc")[row_tag]).alias("pos", "__rec")).select(
-        *(keep or []), F.col("pos").cast("int").alias("pos"), "__rec.*"
-    )
+
+    @F.udf("array<string>", useArrow=True)
+    def elements(text: str | None) -> list[str]:
+        try:
+            found = list(ET.fromstring(text or "").iter(row_tag))
+        except ET.ParseError:
+            return []
+        for element in found:
+            element.tail = None
+        return [ET.tostring(element, encoding="unicode") for element in found]
+
+    records = docs.select(*(keep or []), F.posexplode(elements(xml_col)).alias("pos", "__xml"))
+    parsed = with_column_once(records, "__rec", F.from_xml("__xml", fields, {"ignoreSurroundingSpaces": "false"}))
+    return parsed.select(*(keep or []), F.col("pos").cast("int").alias("pos"), "__rec.*")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from kgframe.functions.json_checks import parse
 from kgframe.functions.jvm_split import jvm_split
 from kgframe.functions.xsd import to_double, to_iso_date, to_long
-from kgframe.operators import anomalies, ontology
+from kgframe.operators import anomalies, books, ontology
 from kgframe.operators.logs import iso_utc_timestamp
 from kgframe.operators.tables import preview
 from kgframe.plans import device_jobs, graph_jobs, log_jobs
+from kgframe.sinks.files import read_entity_json, write_entity_json
+from kgframe.sources.files import read_json
+from kgframe.sources.rdfxml import document_triples
 from kgframe.streaming import jobs
 
 GOOD_MESSAGE = '{"imei": "1", "metric": "m", "data": [{"timestamp": 5, "currentDischarge": 1.5, "currentCharge": 2}]}'
@@ -87,3 +90,30 @@ def test_late_audit_does_not_depend_on_batches(spark, tmp_folder, cuts):
 def test_preview_takes_the_first_rows(spark):
     df = spark.createDataFrame([(i, -i) for i in range(50)], "a int, b int")
     assert [r.b for r in preview(df, 3, ["b"]).collect()] == [-49, -48, -47]
+
+
+def test_books_at_any_depth(spark):
+    text = "<?xml version='1.0' encoding='ISO-8859-1'?><c><shelf><book id='a'><title>\u00e9 &lt;x&gt;</title></book> tail</shelf><!-- <book/> --><book id='b'/></c>"
+    docs = spark.createDataFrame([("f", text), ("g", "<c><book>"), ("h", None), ("i", "<book id='r'><title/></book>")], "file_name string, xml string")
+    assert [(r.file_name, r.pos, r.book_id, r.title or None) for r in books.book_records(docs).orderBy("file_name", "pos").collect()] == [
+        ("f", 0, "a", "\u00e9 <x>"), ("f", 1, "b", None), ("i", 0, "r", None)]
+
+
+def test_rdfxml_text_ignores_its_encoding_line():
+    rdf = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+    text = f"<?xml version='1.0' encoding='ISO-8859-1'?><r:RDF xmlns:r='{rdf}' xmlns:x='x:'><r:Description r:about='a:a'><x:p>\u00e9</x:p></r:Description></r:RDF>"
+    assert [triple[3] for triple in document_triples(text)] == ["\u00e9"]
+
+
+def test_entity_json_keeps_empty_and_odd_keys(spark, tmp_folder):
+    keys = [("", "007"), ("m", ""), (" m/%", " 1 "), (None, "1")]
+    rows = spark.createDataFrame([(m, i, "x") for m, i in keys], "metric string, imei string, message string")
+    folder = write_entity_json(rows, tmp_folder, "1D", dt.datetime(2026, 4, 1))
+    assert {(r.metric, r.id) for r in read_entity_json(spark, folder, "message string").collect()} == set(keys)
+
+
+def test_json_records_are_whole_values(spark, tmp_folder):
+    payloads = ['{"a": 1}', '{"a": 2} junk', '{"a": 3}{"a": 4}', '{"a":\n5}', '{"a": "x\ny"}', ""]
+    spark.createDataFrame([(p,) for p in payloads], "value string").coalesce(1).write.option("lineSep", "\x1e").text(f"{tmp_folder}/t")
+    found = read_json(spark, f"{tmp_folder}/t", variant_column="v", line_sep="\x1e").select(F.try_variant_get("v", "$.a", "int").alias("a"))
+    assert sorted(r.a or 0 for r in found.collect()) == [0, 0, 0, 0, 1, 5]
