@@ -2,7 +2,8 @@
 
 For every host, the share of its pages that hold a line is the line's frequency relative to the
 site. Menus, notices and slogans stand on a large share of a site's pages; sentences of an article
-do not. Everything runs on built-in functions: pages become arrays of line hashes, the hashes are
+do not. Neither do the lines of a page that was copied many times with small edits: near copies of a
+page, found by their shingles, count as one page. Pages become arrays of line hashes, the hashes are
 counted per host with map-side partial sums, and the few frequent ones of each host go back to its
 pages in one join.
 
@@ -15,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kgframe.llm.shingle_join import similar_documents
+from kgframe.session import number_rows
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -31,24 +35,23 @@ def frequent_lines(
 ) -> DataFrame:
     """Per host, the hashes of lines standing on more than ``ratio`` of its pages: (host, frequent).
 
-    Exact copies of a page count as one page, so that a page copied many times is not taken for a
-    notice. ``min_pages`` is the least number of pages that must hold a line, which protects hosts
-    with a handful of pages. Rows without text or host are not counted.
+    Exact and near copies of a page (five-word shingles, 80 percent in common) count as one page,
+    which has the lines of them all, so that a page copied many times is not taken for a notice.
+    ``min_pages`` is the least number of pages that must hold a line, which protects hosts with a
+    handful of pages. Rows without text or host are not counted.
     """
-    text = F.col(text_col)
-    pages = (
-        docs.select(
-            F.col(host_col).alias("host"),
-            F.xxhash64(text).alias("page"),
-            F.array_compact(F.array_distinct(F.transform(_lines(text), _key))).alias("keys"),
-        )
-        .where("host IS NOT NULL AND keys IS NOT NULL")
-        .dropDuplicates(["host", "page"])
-    )
+    texts = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host IS NOT NULL AND text IS NOT NULL")
+    rows = number_rows(texts, "row")
+    # Texts without words are all alike: their page is null.
+    pages = similar_documents(rows, id_col="row", size=5, percent=80).select("row", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("page"))
+    keys = F.array_compact(F.array_distinct(F.transform(_lines(F.col("text")), _key)))
     # One key per page stands for the page itself, so that page totals and line counts come from
     # the same aggregation.
     counts = (
-        pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("key"))
+        rows.select("row", "host", keys.alias("keys"))
+        .join(pages, "row")
+        .select("host", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("key"))
+        .distinct()
         .groupBy("host", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )

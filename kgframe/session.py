@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that matter at scale: adaptive execution re-plans joins and coalesces small shuffle
 # partitions at run time, and splits skewed join partitions (one hot device or subject may hold a
@@ -73,6 +74,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def number_rows(rows: DataFrame, number_col: str) -> DataFrame:
+    """``rows`` with a number that only one row has, for decisions that are joined back to their row.
+
+    The rows are written to the shared folder first, so that every later read sees the same numbers.
+    """
+    path = work_dir(rows.sparkSession, "rows")
+    rows.withColumn(number_col, F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def join_path(*parts: str) -> str:
     """Join path parts with exactly one slash between them, whatever their own slashes."""
     cleaned = [p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts) if p not in ("", None)]

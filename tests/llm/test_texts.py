@@ -132,6 +132,18 @@ def test_frequent_lines(spark):
     assert kept.columns == documents(spark, rows).columns
 
 
+def test_lines_of_near_copies_are_not_frequent(spark):
+    lines = [prose(700 + i, 20) for i in range(12)]
+    rows = []
+    for i in range(30):  # one page, copied with another word added each time
+        changed = list(lines)
+        changed[i % 12] += f" edit{i}"
+        rows.append((i, "\n".join(["Menu", *changed]), "site"))
+    rows += [(100 + i, f"Menu\n{prose(800 + i, 30)}", "site") for i in range(30)]
+    got = {r.doc_id: r.kept_text for r in line_dedup.mark_frequent_lines(documents(spark, rows)).collect()}
+    assert got == {i: text.removeprefix("Menu\n") for i, text, _ in rows}
+
+
 def test_mix_meets_targets(spark, odd_rows):
     docs = documents(spark, odd_rows[:-1] + [(300 + i, prose(i, 50 + i), "bcd"[i % 3]) for i in range(200)])
     got = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").toPandas()
