@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kgframe.llm import byte_bpe, line_dedup, mixing, quality, shingle_join
 from kgframe.llm.queries import rank_file, table
-from kgframe.session import work_dir
+from kgframe.session import number_rows, work_dir
 
 #: Texts that score less are rejected; below one half, a text is likelier poor than good.
 LEAST_QUALITY = 0.5
@@ -36,17 +36,23 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies (five-word shingles, 80 percent in common)."""
-    found = shingle_join.similar_documents(docs, size=5, percent=80)
-    later = found.where("component_id <> doc_id").select(F.col("doc_id").alias("later_copy"))
-    return docs.join(later, F.col("doc_id") == F.col("later_copy"), "left_anti")
+    """Keep the first document of each group of near copies (five-word shingles, 80 percent in common).
+
+    The first is the one with the least id; ids may be missing or repeated.
+    """
+    rows = number_rows(docs, "__row")
+    found = shingle_join.similar_documents(rows, id_col="__row", size=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col("__row").alias("row"))
+    first = rows.select("__row", "doc_id").join(found, "__row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep, cut or leave out documents so that sources have their target shares of words."""
-    mix = mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("mixed")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    taken = docs.join(mix, F.col("doc_id") == F.col("mixed"))
-    texts = mixing.take_words(F.col("text"), F.col("size"), F.col("taken"))
+    rows = number_rows(docs, "__row")
+    mix = mixing.mix_sources(rows, row_col="__row").where("taken > 0").select("__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    taken = rows.join(mix, "__row")
+    texts = mixing.take_words(F.col("text"), F.col("__size"), F.col("__taken"))
     return _with_text(taken.withColumn("text_taken", F.explode(texts)), F.col("text_taken")).select(*docs.columns)
 
 

@@ -72,6 +72,7 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     max_epochs: int = 3,
     seed: int = 1,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes: (id, size, source_size, target, taken).
 
@@ -79,7 +80,8 @@ def mix_sources(
     between 0 and ``max_epochs * size``. ``quality`` is a column of positive weights, by default
     :func:`text_quality`; null weights count as the least. The draw depends only on ``seed``, the id
     and the text, so reruns agree. A null source is a source of its own. Rows that are equal in id
-    and text are separate documents. An empty table gives an empty result.
+    and text are separate documents; ``row_col`` names a column that tells all rows apart, which the
+    result then has too. An empty table gives an empty result.
     """
     ensure_checkpoints(docs.sparkSession)
     text = F.col(text_col)
@@ -90,6 +92,7 @@ def mix_sources(
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (-F.log(draw) / weight).alias("key"),
+        (F.col(row_col) if row_col else F.lit(0)).alias("row"),
     ).checkpoint()  # the texts are read once; sums and order need only these columns
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
@@ -106,7 +109,7 @@ def mix_sources(
     bins = dealt.groupBy("s", "bin").agg(F.sum("size").alias("bin_size"))
     earlier = W.partitionBy("s").orderBy("bin").rowsBetween(W.unboundedPreceding, -1)
     offsets = bins.select(F.col("s").alias("s2"), F.col("bin").alias("bin2"), F.coalesce(F.sum("bin_size").over(earlier), F.lit(0)).alias("offset"))
-    in_bin = W.partitionBy("s", "bin").orderBy("key", "id", "size").rowsBetween(W.unboundedPreceding, -1)
+    in_bin = W.partitionBy("s", "bin").orderBy("key", "id", "size", "row").rowsBetween(W.unboundedPreceding, -1)
     left = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long") - F.col("offset") - F.coalesce(F.col("before"), F.lit(0))
     return (
         dealt.withColumn("before", F.sum("size").over(in_bin))
@@ -117,6 +120,7 @@ def mix_sources(
             "source_size",
             "target",
             (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))).alias("taken"),
+            *([F.col("row").alias(row_col)] if row_col else []),
         )
     )
 

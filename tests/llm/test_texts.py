@@ -224,6 +224,19 @@ def test_pipeline(spark, data_dir):
     assert tokens.count() == docs.count() > 0
 
 
+def test_pipeline_keeps_rows_apart_whatever_their_ids(spark):
+    import corpus_pipeline
+
+    one, two, three, four = (prose(900 + i, 80) for i in range(4))
+    rows = [(1, one, "a"), (1, one, "a"), (None, two, "a"), (None, two, "a"), (None, three, "a"), (1, four, "a"), (0, four + " end", "a")]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three, four + " end"])
+    # With a single source, the mix takes every document once.
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "")
+    assert mixed.columns == documents(spark, rows).columns
+    assert sorted(r.text for r in mixed.collect()) == sorted(text for _, text, _ in rows)
+
+
 def test_digests(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
