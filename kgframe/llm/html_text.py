@@ -1,27 +1,32 @@
 """The main text of web pages, told from boilerplate by what a host repeats.
 
 Markup says much: text inside an article element belongs to it, text inside menus, footers, forms or
-adverts does not. For the rest, the pages of a host are compared. Every page's remaining words form a
-token stream; all suffixes of the streams of a host are brought together by their first words, and
-where suffixes of different pages agree on ``run`` words, those words are repeated boilerplate. Runs
-that only one page has are kept.
-
-A host's suffixes are spread over all tasks by their first words, so a host with a third of all
-pages is no heavier for any task than others; what a task needs to know of a group of equal
-suffixes is only whether it comes from more than one page.
+adverts does not. For the rest, the pages of a host are compared. Every page's words form a token stream, and runs of ``run``
+words that stand on a large share of the host's pages are boilerplate. Phrases that a few pages have
+in common are not, however many pages the host has.
+
+Copies of a page count as one page, and a page that consists of repeated runs almost entirely is a
+copy of others, not a notice; it keeps its text.
+
+Runs are counted with the words of all hosts spread over all tasks. A host's list of frequent runs is
+short whatever the number of its pages, and goes back to them in one join.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgframe.llm.shingles import mix, word_hashes
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|iframe|textarea|title|svg|object)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
@@ -44,6 +49,9 @@ ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+#: Share of a page's text from which repeated runs make it a copy of other pages.
+COPIED = 0.8
+
 
 @dataclass
 class Block:
@@ -101,67 +109,91 @@ def page_blocks(page: str | None) -> list[Block]:
     return blocks
 
 
-def _loose(blocks: list[Block]) -> list[str]:
-    """The token stream that is compared with other pages: all words outside article elements."""
-    return [word for block in blocks if not block.article for word in block.text.split(" ")]
+def _body(blocks: list[Block]) -> list[bool]:
+    """Which blocks can hold the main text: those in article elements, or all if there are none of these."""
+    inside = any(block.article and not block.aside for block in blocks)
+    return [not block.aside and block.article >= inside for block in blocks]
 
 
-def main_text(page: str | None, repeated: list[int], run: int) -> str:
-    """The page's article text, given where repeated runs of ``run`` words start in its stream."""
+def _hashes(texts: list[str], run: int) -> np.ndarray:
+    """A hash of the ``run`` words from each word of the texts on, as far as there are so many."""
+    words, _ = word_hashes(np.frombuffer(" ".join(texts).encode("utf-8", "surrogatepass"), np.uint8))
+    hashes = np.zeros(max(0, len(words) - run + 1), np.uint64)
+    with np.errstate(over="ignore"):
+        for i in range(run):
+            hashes = mix(hashes + words[i : i + len(hashes)] + np.uint64(1))
+    return hashes.view(np.int64)
+
+
+def main_text(page: str | None, frequent: np.ndarray, run: int) -> str:
+    """The page's main text, given the hashes of the runs that its host repeats."""
     blocks = page_blocks(page)
-    covered = bytearray(len(_loose(blocks)))
-    for start in repeated:
-        covered[start : start + run] = b"\1" * len(covered[start : start + run])
+    words = [block.text.split(" ") for block in blocks]
+    body = np.repeat(_body(blocks), [len(some) for some in words]).astype(bool)
+    covered = np.zeros(len(body), bool)
+    if len(frequent):
+        for start in np.flatnonzero(np.isin(_hashes([block.text for block in blocks], run), frequent)):
+            covered[start : start + run] = True
+        if covered[body].sum() > COPIED * body.sum():
+            covered[body] = False
     kept, at = [], 0
-    for block in blocks:
-        if block.article:
-            if not block.aside:
-                kept.append(block.text)
-            continue
-        words = block.text.split(" ")
+    for block, some in zip(blocks, words):
         if not block.aside:
-            kept += [word for i, word in enumerate(words, at) if not covered[i]]
-        at += len(words)
+            kept += [word for i, word in enumerate(some, at) if block.article or not covered[i]]
+        at += len(some)
     return " ".join(kept)
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", run: int = 6) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    run: int = 8,
+    ratio: float = 0.1,
+    min_pages: int = 5,
+) -> DataFrame:
     """The main text of every page: (id, url, text), text empty where there is none.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by one space in page order. ``run`` is the number of words from which a repetition on
-    another page of the same host counts as boilerplate. Pages with a null url form one host. Ids
-    identify pages; a page with a null id is never seen to repeat anything.
+    joined by one space in page order. ``run`` words count as boilerplate where they stand on more than
+    ``ratio`` of a host's distinct pages and on ``min_pages`` of them, or on more than half of the pages
+    of a small host. Pages with a null url form one host. Ids may be missing or repeated.
     """
     host = F.lower(F.regexp_extract(F.col(url_col), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.coalesce(host, F.lit("")).alias("host")
     )
-    id_type = rows.schema["id"].dataType.simpleString()
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            ids, hosts, heads, starts = [], [], [], []
-            for page_id, site, page in zip(pdf["id"], pdf["host"], pdf["html"]):
-                words = _loose(page_blocks(page))
-                for start in range(len(words) - run + 1):
-                    ids.append(page_id)
-                    hosts.append(site)
-                    heads.append(" ".join(words[start : start + run]))
-                    starts.append(start)
-            yield pd.DataFrame({"id": ids, "host": pd.Series(hosts, dtype=object), "head": pd.Series(heads, dtype=object), "start": starts})
-
-    found = (
-        rows.where("id IS NOT NULL")
-        .mapInPandas(suffixes, f"id {id_type}, host string, head string, start int")
-        .select("id", "start", F.xxhash64("host", "head").alias("head"))
+            for first in range(0, len(pdf), 500):
+                some = pdf.iloc[first : first + 500]
+                copies, runs = [], []
+                for page in some["html"]:
+                    blocks = page_blocks(page)
+                    body = " ".join(block.text for block, main in zip(blocks, _body(blocks)) if main)
+                    copies.append(hashlib.blake2b(body.encode("utf-8", "surrogatepass"), digest_size=16).digest() if body else None)
+                    runs.append(np.unique(_hashes([block.text for block in blocks], run)))
+                yield pd.DataFrame({"host": some["host"].to_numpy(), "copy": pd.Series(copies, dtype=object), "runs": pd.Series(runs, dtype=object)})
+
+    found = rows.select("host", "html").mapInPandas(streams, "host string, copy binary, runs array<long>").where("copy IS NOT NULL")
+    # A null run per page stands for the page itself.
+    counts = (
+        found.dropDuplicates(["host", "copy"])
+        .select(F.xxhash64("host").alias("site"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "runs")).alias("run"))
+        .groupBy("site", "run")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
     )
-    shared = found.groupBy("head").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("head")
-    repeated = found.join(shared, "head", "left_semi").groupBy(F.col("id").alias("page")).agg(F.collect_list("start").alias("repeated"))
+    totals = counts.where("run IS NULL").select("site", F.col("n").alias("n_pages"))
+    least = F.least(F.col("n_pages") / 2, F.greatest(ratio * F.col("n_pages"), F.lit(min_pages - 1)))
+    frequent = counts.where("run IS NOT NULL").join(totals, "site").where(F.col("n") > least).groupBy("site").agg(F.collect_list("run").alias("frequent"))
 
     @F.pandas_udf("string")
-    def extract(pages: pd.Series, repeated: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, [] if starts is None else list(starts), run) for page, starts in zip(pages, repeated)], dtype=object)
+    def extract(pages: pd.Series, frequent: pd.Series) -> pd.Series:
+        none = np.empty(0, np.int64)
+        return pd.Series([main_text(page, none if runs is None else runs, run) for page, runs in zip(pages, frequent)], dtype=object)
 
-    joined = rows.join(repeated, F.col("id") == F.col("page"), "left")
-    return joined.select(F.col("id").alias(id_col), F.col("url").alias(url_col), extract("html", "repeated").alias("text"))
+    joined = rows.withColumn("site", F.xxhash64("host")).join(frequent, "site", "left")
+    return joined.select(F.col("id").alias(id_col), F.col("url").alias(url_col), extract("html", "frequent").alias("text"))

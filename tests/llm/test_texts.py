@@ -202,6 +202,15 @@ def test_main_text(spark):
     }
 
 
+def test_shared_phrases_and_copied_pages_keep_their_text(spark):
+    phrase = "as we said before in one of our reports"
+    rows = [(i, f"http://h.org/{i}", f"<p>{prose(1000 + i, 40)} {phrase if i < 3 else ''}</p>") for i in range(40)]
+    rows += [(100 + i, f"http://two.org/{i}", f"<p>{prose(1100, 60)}</p>") for i in range(2)]
+    rows += [(200 + i, f"http://near.org/{i}", f"<p>{prose(1200, 60)} edit{i}</p>") for i in range(2)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: page[3:-4].strip() for i, _, page in rows}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert remove_repeated(none).count() == 0
