@@ -1,7 +1,7 @@
 """The main text of web pages, told from boilerplate by what a host repeats.
 
-Markup says much: text inside an article element belongs to it, text inside menus, footers, forms or
-adverts does not. For the rest, the pages of a host are compared. Every page's words form a token stream, and runs of ``run``
+Markup says much: text inside menus, footers, forms or adverts does not belong to an article. For the
+rest, the pages of a host are compared. Every page's words form a token stream, and runs of ``run``
 words that stand on a large share of the host's pages are boilerplate. Phrases that a few pages have
 in common are not, however many pages the host has.
 
@@ -139,7 +139,7 @@ def main_text(page: str | None, frequent: np.ndarray, run: int) -> str:
     kept, at = [], 0
     for block, some in zip(blocks, words):
         if not block.aside:
-            kept += [word for i, word in enumerate(some, at) if block.article or not covered[i]]
+            kept += [word for i, word in enumerate(some, at) if not covered[i]]
         at += len(some)
     return " ".join(kept)
 

@@ -211,6 +211,14 @@ def test_shared_phrases_and_copied_pages_keep_their_text(spark):
     assert got == {i: page[3:-4].strip() for i, _, page in rows}
 
 
+def test_notices_inside_articles_are_found(spark):
+    notice = "<p>Share this story with all your friends and family today</p>"
+    rows = [(i, f"http://h.org/{i}", f"<main><p>{prose(1300 + i, 40)}</p>{notice}</main>") for i in range(10)]
+    rows += [(100 + i, f"http://h.org/{i}?copy", f"<main><p>{prose(1400, 90)}</p></main><p>{prose(1500 + i, 9)}</p>") for i in range(5)]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: prose(1300 + i, 40) for i in range(10)} | {100 + i: f"{prose(1400, 90)} {prose(1500 + i, 9)}" for i in range(5)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert remove_repeated(none).count() == 0
