@@ -4,7 +4,8 @@ The score is ``0.6745 * (x - median) / MAD`` over the valid readings of one devi
 reading is abnormal when its absolute score exceeds the threshold (3.5 by default). One aggregation
 gives each group's quantiles as a fixed-size sketch, merged across tasks, and both median and MAD
 follow from them. So a device sending a third of all rows costs one sketch per task, not a sort of
-its history, and the readings are joined once with a row per group.
+its history. Groups whose MAD is 0 need the mean deviation of all their readings, which a second
+aggregation gives exactly: a single far reading weighs no more in it than any other.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ def discharge_anomalies(readings: DataFrame, threshold: float = 3.5, accuracy: i
         *KEYS,
         "median",
         F.get("__off", F.lit(STEPS // 2)).alias("mad"),
-        (F.aggregate("__off", F.lit(0.0), lambda total, off: total + off) / (STEPS + 1)).alias("__mean"),
     )
     off = F.col("current_discharge") - F.col("median")
+    means = valid.join(groups.where("mad = 0").select(*KEYS, "median"), KEYS).groupBy(*KEYS).agg(F.avg(F.abs(off)).alias("__mean"))
+    groups = groups.join(means, KEYS, "left")
     score = F.when(F.col("mad") > 0, F.lit(0.6745) * off / F.col("mad")).when(F.col("__mean") > 0, off / (F.lit(1.2533) * F.col("__mean")))
     scored = valid.join(groups, KEYS).withColumn("score", score)
     return scored.where(F.abs("score") > threshold).select(*KEYS, "ts", "received_at", "current_discharge", "median", "mad", "score")

@@ -72,6 +72,16 @@ def test_small_and_constant_groups_are_scored(spark):
     assert got == {("small", 50.0), ("mostly equal", 9.0)}
 
 
+def test_a_far_reading_does_not_hide_a_near_one(spark):
+    value = F.when(F.col("id") == 0, 1001.0).when(F.col("id") == 1, 2.0).otherwise(1.0)
+    df = spark.range(20_000).select(
+        F.lit("idle").alias("imei"), F.lit("m").alias("metric"), F.col("id").alias("ts"), value.alias("current_discharge"), F.lit(dt.datetime(2025, 1, 1)).alias("received_at")
+    )
+    got = {r.ts: r.score for r in anomalies.discharge_anomalies(df).collect()}
+    mean = 1001 / 20_000
+    assert got == {0: pytest.approx(1000 / (1.2533 * mean)), 1: pytest.approx(1 / (1.2533 * mean))}
+
+
 @pytest.mark.parametrize("cuts", [[4], [1, 4], [2, 4], [1, 2, 3, 4]])
 def test_late_audit_does_not_depend_on_batches(spark, tmp_folder, cuts):
     """Two rows arrive at the same time: neither is late because of the other."""
