@@ -41,7 +41,7 @@ class SortedLists:
         # Positive components read their list from the top, negative ones from the bottom.
         ends = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(kind)
         own = self.ids[None, :] == q_ids[:, None] if np.isin(q_ids, self.ids).any() else None
-        k = min(self.k, n - 1 if own is not None else n)
+        k = min(self.k, n)
         if k <= 0 or not len(q_ids):
             return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         values, least, most = self.values.astype(kind), self.order[0].astype(kind), self.order[-1].astype(kind)
@@ -56,6 +56,8 @@ class SortedLists:
                 break
             next_top, next_bottom = self.order[n - depth - 1].astype(kind), self.order[depth].astype(kind)
             lower = seen + ends @ np.hstack([~top * least, ~bottom * most]).T
+            if own is not None:
+                lower[own] = -largest - 1
             upper = seen + ends @ np.hstack([~top * next_top, ~bottom * next_bottom]).T
             can = upper >= np.partition(lower, n - k, axis=1)[:, n - k, None]
             if can.sum() <= 8 * k * len(q_ids):

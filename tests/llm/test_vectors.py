@@ -41,6 +41,14 @@ def test_top_products_equal_brute_force(spark):
     assert got == brute_force(rows, lambda q: q % 4 == 0, 5, True)
 
 
+def test_a_query_in_a_small_block_is_found_by_others():
+    for n in (1, 3):
+        values = np.arange(1, 2 * n + 1).reshape(n, 2)
+        rows, ids, _ = SortedLists(np.arange(n), values, 5).search(np.array([0, 9]), np.array([[1, 2], [1, -1]]))
+        assert ids[rows == 0].tolist() == list(range(1, n))
+        assert ids[rows == 1].tolist() == list(range(n))
+
+
 def test_sorted_lists_stop_early_on_skewed_scores():
     rng = np.random.default_rng(1)
     values = np.floor(1000 * rng.random((2000, 3)) ** 20).astype(np.int64)
