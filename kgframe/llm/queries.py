@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.llm import byte_bpe, html_text, licenses, line_dedup, mixing, neighbours, quality, repeated_spans, shingle_join, topk_search
+from kgframe.llm import byte_bpe, collocations, html_text, licenses, line_dedup, mixing, neighbours, quality, repeated_spans, shingle_join, topk_search
 from kgframe.session import join_path
 
 
@@ -91,3 +91,8 @@ def first_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_spans.remove_repeated(table(spark, tables_dir, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together best."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
