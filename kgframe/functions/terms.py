@@ -35,6 +35,8 @@ XSD = "http://www.w3.org/2001/XMLSchema#"
 RDF_TYPE = RDF + "type"
 RDF_LANGSTRING = RDF + "langString"
 RDFS_SUBCLASSOF = RDFS + "subClassOf"
+RDFS_SUBPROPERTYOF = RDFS + "subPropertyOf"
+RDFS_DOMAIN = RDFS + "domain"
 RDFS_RANGE = RDFS + "range"
 XSD_STRING = XSD + "string"
 

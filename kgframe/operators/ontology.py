@@ -8,14 +8,12 @@ the plan stays small and a lost executor recomputes one round, not the whole his
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgframe.functions.terms import BLANK, IRI, LITERAL, OWL, RDF, RDF_TYPE, RDFS, RDFS_RANGE, RDFS_SUBCLASSOF, XSD
 from kgframe.functions.xsd import is_valid_lexical
+from kgframe.operators.closure import transitive_closure
 from kgframe.session import ensure_checkpoints
 
 
@@ -30,31 +28,8 @@ def subclass_edges(g: DataFrame) -> DataFrame:
 
 def subclass_closure(g: DataFrame) -> DataFrame:
     """All ``(sub_class, super_class)`` pairs joined by a chain of one or more subClassOf edges,
-    with the length of the shortest chain. A class is its own superclass only on a cycle.
-
-    Breadth-first: round ``d`` extends the pairs first found at depth ``d - 1`` by one edge and keeps
-    the pairs not seen before, so each pair is found first at its shortest depth. It ends when a
-    round finds nothing new. Every round writes only its new pairs.
-    """
-    ensure_checkpoints(g.sparkSession)
-    edges = subclass_edges(g).checkpoint()
-    frontier = edges.select("sub_class", "super_class", F.lit(1).alias("min_depth"))
-    found = [frontier]
-    for depth in count(2):
-        closure = reduce(DataFrame.unionByName, found)
-        step = (
-            frontier.alias("f")
-            .join(edges.alias("e"), F.col("f.super_class") == F.col("e.sub_class"))
-            .select(F.col("f.sub_class").alias("sub_class"), F.col("e.super_class").alias("super_class"))
-            .distinct()
-        )
-        fresh = step.join(closure.select("sub_class", "super_class"), ["sub_class", "super_class"], "left_anti")
-        fresh = fresh.withColumn("min_depth", F.lit(depth)).checkpoint()
-        if fresh.isEmpty():
-            break
-        found.append(fresh)
-        frontier = fresh
-    return reduce(DataFrame.unionByName, found).select("sub_class", "super_class", F.col("min_depth").cast("int"))
+    with the length of the shortest chain. A class is its own superclass only on a cycle."""
+    return transitive_closure(subclass_edges(g), "sub_class", "super_class")
 
 
 def asserted_types(g: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.functions.terms import TRIPLE_COLUMNS, is_iri, is_literal, is_variable, iri
-from kgframe.operators import graph, language, microblog, ontology, profile, quality, stats
+from kgframe.functions.terms import RDF_TYPE, TRIPLE_COLUMNS, is_iri, is_literal, is_variable, iri
+from kgframe.operators import graph, inference, language, microblog, ontology, patterns, profile, quality, stats
 from kgframe.operators.microblog import ONTOLOGY, RESOURCES
+from kgframe.operators.patterns import Var
 from kgframe.plans.tables import statements
 from kgframe.session import ensure_checkpoints
 
@@ -22,6 +23,15 @@ HOT_USER = RESOURCES + "User9000000000001"
 FIRST_TWEET = RESOURCES + "Tweet1800000000000000000"
 TRENDING = "<" + RESOURCES + "Hashtag_trending>"
 
+#: Which hashtags verified users tweet.
+VERIFIED_HASHTAGS = [
+    (Var("tweet"), ONTOLOGY + "hasUser", Var("user")),
+    (Var("user"), RDF_TYPE, ONTOLOGY + "VerifiedUser"),
+    (Var("user"), ONTOLOGY + "hasName", Var("name")),
+    (Var("tweet"), ONTOLOGY + "hasHashtag", Var("hashtag")),
+    (Var("hashtag"), ONTOLOGY + "hasHashtagValue", Var("value")),
+]
+
 
 def read_ntriples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triples of every statement line, with file name and line number, repeats kept."""
@@ -208,3 +218,15 @@ def domain_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_valued_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per property: subjects using it and subjects stating several distinct values."""
     return quality.multi_valued_properties(statements(spark, tables_dir))
+
+
+def rdfs_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triples that follow from the graph's declarations but are not stated."""
+    return inference.rdfs_inference(statements(spark, tables_dir))
+
+
+def pattern_join(spark: SparkSession, tables_dir: str, query: list[patterns.Pattern] = VERIFIED_HASHTAGS,
+                 columns: tuple[str, ...] = ("tweet", "user", "name", "hashtag", "value")) -> DataFrame:
+    """The solutions of a graph query as text, by default the hashtags that verified users tweet."""
+    solutions = patterns.match_patterns(statements(spark, tables_dir), query)
+    return solutions.select(*[patterns.term_text(F.col(name)).alias(name) for name in columns])

@@ -74,6 +74,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh folder of the shared work area and read back.
+
+    Like a checkpoint, this cuts the lineage and survives lost executors. Later reads also skip the
+    columns that they do not need, and Spark knows the table's size when it plans a join.
+    """
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def number_rows(rows: DataFrame, number_col: str) -> DataFrame:
     """``rows`` with a number that only one row has, for decisions that are joined back to their row.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +19,15 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "false").parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        read_parquet(spark, path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     """Avro scan with the schema embedded in the files."""
     return spark.read.format(AVRO).load(path)
