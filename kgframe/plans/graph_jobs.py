@@ -16,8 +16,9 @@ from kgframe.operators.microblog import ONTOLOGY
 from kgframe.plans.graph_queries import FIRST_TWEET, HOT_USER, TRENDING
 from kgframe.plans.tables import statements, table
 from kgframe.session import join_path, work_dir
-from kgframe.sources.files import read_parquet
+from kgframe.sinks.ntriples import ntriples_line, with_global_blank_nodes
 from kgframe.sources.ntriples import MALFORMED_CLASS, SKIPPED_CLASS, STATEMENT_CLASS, classify_ntriples, read_ntriples
+from kgframe.sources.rdfxml import rdfxml_triples
 from kgframe.sources.text import read_numbered_lines
 
 
@@ -81,6 +82,23 @@ def ingest_ntriples_files(spark: SparkSession, path: str, base: str) -> DataFram
     return ingest_lines(read_numbered_lines(spark, path).withColumnRenamed("value", "line"), base)
 
 
+def export_graph(g: DataFrame, path: str) -> None:
+    """Write the distinct triples of several files as one N-Triples dump of UTF-8 text files.
+
+    ``g`` has a ``file_name``, by which blank nodes get names that hold across files.
+    """
+    with_global_blank_nodes(g).select(ntriples_line().alias("value")).distinct().write.text(path)
+
+
+def graph_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The dataset's N-Triples and RDF/XML files merged into one dump; its lines, read back."""
+    path = path or work_dir(spark, "graph-export")
+    columns = ["file_name", *TRIPLE_COLUMNS]
+    documents = rdfxml_triples(table(spark, tables_dir, "rdf_docs"))
+    export_graph(statements(spark, tables_dir).select(*columns).union(documents.select(*columns)), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 HAS = {name: ONTOLOGY + name for name in ("hasId", "hasUser", "hasCoordinates", "hasHashtag")}
 
 

@@ -39,6 +39,17 @@ def ntriples_line() -> Column:
     return F.concat_ws(" ", _term(F.col("s"), F.col("s_kind")), F.concat(F.lit("<"), F.col("p"), F.lit(">")), obj, F.lit("."))
 
 
+def with_global_blank_nodes(g: DataFrame) -> DataFrame:
+    """``g`` with blank nodes named by the SHA-256 of their file and label, so that graphs of several files
+    can be merged: one label in two files is two nodes, and the same file read again gives the same names."""
+
+    def name(term: str) -> Column:
+        digest = F.sha2(F.concat_ws("/", "file_name", term).cast("binary"), 256)
+        return F.when(F.col(f"{term}_kind") == BLANK, F.concat(F.lit("b"), digest)).otherwise(F.col(term))
+
+    return g.withColumns({term: name(term) for term in ("s", "o")})
+
+
 def write_ntriples(g: DataFrame, path: str, mode: str = "error", compression: str | None = None) -> None:
     """Write a triple DataFrame as N-Triples text files, one statement per line."""
     writer = g.select(ntriples_line().alias("value")).write.mode(mode)
