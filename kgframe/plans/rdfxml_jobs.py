@@ -12,7 +12,7 @@ from kgframe.plans.tables import table
 from kgframe.session import join_path, work_dir
 from kgframe.sinks.files import write_parquet
 from kgframe.sources.files import read_parquet
-from kgframe.sources.rdfxml import parse_rdfxml_documents, rdfxml_triples
+from kgframe.sources.rdfxml import parse_rdfxml_documents, rdfxml_triples, read_rdfxml_dump
 
 
 def read_rdfxml(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +42,12 @@ def rdfxml_ingest(spark: SparkSession, tables_dir: str, base: str | None = None)
     return read_parquet(spark, summary)
 
 
+def load_rdfxml_dump(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load one large RDF/XML file into the triple table ``output``, which is returned."""
+    write_parquet(read_rdfxml_dump(spark, path), output, "error")
+    return read_parquet(spark, output)
+
+
 def rdfxml_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statements, distinct triples, subjects, predicates and objects of the RDF/XML documents, with
     the same definitions as for the N-Triples dumps, so the two serializations can be compared."""

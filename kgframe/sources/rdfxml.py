@@ -9,10 +9,12 @@ the root, named by ``rdf:about`` or ``rdf:nodeID``, whose property elements carr
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,3 +98,50 @@ def read_rdfxml(spark, path: str) -> DataFrame:
     """Flat RDF/XML files (file, folder or glob) to triples with ``file_name``."""
     docs = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("xml"))
     return rdfxml_triples(docs)
+
+
+#: Everything up to the end of the root's start tag: declarations, comments and the tag with its prefix.
+_HEAD = re.compile(
+    r"""(?s)(?:\ufeff|\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*"""
+    r"""<((?:[^\s<>/:]+:)?)RDF(?=[\s>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+)
+#: Tags before which the root must start, and characters of XML parsed at once.
+_HEAD_TAGS, _STRETCH = 1000, 1_000_000
+
+
+def read_rdfxml_dump(spark: SparkSession, path: str) -> DataFrame:
+    """One large RDF/XML file to triples, read by many tasks.
+
+    The file is cut after ``</rdf:Description>`` tags, wherever its blocks begin and end, and each piece is
+    parsed under the start of the root element, which declares the prefixes. A file in several parts is
+    read as well when each part starts with the same root. The file must be well-formed: a piece that is
+    not fails the job. Its end tags must not stand in comments or CDATA sections.
+    """
+    tags = spark.read.option("lineSep", ">").text(path).take(_HEAD_TAGS)
+    found = _HEAD.match(">".join(tag.value for tag in tags) + ">")
+    if found is None:
+        raise ValueError(f"no rdf:RDF element at the start of {path}")
+    head, prefix = found.group(0), found.group(1)
+    end, root_end = f"</{prefix}Description>", f"</{prefix}RDF"
+
+    def parse(pieces: list[str]) -> pd.DataFrame:
+        triples = document_triples(head + "".join(pieces) + root_end + ">")
+        if triples is None:
+            raise ValueError(f"not well-formed RDF/XML near {pieces[0][:200]!r}")
+        return pd.DataFrame(triples, columns=TRIPLE_COLUMNS, dtype=object)
+
+    def parse_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pieces, size = [], 0
+            for text in batch["value"]:
+                text = text.removeprefix(head)
+                after = text.rfind(root_end)
+                pieces.append(text + end if after < 0 else text[:after])
+                size += len(text)
+                if size > _STRETCH:
+                    yield parse(pieces)
+                    pieces, size = [], 0
+            if pieces:
+                yield parse(pieces)
+
+    return spark.read.option("lineSep", end).text(path).mapInPandas(parse_pieces, TRIPLE_SCHEMA)

@@ -109,6 +109,21 @@ def test_books_at_any_depth(spark):
         ("f", 0, "a", "\u00e9 <x>"), ("f", 1, "b", None), ("i", 0, "r", None)]
 
 
+def test_books_with_namespaces_comments_and_cdata(spark):
+    texts = {
+        "default": "<c xmlns='urn:x'><book id='1'><title>a</title></book></c>",
+        "prefix": "<b:c xmlns:b='urn:x'><b:book id='1'><b:title>a</b:title></b:book><b:book\n id='>' /><b:books/></b:c>",
+        "aside": "<c><![CDATA[<book id='0'/>]]><book id='1'><!-- </book> --><title><![CDATA[</book>]]></title></book ></c>",
+        "long": "<c><book id='1'><title>a</title>" + "<x>1</x>" * 50_000 + "</book></c>",
+        "cut off": "<c><book id='1'><title>a</title></book><book id='2'><title>",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "file_name string, xml string")
+    records = books.book_records(docs)
+    found = sorted((r.file_name, r.pos, r.book_id, r.title) for r in records.collect())
+    assert found == [("aside", 0, "1", "</book>"), ("cut off", 0, "1", "a"), ("default", 0, "1", "a"), ("long", 0, "1", "a"), ("prefix", 0, "1", "a"), ("prefix", 1, ">", None)]
+    assert "Python" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rdfxml_text_ignores_its_encoding_line():
     rdf = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
     text = f"<?xml version='1.0' encoding='ISO-8859-1'?><r:RDF xmlns:r='{rdf}' xmlns:x='x:'><r:Description r:about='a:a'><x:p>\u00e9</x:p></r:Description></r:RDF>"

@@ -73,6 +73,10 @@ def test_line_numbers_across_file_blocks(spark, tmp_folder):
         df = read_numbered_lines(spark, tmp_folder)
         assert df.rdd.getNumPartitions() > 10
         got = {(r.file_name, r.line_no): r.value for r in df.collect()}
+        assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+        with pytest.raises(Exception, match="cut into other blocks"):
+            df.select("*").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = {("big.txt", i + 1): v for i, v in enumerate(lines)}
