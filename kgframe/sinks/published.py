@@ -25,16 +25,23 @@ def _versions(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(_VERSIONS).parquet(path) if exists(spark, path) else spark.createDataFrame([], _VERSIONS)
 
 
-def publish(rows: DataFrame, base: str, by: Column) -> int:
+def published_versions(spark: SparkSession, base: str) -> dict[str, int]:
+    """The latest version of every partition."""
+    return {row.part: row.version for row in _versions(spark, base).groupBy("part").agg(F.max("version").alias("version")).collect()}
+
+
+def publish(rows: DataFrame, base: str, by: Column, version: int | None = None) -> int:
     """Replace the partitions of ``base`` that ``rows`` has, and add those that are new; the number of
-    partitions written. ``by`` says which partition a row belongs to: a date or a number."""
+    partitions written. ``by`` says which partition a row belongs to: a date or a number. Versions are
+    counted from 1, unless the caller numbers them."""
     spark, run = rows.sparkSession, uuid.uuid4().hex
     folder = join_path(base, "data", f"run={run}")
     # Rows of one partition meet in few files; a large partition is still written by several tasks.
     rows.withColumn("part", by.cast("string")).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
     written = spark.read.schema(T.StructType([*rows.schema, T.StructField("part", T.StringType())])).parquet(folder).select("part").distinct()
-    latest = _versions(spark, base).agg(F.max("version")).first()[0] or 0
-    lines = written.select("part", F.lit(latest + 1).cast("long").alias("version"), F.lit(run).alias("run")).collect()
+    if version is None:
+        version = max(published_versions(spark, base).values(), default=0) + 1
+    lines = written.select("part", F.lit(version).cast("long").alias("version"), F.lit(run).alias("run")).collect()
     if lines:
         spark.createDataFrame(lines, _VERSIONS).coalesce(1).write.mode("append").parquet(join_path(base, "versions"))
     return len(lines)

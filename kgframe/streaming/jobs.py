@@ -9,7 +9,9 @@ replaces its earlier partial output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -17,8 +19,9 @@ from pyspark.sql.utils import AnalysisException
 from kgframe.functions.terms import OBJECT_COLUMNS, SUBJECT_COLUMNS, TRIPLE_COLUMNS
 from kgframe.operators.logs import classify_logs
 from kgframe.operators.notifications import classify_messages, readings_of
-from kgframe.operators.readings import usable, valid_discharge
+from kgframe.operators.readings import TS_LIMIT, usable, valid_discharge
 from kgframe.session import join_path
+from kgframe.sinks.published import publish, published_versions, read_published
 from kgframe.sources.files import read_parquet
 from kgframe.sources.ntriples import parse_ntriples
 
@@ -46,38 +49,43 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 # Graph statistics over arriving N-Triples lines
 
 
-def graph_stat_keys(lines: DataFrame, row_id: str = "line_id") -> DataFrame:
-    """``(kind, key)`` pairs whose distinct count per kind is the graph statistic: each statement's
-    row id (n_rows), whole triple, subject, predicate and object."""
-    g = parse_ntriples(lines, "line", [row_id])
+STAT_KEYS = "kind string, key string, n long"
+
+
+def graph_stat_keys(lines: DataFrame) -> DataFrame:
+    """The distinct ``(kind, key)`` pairs behind the graph statistics, with how often each occurs: whole
+    triples, subjects, predicates and objects, and one empty key for all statements."""
+    g = parse_ntriples(lines, "line", [])
     pairs = F.array(
-        F.struct(F.lit("n_rows").alias("kind"), F.col(row_id).cast("string").alias("key")),
+        F.struct(F.lit("n_rows").alias("kind"), F.lit("").alias("key")),
         F.struct(F.lit("n_triples").alias("kind"), F.to_json(F.struct(*TRIPLE_COLUMNS)).alias("key")),
         F.struct(F.lit("n_subjects").alias("kind"), F.to_json(F.struct(*SUBJECT_COLUMNS)).alias("key")),
         F.struct(F.lit("n_predicates").alias("kind"), F.col("p").alias("key")),
         F.struct(F.lit("n_objects").alias("kind"), F.to_json(F.struct(*OBJECT_COLUMNS)).alias("key")),
     )
-    return g.select(F.inline(pairs))
+    return g.select(F.inline(pairs)).groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_graph_stats(lines: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Keep graph statistics of a stream of N-Triples lines (``line_id, line``) current in ``output``.
+    """Keep graph statistics of a stream of N-Triples lines (``line``) current in ``output``.
 
-    Streaming de-duplication keeps each distinct key once in the state store, so a file replayed
-    after a restart is not counted again; the per-kind counts are rewritten after every batch.
+    Each batch leaves its distinct keys in files of its own, which the reader merges. So nothing is kept in
+    the state store, however large the graph grows, and a batch replayed after a restart replaces its
+    earlier files instead of being counted again.
     """
-    counts = graph_stat_keys(lines).dropDuplicates(["kind", "key"]).groupBy("kind").count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        graph_stat_keys(batch).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def graph_stats_result(spark: SparkSession, output: str) -> DataFrame:
-    """The one-row statistics written by :func:`start_graph_stats`."""
-    counts = read_parquet(spark, output)
-    return counts.groupBy().pivot("kind", STAT_KINDS).agg(F.first("count")).select(
+    """The one-row statistics of everything that :func:`start_graph_stats` has read so far."""
+    keys = spark.read.schema(STAT_KEYS).parquet(output)
+    counts = keys.groupBy("kind", "key").agg(F.sum("n").alias("n")).groupBy("kind").agg(F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n"))
+    value = F.first(F.when(F.col("kind") == "n_rows", F.col("n")).otherwise(F.col("keys")))
+    return counts.groupBy().pivot("kind", STAT_KINDS).agg(value).select(
         *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in STAT_KINDS]
     )
 
@@ -243,75 +251,78 @@ def log_parse_result(spark: SparkSession, output: str) -> DataFrame:
 
 READING_KEY = ["imei", "metric", "ts"]
 WINNER = ["received_at", "msg_id", "pos"]
+CHANGES = "imei string, metric string, ts long, current_discharge double, current_charge double, received_at timestamp, msg_id long, pos int"
+#: Partition of readings whose time lies before 1970 or after 2100; they may be of any day.
+NO_DAY = -1
+
+
+def _day() -> Column:
+    """The partition of a reading: its day, counted from 1970."""
+    ts = F.col("ts")
+    return F.when((ts >= 0) & (ts < TS_LIMIT), F.floor(ts / 86400)).otherwise(NO_DAY).cast("long")
+
 
+def _latest_readings(rows: DataFrame) -> DataFrame:
+    winner = F.max_by(F.struct("current_discharge", "current_charge", *WINNER), F.struct(*WINNER))
+    return rows.groupBy(*READING_KEY).agg(winner.alias("winner")).select(*READING_KEY, "winner.*")
 
-def _bucket_versions(spark: SparkSession, target: str) -> dict[int, list[int]]:
-    """Versions written per bucket, from the table's file listing (no data is read)."""
-    table = _read_or_none(spark, target)
-    found: dict[int, set[int]] = {}
-    if table is None:
-        return {}
-    for path in table.inputFiles():
-        parts = dict(seg.split("=", 1) for seg in path.split("/") if seg.startswith(("version=", "bucket=")))
-        if "version" in parts and "bucket" in parts:
-            found.setdefault(int(parts["bucket"]), set()).add(int(parts["version"]))
-    return {b: sorted(v) for b, v in found.items()}
 
+def _open_changes(spark: SparkSession, output: str) -> dict[str, list[str]]:
+    """The change folders of each day that are not compacted yet, from the file listing alone."""
+    changes = join_path(output, "changes")
+    compacted = published_versions(spark, join_path(output, "compacted"))
+    found: dict[str, set[str]] = {}
+    for file in spark.read.schema(CHANGES).parquet(changes).inputFiles():
+        batch, day = re.search(r"/batch=(\d+)/day=(-?\d+)/", file).groups()
+        if int(batch) >= compacted.get(day, 0):
+            found.setdefault(day, set()).add(join_path(changes, f"batch={batch}", f"day={day}"))
+    return {day: sorted(folders) for day, folders in found.items()}
 
-def _latest_paths(target: str, versions: dict[int, list[int]], buckets, before: int | None = None) -> list[str]:
-    paths = []
-    for b in buckets:
-        usable_versions = [v for v in versions.get(b, []) if before is None or v < before]
-        if usable_versions:
-            paths.append(join_path(target, f"version={max(usable_versions)}", f"bucket={b}"))
-    return paths
 
+def _readings_of_days(spark: SparkSession, output: str, changes: dict[str, list[str]], days: list[str] | None) -> DataFrame:
+    """The latest readings of some days, or of all: what was compacted, merged with ``changes``."""
+    schema = spark.createDataFrame([], CHANGES).schema
+    rows = read_published(spark, join_path(output, "compacted"), schema, days)
+    folders = [folder for some in changes.values() for folder in some]
+    if folders:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(*folders))
+    return _latest_readings(rows)
 
-def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, buckets: int = 64,
+
+def compact_readings(spark: SparkSession, output: str, upto: int, least: int = 2) -> None:
+    """Merge the change files of every day that has ``least`` or more of them, up to batch ``upto``."""
+    changes = {day: folders for day, folders in _open_changes(spark, output).items() if len(folders) >= least}
+    if changes:
+        publish(_readings_of_days(spark, output, changes, list(changes)), join_path(output, "compacted"), _day(), upto + 1)
+
+
+def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, compact_every: int = 20,
                               available_now: bool = True) -> StreamingQuery:
-    """Decode arriving messages and upsert their readings into ``output/readings``: per
-    ``(imei, metric, ts)`` the reading of the latest received message wins (then the larger message
-    id, then the later position). Rejected messages go to ``output/quarantine``.
-
-    The table is split into ``buckets`` hash buckets of the key, each kept in versions
-    (``version=<batch id>/bucket=<b>``). A batch rewrites only the buckets its readings fall in,
-    merging them with those buckets' latest earlier versions, so a batch costs its own size plus
-    the buckets it touches, not the whole table; a replayed batch rewrites the same version.
+    """Decode arriving messages and upsert their readings: per ``(imei, metric, ts)`` the reading of the
+    latest received message wins (then the larger message id, then the later position). Rejected messages
+    go to ``output/quarantine``.
+
+    A batch writes only its own readings, as small files by day, and readers merge them. Every
+    ``compact_every`` batches, the days with several such files are merged into one table. So a batch costs
+    its own size, files of days without new readings stay as they are, and a replayed batch replaces its
+    own files.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         classified = classify_messages(batch).persist()
         classified.where(F.col("status") == "rejected").select("msg_id", "reason").write.mode("overwrite").parquet(
             _batch_folder(join_path(output, "quarantine"), batch_id)
         )
-        fresh = (
-            readings_of(classified.where(F.col("status") == "accepted"))
-            .select(*READING_KEY, "current_discharge", "current_charge", *WINNER)
-            .withColumn("bucket", F.pmod(F.xxhash64(*READING_KEY), F.lit(buckets)).cast("int"))
-            .persist()
-        )
-        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-        target = join_path(output, "readings")
-        if touched:
-            previous = _latest_paths(target, _bucket_versions(spark, target), touched, before=batch_id)
-            merged = fresh
-            if previous:
-                old = spark.read.option("basePath", target).parquet(*previous).drop("version")
-                merged = fresh.unionByName(old.select(*fresh.columns))
-            winner = F.max_by(F.struct("current_discharge", "current_charge", *WINNER), F.struct(*WINNER))
-            upserted = merged.groupBy("bucket", *READING_KEY).agg(winner.alias("__w")).select("bucket", *READING_KEY, "__w.*")
-            upserted.write.mode("overwrite").partitionBy("bucket").parquet(join_path(target, f"version={batch_id}"))
-        fresh.unpersist()
+        fresh = _latest_readings(readings_of(classified.where(F.col("status") == "accepted")))
+        fresh.withColumn("day", _day()).write.mode("overwrite").partitionBy("day").parquet(_batch_folder(join_path(output, "changes"), batch_id))
         classified.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact_readings(batch.sparkSession, output, batch_id)
 
     return _start(msgs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def notification_ingest_result(spark: SparkSession, output: str) -> DataFrame:
-    """The current readings table: every bucket at its latest version."""
-    target = join_path(output, "readings")
-    versions = _bucket_versions(spark, target)
-    paths = _latest_paths(target, versions, sorted(versions))
-    table = spark.read.option("basePath", target).parquet(*paths)
-    return table.select(*READING_KEY, "current_discharge", "current_charge")
+    """The current readings table; empty while no message has been accepted."""
+    rows = _readings_of_days(spark, output, _open_changes(spark, output), None)
+    return rows.select(*READING_KEY, "current_discharge", "current_charge")

@@ -6,6 +6,7 @@ import os
 import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from kgframe.operators import notifications, readings, stats
@@ -45,15 +46,40 @@ MESSAGES = [
 ]
 
 
-def test_notification_stream_upsert_equals_batch(spark, tmp_folder):
+@pytest.mark.parametrize("compact_every", [1, 3, 100])
+def test_notification_stream_upsert_equals_batch(spark, tmp_folder, compact_every):
     msgs = spark.createDataFrame(MESSAGES, "msg_id long, received_at timestamp, payload string")
-    output = _run_twice(spark, msgs, tmp_folder, jobs.start_notification_ingest, buckets=4)
+    output = _run_twice(spark, msgs, tmp_folder, jobs.start_notification_ingest, compact_every=compact_every)
     got = sorted(map(tuple, jobs.notification_ingest_result(spark, output).collect()))
     want = sorted(map(tuple, notifications.collapse_readings(notifications.decode_notifications(msgs)).collect()))
     assert got == want
     assert ("a", "m", 100, 5.0, 6.0) in got
-    versions = {p.split("version=")[1].split("/")[0] for p in glob.glob(os.path.join(output, "readings", "version=*", "bucket=*"))}
-    assert len(versions) >= 2
+
+
+def _files(folder):
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_a_batch_leaves_other_days_alone(spark, tmp_folder):
+    # Made-up messages: two for the first day, then one for the second; one is of no real day.
+    inbox, checkpoint, output = (os.path.join(tmp_folder, d) for d in ("inbox", "ckpt", "out"))
+    payload = '{"imei":"a","metric":"m","data":[{"timestamp":%d,"currentDischarge":%d,"currentCharge":0}]}'
+    seen = []
+    for number, (ts, value) in enumerate([(100, 1), (100, 2), (90_000, 3), (10**15, 4)]):
+        rows = spark.createDataFrame([(number, T0 + timedelta(hours=number), payload % (ts, value))], "msg_id long, received_at timestamp, payload string")
+        rows.write.mode("append").parquet(inbox)
+        jobs.start_notification_ingest(spark.readStream.schema(rows.schema).parquet(inbox), checkpoint, output, compact_every=2).awaitTermination()
+        seen.append(_files(output))
+    assert all(later.items() >= earlier.items() for earlier, later in zip(seen, seen[1:]))
+    assert {path.split("part=")[1].split("/")[0] for path in seen[-1] if "/compacted/data" in path} == {"0"}
+    assert sorted(r.current_discharge for r in jobs.notification_ingest_result(spark, output).collect()) == [2, 3, 4]
+
+
+def test_rejected_messages_alone_give_an_empty_table(spark, tmp_folder):
+    msgs = spark.createDataFrame([MESSAGES[4]], "msg_id long, received_at timestamp, payload string")
+    output = _run_twice(spark, msgs, tmp_folder, jobs.start_notification_ingest, compact_every=1)
+    result = jobs.notification_ingest_result(spark, output)
+    assert result.columns == ["imei", "metric", "ts", "current_discharge", "current_charge"] and result.collect() == []
 
 
 def test_graph_stats_stream_equals_batch(spark, tmp_folder, data_dir):
@@ -61,6 +87,7 @@ def test_graph_stats_stream_equals_batch(spark, tmp_folder, data_dir):
     output = _run_twice(spark, lines, tmp_folder, jobs.start_graph_stats)
     got = tuple(jobs.graph_stats_result(spark, output).collect()[0])
     assert got == tuple(stats.graph_stats(parse_ntriples(lines)).collect()[0])
+    assert not os.path.exists(os.path.join(tmp_folder, "ckpt", "state"))
 
 
 def test_windowed_discharge_and_late_audit(spark, tmp_folder, data_dir):
