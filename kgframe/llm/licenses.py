@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ _IDENTIFIER = [
     (re.compile(r"gpl-3.*$"), "gpl-3"), (re.compile(r"lgpl-.*$"), "lgpl"), (re.compile(r"agpl-.*$"), "agpl"), (re.compile(r"mpl-.*$"), "mpl"),
     (re.compile(r"cc-by-nc-.*$"), "cc-by-nc"), (re.compile(r"cc-by-sa-.*$"), "cc-by-sa"), (re.compile(r"cc0-.*$"), "cc0"),
 ]
-_TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9.+:-]+)")
+_TOKEN = re.compile(rb"(?:\s|\xC2\xA0)*([()]|[A-Za-z0-9.+:-]+)")
+_TAG_END = re.compile(rb"[ \t:]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -58,12 +60,13 @@ def _label(identifier: str) -> str:
     return next((label for pattern, label in _IDENTIFIER if pattern.match(name)), name)
 
 
-def evaluate_expression(text: str) -> tuple[set[str], float] | None:
-    """Labels named in the licence expression at the start of ``text`` and the freedom it grants.
+def evaluate_expression(text: bytes, at: int = 0, end: int | None = None) -> tuple[set[str], float] | None:
+    """Labels named in the licence expression that starts at ``at`` and the freedom it grants.
 
     OR lets the reader choose (the freer side counts), AND demands both (the stricter side counts),
     WITH adds an exception to the licence on its left. WITH binds tightest, then AND, then OR. The
-    expression ends where the next token cannot continue it. None if there is no valid expression.
+    expression ends where the next token cannot continue it, at another tag or at ``end``. None if there is
+    no valid expression.
     """
     values: list[tuple[set[str], float]] = []
     operators: list[str] = []
@@ -75,9 +78,11 @@ def evaluate_expression(text: str) -> tuple[set[str], float] | None:
         else:
             values.append((left[0] | right[0], (max if name == "or" else min)(left[1], right[1])))
 
-    at, operand = 0, True  # operand: whether an identifier or an opening bracket must follow
-    while m := _TOKEN.match(text, at):
-        token = m[1].lower()
+    operand = True  # whether an identifier or an opening bracket must follow
+    while m := _TOKEN.match(text, at, len(text) if end is None else end):
+        token = m[1].decode().lower()
+        if token.startswith(TAG.replace(" ", "-")):
+            break
         if operand and token == "(":
             operators.append(token)
         elif operand and token != ")" and token not in _BINDS:
@@ -119,29 +124,28 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     # One character per byte, so that characters count bytes.
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     places, base, labels, freedom = [], set(), set(), []
-    counted, upto = 0, 0  # words before position upto
-    for end, phrase in automaton.iter(line):
+    found = [(end - len(phrase) - 1, phrase) for end, phrase in automaton.iter(line)]
+    # The number of the word at which each phrase starts: one per space before it.
+    spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 0x20) if found else None
+    numbers = np.searchsorted(spaces, [begin for begin, _ in found]).tolist() if found else []
+    if any(phrase == TAG for _, phrase in found):
+        solid = np.frombuffer(folded, np.uint8) != 0x20
+        word_ends = np.flatnonzero(solid & ~np.r_[solid[1:], False]) + 1
+        line_ends = np.r_[np.flatnonzero(np.frombuffer(raw, np.uint8) == 0x0A), len(raw)]
+    for number, (_, phrase) in zip(numbers, found):
         if phrase == TAG:
-            # The third word from the tag's start ends right before the expression.
-            begin = end - len(phrase) - 1
-            nth = line.count(" ", 0, begin + 1) - 1 + len(TAG.split())
-            ends = [m.end() for m in re.finditer(rb"[^ ]+", folded)][nth - 1]
-            after = raw[ends:].split(b"\n", 1)[0].decode("utf-8", "replace").lstrip(" \t:")
-            if found := evaluate_expression(after):
-                labels |= found[0]
-                freedom.append(found[1])
+            # The expression follows the tag's last word, on the same line.
+            begin = int(word_ends[number + len(TAG.split()) - 1])
+            line_end = int(line_ends[np.searchsorted(line_ends, begin)])
+            if expression := evaluate_expression(raw, _TAG_END.match(raw, begin).end(), line_end):
+                labels |= expression[0]
+                freedom.append(expression[1])
             continue
         label = NOTICES.get(phrase) or OTHER_PHRASES[phrase]
         labels.add(label)
         freedom.append(FREEDOM[label])
         if phrase in NOTICES:
-            begin = end - len(phrase) - 1
-            if begin >= upto:
-                counted, upto = counted + line.count(" ", upto, begin), begin
-                start = counted
-            else:
-                start = line.count(" ", 0, begin)
-            places.append(start)
+            places.append(number)
             base.add(label)
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), min(freedom, default=0.0)
