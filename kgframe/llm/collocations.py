@@ -4,6 +4,9 @@ Counting phrases of every length by itself reads each word once per length. Here
 windows are counted: every word with the words that follow it in its piece of text, padded at the end
 of the piece. What the window starts with is a shorter phrase, so a ROLLUP over the counted windows gives
 the counts of all shorter phrases, of single words and of whole languages.
+
+Most windows stand in the texts once. So the pairs of neighbouring words are counted first, by hash, and
+a window is cut before the first pair that is too rare for any phrase that holds it.
 """
 
 from __future__ import annotations
@@ -14,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kgframe.session import work_dir
+from kgframe.functions.once import only_where
+from kgframe.session import store
 
 #: Marks that no phrase crosses, and what separates words between them.
 PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]+"
 WORD_GAPS = r"[ \t]+"
+#: Hash values of word pairs. More of them cut more windows of a very large corpus, whose table of frequent
+#: pairs then takes more memory: one bit each, in rows of 64.
+PAIR_CELLS = 2**26
 #: Exact products of three counts.
 WIDE = "decimal(38, 0)"
 
@@ -33,19 +40,47 @@ def word_windows(docs: DataFrame, size: int, text_col: str = "text", lang_col: s
     return windows.select("lang", *[F.coalesce(f"w{i + 1}", F.lit("")).alias(f"w{i + 1}") for i in range(size)])
 
 
+def _cell(first: str, second: str) -> Column:
+    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_CELLS))
+
+
+def frequent_pairs(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The hash values that ``least`` or more word pairs share, as rows of 64 bits: (block, bits).
+
+    No frequent pair is missing; a rare one may share its hash value with others. There are at most
+    ``PAIR_CELLS`` / 64 rows, whatever the size of the corpus.
+    """
+    pairs = word_windows(docs, 2, text_col, lang_col).where("w2 <> ''").groupBy(_cell("w1", "w2").alias("cell")).count()
+    bit = F.expr("shiftleft(1L, CAST(cell % 64 AS INT))")
+    return pairs.where(F.col("count") >= least).groupBy(F.expr("cell DIV 64").alias("block")).agg(F.bit_or(bit).alias("bits"))
+
+
 def phrase_counts(docs: DataFrame, size: int, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """How often each phrase of up to ``size`` words stands in each language: (lang, phrase, n_words, n).
 
     Phrases below ``least`` are left out. A phrase of no words stands for all words of its language.
     """
     columns = [f"w{i + 1}" for i in range(size)]
-    windows = word_windows(docs, size, text_col, lang_col).groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("n"))
-    # Padding is at the end only, so a window whose last word is there is a phrase of full length.
-    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"))
-    n_words = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in columns), F.lit(0))
-    last = F.coalesce(*reversed(columns))
-    counted = summed.where(F.col("lang").isNotNull()).where((n_words == 0) | ((last != "") & (F.col("n") >= least)))
-    return counted.select("lang", F.concat_ws(" ", *columns).alias("phrase"), n_words.alias("n_words"), "n")
+    windows = word_windows(docs, size, text_col, lang_col)
+    pairs = F.broadcast(store(frequent_pairs(docs, least, text_col, lang_col), "pairs"))
+    for first, second in zip(columns, columns[1:]):
+        # Once a window is cut, its next pair starts with no word and is cut as well.
+        found = windows.withColumn("cell", _cell(first, second)).join(pairs, F.expr("cell DIV 64") == F.col("block"), "left")
+        frequent = (F.col(first) != "") & (F.getbit("bits", F.expr("CAST(cell % 64 AS INT)")) == 1)
+        windows = found.withColumn(second, F.when(frequent, F.col(second)).otherwise("")).select("lang", *columns)
+    # One string per window takes half the room of a column per word.
+    window = F.rtrim(F.concat_ws(" ", *columns))
+    counted = windows.groupBy("lang", window.alias("phrase")).agg(F.count(F.lit(1)).alias("n"))
+    words = F.split("phrase", " ")
+    # Tested above the counts, so that both uses of them share one count of the windows.
+    longest = only_where(counted, F.size(words) == size).select("lang", "phrase", F.lit(size).alias("n_words"), "n")
+
+    starts = [F.coalesce(F.get(words, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns[:-1])]
+    summed = counted.select("lang", "n", *starts).rollup("lang", *columns[:-1]).agg(F.sum("n").alias("n"))
+    n_words = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in columns[:-1]), F.lit(0))
+    whole = (n_words == 0) | (F.coalesce(*reversed(columns[:-1])) != "")  # padding is at the end only
+    shorter = summed.where(F.col("lang").isNotNull() & whole).select("lang", F.concat_ws(" ", *columns[:-1]).alias("phrase"), n_words.alias("n_words"), "n")
+    return longest.union(shorter).where((F.col("n_words") == 0) | (F.col("n") >= least))
 
 
 def _part(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -67,9 +102,7 @@ def collocations(
     Returns (lang, rank, phrase, a, l, r, n, score), with ``n`` all words of the language. Ranks go by score
     and ``a`` from the top, then by phrase. Texts that are null or have no words add nothing.
     """
-    path = work_dir(docs.sparkSession, "phrases")
-    phrase_counts(docs, size, least, text_col, lang_col).write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
+    counts = store(phrase_counts(docs, size, least, text_col, lang_col), "phrases")
     words = F.split("phrase", " ")
     phrases = counts.where("n_words >= 2").select("lang", "phrase", "n_words", F.col("n").alias("a"))
 

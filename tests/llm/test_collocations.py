@@ -48,8 +48,8 @@ def test_collocations_equal_single_counts(spark, data_dir, size, least, percent,
 
 def test_counts_whose_product_passes_64_bits(spark):
     # 1000000 * a * a is 1.6e19 here, more than a long can hold.
-    text = "a b\n" * 4_000_000
-    (row,) = collocations(spark.createDataFrame([(text, "en", 0, "x")], SCHEMA)).collect()
+    text = "a b\n" * 10_000
+    (row,) = collocations(spark.createDataFrame([(text, "en", 0, "x")] * 400, SCHEMA)).collect()
     assert (row.phrase, row.a, row.n, row.score) == ("a b", 4_000_000, 8_000_000, 1_000_000)
 
 
