@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -114,8 +115,32 @@ def test_license_notices(spark):
     assert got[5][5:] == ("", 0.0)
     assert got[6][1] == 0
     assert got[7][2] == 1
-    assert licenses.evaluate_expression("a AND b OR mit")[1] == 1.0
-    assert licenses.evaluate_expression("AND") is None
+    assert licenses.evaluate_expression(b"a AND b OR mit")[1] == 1.0
+    assert licenses.evaluate_expression(b"AND") is None
+
+
+def test_license_notices_equal_brute_force():
+    rng = np.random.default_rng(11)
+    parts = ["under", "the", "MIT", "License", "apache", "license", "version", "2", "cc", "by", "nc", "\u00e9", "x"]
+    phrases = {tuple(p.split()): label for p, label in {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}.items()}
+    automaton = licenses.phrase_automaton()
+    for _ in range(300):
+        picked = [p for i in rng.integers(0, 6, 12) for p in (list(phrases)[i] if i < 3 else [parts[rng.integers(0, len(parts))]])]
+        text = "".join(word + rng.choice([" ", "-", ", ", "\n"]) for word in picked)
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())
+        found = [(i, label) for i in range(len(words)) for phrase, label in phrases.items() if words[i : i + len(phrase)] == [w.encode() for w in phrase]]
+        places = [i for i, _ in found]
+        got = licenses.scan_text(text, automaton)
+        assert got[:5] == (len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in found})))
+
+
+@pytest.mark.parametrize("end", ["\n", " "])
+def test_license_tags_take_time_in_proportion_to_the_text(end):
+    text = f"SPDX-License-Identifier: MIT OR{end}under the mit license{end}" * 70_000  # 4 MB
+    start = time.monotonic()
+    found = licenses.scan_text(text, licenses.phrase_automaton())
+    assert time.monotonic() - start < 20
+    assert found[:4] == (9 * 70_000, 70_000, 5, 9 * 70_000 - 4)
 
 
 def test_frequent_lines(spark):
@@ -211,16 +236,65 @@ def test_shared_phrases_and_copied_pages_keep_their_text(spark):
     assert got == {i: page[3:-4].strip() for i, _, page in rows}
 
 
+def main_texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
+
+
 def test_notices_inside_articles_are_found(spark):
     notice = "<p>Share this story with all your friends and family today</p>"
-    rows = [(i, f"http://h.org/{i}", f"<main><p>{prose(1300 + i, 40)}</p>{notice}</main>") for i in range(10)]
+    rows = [(i, f"http://h.org/{i}", f"<main><h1>News</h1><p>{prose(1300 + i, 40)}</p>{notice}</main>") for i in range(10)]
     rows += [(100 + i, f"http://h.org/{i}?copy", f"<main><p>{prose(1400, 90)}</p></main><p>{prose(1500 + i, 9)}</p>") for i in range(5)]
-    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {i: prose(1300 + i, 40) for i in range(10)} | {100 + i: f"{prose(1400, 90)} {prose(1500 + i, 9)}" for i in range(5)}
+    assert main_texts(spark, rows) == {i: f"News {prose(1300 + i, 40)}" for i in range(10)} | {100 + i: prose(1400, 90) for i in range(5)}
+
+
+def test_menus_never_cut_into_the_article(spark):
+    menu = "<div>Home News Sports Weather Travel Food Music Books The</div>"
+    rows = [(i, f"http://h.org/{i}", f"{menu}<div>The {prose(1600 + i, 30)}</div>") for i in range(10)]
+    assert main_texts(spark, rows) == {i: f"The {prose(1600 + i, 30)}" for i in range(10)}
+
+
+@pytest.mark.parametrize("start,end", [
+    ('<div class="site has-sidebar">', "</div>"), ('<div class="post share-enabled"><h1>T</h1>', "</div>"), ("<form action='/'>", "</form>"),
+    ('<div class="widget"><main>', "</main></div>"), ('<div id="social"><article>', "</article></div>"),
+])
+def test_wrappers_are_no_asides(spark, start, end):
+    body = f"<p>{prose(1700, 80)}</p><div class='share'>Tell others</div>"
+    page = f"<nav>Home</nav>{start}{body}{end}<div class='comments'>{prose(1701, 30)}</div><footer>f</footer>"
+    title = "T " if "<h1>" in start else ""
+    text = main_texts(spark, [(1, "http://h.org/", page.replace("<div class='comments'>", "<div class='comments'><h1>Comments</h1>"))])[1]
+    assert text == title + prose(1700, 80)
+
+
+def test_pages_built_from_known_parts(spark):
+    """The text is exactly that of the parts that belong to the article, in order."""
+    rng = np.random.default_rng(17)
+    rows, expected = [], {}
+    for i in range(200):
+        host = f"site{i % 3}.org"
+        notice = f"<p>{host} will use your data to make this page better</p>"
+        kept = [(f"<h{1 + n % 3}>News &amp; more</h{1 + n % 3}>", "News & more") if n % 4 == 0 else (f"<p>{prose(2000 + i * 9 + n, 25)}</p>", prose(2000 + i * 9 + n, 25)) for n in range(rng.integers(2, 8))]
+        cut = ["<div class='ad'>Buy now</div>", "<script>x</script>", notice, "<aside>See also</aside>", "<ul class='share-links'><li>Mail</li></ul>"]
+        parts = [part for part, _ in kept]
+        for part in rng.permutation(cut)[: rng.integers(3, 6)]:
+            parts.insert(rng.integers(1, len(parts) + 1), str(part))
+        if notice not in parts:
+            parts.append(notice)
+        wrap = [("<article>", "</article>"), ("<div class='text'>", "</div>"), ("", "")][i % 3]
+        rows.append((i, f"http://{host}/{i}", f"<header>Site</header><nav><a>Home</a></nav>{wrap[0]}{' '.join(parts)}{wrap[1]}<footer>f</footer>"))
+        expected[i] = " ".join(text for _, text in kept)
+    assert main_texts(spark, rows) == expected
+
+
+def test_long_and_deeply_nested_pages():
+    start = time.monotonic()
+    deep = html_text.page_blocks("<div>" * 100_000 + "x" + "</section></div>" * 100_000 + "<p>y" * 100_000)
+    assert len(deep) == 100_001 and time.monotonic() - start < 20
 
 
 def test_empty_tables(spark):
     none = documents(spark, [])
+    assert main_texts(spark, []) == {}
     assert remove_repeated(none).count() == 0
     assert similar_documents(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
