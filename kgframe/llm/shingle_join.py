@@ -104,7 +104,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -
 
     left = chosen.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
     right = chosen.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b")
+    if pairs.count() <= BROADCAST_IDS // 2:  # then the first set of a pair moves once, to the second one
+        pairs = F.broadcast(pairs)
+    return left.join(pairs, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
