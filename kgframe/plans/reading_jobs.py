@@ -11,10 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgframe.operators import registry
+from kgframe.operators import charges, registry
 from kgframe.operators.clean_readings import (
     KEY,
     acceptable,
+    clean_readings,
     discharge_kpis,
     latest_corrections,
     period_start,
@@ -127,3 +128,14 @@ def kpi_refresh(spark: SparkSession, tables_dir: str, last_run: str = LAST_RUN,
 def model_kpis(spark: SparkSession, tables_dir: str, period: str = "1D", as_of: str = AS_OF) -> DataFrame:
     """KPIs per device model and site, each reading under the registry entry valid at its time."""
     return registry.model_kpis(table(spark, tables_dir, "readings"), table(spark, tables_dir, "device_records"), period, as_utc(as_of))
+
+
+def charge_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ampere-hours per device, metric and day."""
+    return charges.charge_balance(clean_readings(table(spark, tables_dir, "readings")))
+
+
+def device_registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that send without being registered, were registered too late or never send."""
+    clean = store(clean_readings(table(spark, tables_dir, "readings")).select(*KEY), "clean")
+    return charges.registry_audit(clean, table(spark, tables_dir, "device_records"))
