@@ -27,7 +27,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network, trained on the labelled ones, rejects."""
     network = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, network, score_col="quality_score").where(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+    return quality.score_quality(docs, network, score_col="__quality").where(F.col("__quality") >= LEAST_QUALITY).drop("__quality")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mix = mixing.mix_sources(rows, row_col="__row").where("taken > 0").select("__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
     taken = rows.join(mix, "__row")
     texts = mixing.take_words(F.col("text"), F.col("__size"), F.col("__taken"))
-    return _with_text(taken.withColumn("text_taken", F.explode(texts)), F.col("text_taken")).select(*docs.columns)
+    return _with_text(taken.withColumn("__text", F.explode(texts)), F.col("__text")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
