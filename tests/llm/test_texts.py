@@ -328,6 +328,19 @@ def test_pipeline_keeps_rows_apart_whatever_their_ids(spark):
     assert sorted(r.text for r in mixed.collect()) == sorted(text for _, text, _ in rows)
 
 
+def test_pipeline_keeps_further_columns(spark, data_dir):
+    import corpus_pipeline
+
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    further = {name: F.col("doc_id") for name in ("quality_score", "text_taken", "score", "row", "id", "taken")}
+    for stage in (corpus_pipeline.keep_good_texts, corpus_pipeline.mix_sources):
+        for rows in (docs.withColumns(further), docs.withColumns(further).limit(0)):
+            kept = stage(spark, rows, folder)
+            assert set(kept.columns) == set(rows.columns)
+            assert all(kept.where(F.col(name) != F.col("doc_id")).isEmpty() for name in further)
+
+
 def test_digests(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
