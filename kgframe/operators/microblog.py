@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kgframe.functions.terms import BLANK, IRI, LITERAL, RDF_TYPE, SUBJECT_COLUMNS
 from kgframe.functions.xsd import to_boolean, to_double, to_long, to_unsigned
 from kgframe.operators.profile import top_k
+from kgframe.operators.readings import TS_LIMIT
 from kgframe.session import ensure_checkpoints
 
 ONTOLOGY = "http://example.org/mb/ontology#"
@@ -121,6 +123,28 @@ def top_hashtags(g: DataFrame, k: int = 10, ns: str = ONTOLOGY) -> DataFrame:
     return top_k(counts, k, [F.col("n_tweets").desc(), F.col("hashtag")]).select("rank", "hashtag", "n_tweets")
 
 
+def hashtag_trends(tweets: DataFrame, seconds: int = 7 * 86400) -> DataFrame:
+    """Per period, here a week, and hashtag: its tweets, those of the period before, the change and its rank.
+
+    ``tweets`` is a :func:`tweet_table`. A hashtag's last period is followed by one with no tweets. Ranks go
+    from the greatest change down, and equal changes share one. Few changes are distinct, so only these are
+    put in order.
+    """
+    dated = tweets.where(F.col("created_ms") < TS_LIMIT * 1000)
+    period = F.floor(F.col("created_ms") / (seconds * 1000)).cast("long")
+    counts = dated.select(period.alias("period"), F.explode("hashtags").alias("hashtag")).groupBy("period", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    now = F.struct("period", F.col("n").alias("n_tweets"), none.alias("n_before"))
+    later = F.struct((F.col("period") + 1).alias("period"), none.alias("n_tweets"), F.col("n").alias("n_before"))
+    both = counts.select("hashtag", F.inline(F.array(now, later))).groupBy("period", "hashtag").agg(F.sum("n_tweets").alias("n_tweets"), F.sum("n_before").alias("n_before"))
+    changes = both.withColumn("change", F.col("n_tweets") - F.col("n_before"))
+    greater = Window.partitionBy("period").orderBy(F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = changes.groupBy("period", "change").agg(F.count(F.lit(1)).alias("n")).select("period", "change", (F.coalesce(F.sum("n").over(greater), F.lit(0)) + 1).alias("rank"))
+    return changes.join(ranks, ["period", "change"]).select(
+        F.timestamp_seconds(F.col("period") * seconds).alias("period_start"), "hashtag", "n_tweets", "n_before", "change", "rank"
+    )
+
+
 def hashtag_cooccurrence(g: DataFrame, ns: str = ONTOLOGY) -> DataFrame:
     """Unordered pairs of distinct hashtags found on the same tweet, with the number of such tweets.
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgframe.functions.terms import IRI, LITERAL, TRIPLE_COLUMNS, iri
-from kgframe.operators import graph, stats
+from kgframe.operators import graph, microblog, stats
+from kgframe.operators.disjoint import contradictions
 from kgframe.operators.microblog import ONTOLOGY
+from kgframe.operators.repair import repaired_literals
 from kgframe.plans.graph_queries import FIRST_TWEET, HOT_USER, TRENDING
 from kgframe.plans.tables import statements, table
 from kgframe.session import join_path, work_dir
@@ -90,15 +92,42 @@ def export_graph(g: DataFrame, path: str) -> None:
     with_global_blank_nodes(g).select(ntriples_line().alias("value")).distinct().write.text(path)
 
 
+def _all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statements of the dataset's N-Triples and RDF/XML files together."""
+    columns = ["file_name", *TRIPLE_COLUMNS]
+    return statements(spark, tables_dir).select(*columns).union(rdfxml_triples(table(spark, tables_dir, "rdf_docs")).select(*columns))
+
+
 def graph_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The dataset's N-Triples and RDF/XML files merged into one dump; its lines, read back."""
     path = path or work_dir(spark, "graph-export")
-    columns = ["file_name", *TRIPLE_COLUMNS]
-    documents = rdfxml_triples(table(spark, tables_dir, "rdf_docs"))
-    export_graph(statements(spark, tables_dir).select(*columns).union(documents.select(*columns)), path)
+    export_graph(_all_files(spark, tables_dir), path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that gain or lose tweets from week to week, over all graph files."""
+    return microblog.hashtag_trends(microblog.tweet_table(_all_files(spark, tables_dir)))
+
+
+def graph_repair(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """The dataset's statements with their literals repaired, written under ``base/valid=true``; statements
+    whose literal cannot be repaired are set aside under ``base/valid=false``."""
+    base = base or work_dir(spark, "graph-repair")
+    repaired = repaired_literals(statements(spark, tables_dir).select("file_name", "line_no", *TRIPLE_COLUMNS))
+    repaired.write.partitionBy("valid").parquet(base)
+    return spark.read.schema(repaired.schema).parquet(base).where("valid").drop("valid")
+
+
+def graph_consistency(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Disjoint classes of the dataset's graph and how many resources have both; these resources are written
+    to ``base``."""
+    base = base or work_dir(spark, "graph-consistency")
+    report, found = contradictions(with_global_blank_nodes(statements(spark, tables_dir)))
+    found.write.parquet(base)
+    return report
+
+
 HAS = {name: ONTOLOGY + name for name in ("hasId", "hasUser", "hasCoordinates", "hasHashtag")}
 
 
