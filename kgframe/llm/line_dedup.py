@@ -2,13 +2,13 @@
 
 For every host, the share of its pages that hold a line is the line's frequency relative to the
 site. Menus, notices and slogans stand on a large share of a site's pages; sentences of an article
-do not. Neither do the lines of a page that was copied many times with small edits: near copies of a
-page, found by their shingles, count as one page. Pages become arrays of line hashes, the hashes are
-counted per host with map-side partial sums, and the few frequent ones of each host go back to its
-pages in one join.
+do not. Neither should the lines of a page that was copied many times with small edits. So a page has a say
+only if it holds text of its own: lines that are neither common on the host nor an edited form of such
+a line. A page with a long menu and a short text counts, its thirtieth copy with another word does not.
 
-A host's list of frequent lines is short whatever the number of pages: if pages have ``m`` distinct
-lines on average, at most ``m / ratio`` lines can stand on more than ``ratio`` of them.
+Lines become hashes, which are counted per host with map-side partial sums. The few common ones of each
+host go back to its pages in a join. A host's list of common lines is short whatever the number of pages: if
+pages have ``m`` distinct lines on average, at most ``m / ratio`` lines can stand on more than ``ratio`` of them.
 """
 
 from __future__ import annotations
@@ -16,53 +16,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgframe.llm.shingle_join import similar_documents
-from kgframe.session import number_rows
+from kgframe.session import store
+
+#: Words at either end of a line by which an edited form of it is known.
+END_WORDS = 4
+#: Share of a page's characters that must be its own for the page to count.
+OWN_SHARE = 0.05
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _bare(line: Column) -> Column:
+    """A line without surrounding white space."""
+    return F.trim(F.regexp_replace(line, r"[\t\r\x0B\f]", " "))
+
+
 def _key(line: Column) -> Column:
     """Hash of a line without surrounding white space; null for a blank line."""
-    bare = F.trim(F.regexp_replace(line, r"[\t\r\x0B\f]", " "))
+    bare = _bare(line)
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _ends(line: Column) -> Column:
+    """Hashes of a line's first and last words."""
+    bare = _bare(line)
+    return F.array(F.xxhash64(F.substring_index(bare, " ", END_WORDS)), F.xxhash64(F.substring_index(bare, " ", -END_WORDS)))
+
+
+def _common(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Per host, the keys on more than ``ratio`` of its ``pages`` (host, page, keys): (host, common)."""
+    # A null key per page stands for the page itself, so that totals and counts come from one aggregation.
+    keys = F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys"))
+    counts = pages.distinct().select("host", keys.alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    totals = counts.where("key IS NULL").select("host", F.col("n").alias("n_pages"))
+    least = F.least(F.col("n_pages") / 2, F.greatest(ratio * F.col("n_pages"), F.lit(min_pages - 1)))
+    return counts.where("key IS NOT NULL").join(totals, "host").where(F.col("n") > least).groupBy("host").agg(F.collect_list("key").alias("common"))
+
+
 def frequent_lines(
     docs: DataFrame, text_col: str = "text", host_col: str = "source", ratio: float = 0.05, min_pages: int = 5
 ) -> DataFrame:
     """Per host, the hashes of lines standing on more than ``ratio`` of its pages: (host, frequent).
 
-    Exact and near copies of a page (five-word shingles, 80 percent in common) count as one page,
-    which has the lines of them all, so that a page copied many times is not taken for a notice.
-    ``min_pages`` is the least number of pages that must hold a line, which protects hosts with a
-    handful of pages. Rows without text or host are not counted.
+    Exact copies of a page count as one, and pages without text of their own do not count. On a host with few
+    pages, a line must stand on ``min_pages`` of them or on more than half. Rows without text or host are not
+    counted.
     """
     texts = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host IS NOT NULL AND text IS NOT NULL")
-    rows = number_rows(texts, "row")
-    # Texts without words are all alike: their page is null.
-    pages = similar_documents(rows, id_col="row", size=5, percent=80).select("row", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("page"))
+    page = F.xxhash64("text").alias("page")
     keys = F.array_compact(F.array_distinct(F.transform(_lines(F.col("text")), _key)))
-    # One key per page stands for the page itself, so that page totals and line counts come from
-    # the same aggregation.
-    counts = (
-        rows.select("row", "host", keys.alias("keys"))
-        .join(pages, "row")
-        .select("host", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("key"))
-        .distinct()
-        .groupBy("host", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    totals = counts.where("key IS NULL").select("host", F.col("n").alias("n_pages"))
-    return (
-        counts.where((F.col("key").isNotNull()) & (F.col("n") >= min_pages))
-        .join(totals, "host")
-        .where(F.col("n") > ratio * F.col("n_pages"))
-        .groupBy("host")
-        .agg(F.collect_set("key").alias("frequent"))
-    )
+    common = store(_common(texts.select("host", page, keys.alias("keys")), ratio, min_pages), "common-lines")
+
+    marked = texts.join(common, "host").select("host", page, "common", _lines(F.col("text")).alias("lines"))
+    found = F.filter("lines", lambda line: F.array_contains("common", _key(line)))
+    ends = marked.select("host", F.explode(F.flatten(F.transform(found, _ends))).alias("end")).distinct()
+    ends = store(ends.groupBy("host").agg(F.collect_list("end").alias("ends")), "line-ends")
+
+    def is_own(line: Column) -> Column:
+        return (_bare(line) != "") & ~F.array_contains("common", _key(line)) & ~F.arrays_overlap("ends", _ends(line))
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
+
+    counted = marked.join(ends, "host").where(size(F.filter("lines", is_own)) > OWN_SHARE * size(F.col("lines")))
+    shared = F.array_distinct(F.transform(F.filter("lines", lambda line: F.array_contains("common", _key(line))), _key))
+    return _common(counted.select("host", "page", shared.alias("keys")), ratio, min_pages).withColumnRenamed("common", "frequent")
 
 
 def mark_frequent_lines(
@@ -75,7 +95,7 @@ def mark_frequent_lines(
     is replaced.
     """
     out = ("kept_text", "n_lines", "n_dropped")
-    frequent = frequent_lines(docs, text_col, host_col, ratio, min_pages).select(
+    frequent = store(frequent_lines(docs, text_col, host_col, ratio, min_pages), "frequent-lines").select(
         F.col("host").alias("__host"), F.col("frequent").alias("__frequent")
     )
     joined = docs.join(frequent, F.col(host_col) == F.col("__host"), "left")

@@ -169,6 +169,15 @@ def test_lines_of_near_copies_are_not_frequent(spark):
     assert got == {i: text.removeprefix("Menu\n") for i, text, _ in rows}
 
 
+def test_long_menus_are_frequent(spark):
+    # Pages that are mostly menu have four fifths of their words in common, but are no copies.
+    menu = "\n".join(prose(850 + i, 15) for i in range(10))
+    rows = [(i, f"{menu}\n{prose(900 + i, 12)}", "site") for i in range(40)]
+    rows += [(100 + i, f"Home\n{prose(1000 + i, 9)}", "small") for i in range(3)] + [(200, "Home\nx", "single"), (201, "a\n" * 100_000 + "b", "site")]
+    got = {r.doc_id: r.kept_text for r in line_dedup.mark_frequent_lines(documents(spark, rows)).collect()}
+    assert got == {i: text.removeprefix(menu + "\n") if i < 100 else text.removeprefix("Home\n") if i < 200 else text for i, text, _ in rows}
+
+
 def test_mix_meets_targets(spark, odd_rows):
     docs = documents(spark, odd_rows[:-1] + [(300 + i, prose(i, 50 + i), "bcd"[i % 3]) for i in range(200)])
     got = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").toPandas()
