@@ -15,6 +15,9 @@ from kgframe.functions.terms import (
     literal,
 )
 from kgframe.operators.books import book_records, genre_summary, latest_books
+from kgframe.operators.charges import charge_balance, registry_audit
+from kgframe.operators.clean_readings import clean_readings
+from kgframe.operators.disjoint import contradictions
 from kgframe.operators.graph import (
     distinct_matches,
     exclude_object,
@@ -30,6 +33,7 @@ from kgframe.operators.graph import (
     predicates,
     subjects,
 )
+from kgframe.operators.inference import rdfs_inference
 from kgframe.operators.logs import classify_logs, log_table, parse_log_lines, stream_counts
 from kgframe.operators.notifications import (
     classify_messages,
@@ -37,6 +41,7 @@ from kgframe.operators.notifications import (
     decode_notifications,
     rejection_counts,
 )
+from kgframe.operators.patterns import Var, match_patterns
 from kgframe.operators.readings import (
     daily_discharge_change,
     day_before,
@@ -50,6 +55,8 @@ from kgframe.operators.readings import (
     period_kpis,
     reading_gaps,
 )
+from kgframe.operators.registry import model_kpis
+from kgframe.operators.repair import repaired_literals
 from kgframe.operators.stats import (
     approx_graph_stats,
     count_objects,
@@ -61,12 +68,14 @@ from kgframe.operators.stats import (
 )
 from kgframe.operators.tables import preview
 from kgframe.operators.text import approx_top_words, sort_fields, split_fields, tokenize, word_counts, word_pairs
+from kgframe.plans.graph_jobs import export_graph
+from kgframe.plans.reading_jobs import load_readings, publish_kpis, refresh_kpis
 from kgframe.plans.text_jobs import kpi_step, token_job
 from kgframe.sinks.files import read_csv, read_entity_json, write_avro, write_csv, write_entity_json, write_parquet, write_run
 from kgframe.sinks.ntriples import write_ntriples
 from kgframe.sources.files import read_avro, read_json, read_parquet
 from kgframe.sources.ntriples import classify_ntriples, parse_ntriples, read_ntriples
-from kgframe.sources.rdfxml import read_rdfxml, rdfxml_triples
+from kgframe.sources.rdfxml import read_rdfxml, read_rdfxml_dump, rdfxml_triples
 from kgframe.sources.text import read_numbered_lines, read_text
 from kgframe.sources.xml import read_xml, xml_records
 
@@ -84,4 +93,6 @@ __all__ = [
     "discharge_quantiles", "latest_per_key", "merge_latest", "encode_notifications", "decode_notifications",
     "classify_messages", "collapse_readings", "rejection_counts", "parse_log_lines", "log_table",
     "classify_logs", "stream_counts", "book_records", "latest_books", "genre_summary",
+    "Var", "match_patterns", "rdfs_inference", "contradictions", "repaired_literals", "export_graph", "read_rdfxml_dump",
+    "clean_readings", "load_readings", "publish_kpis", "refresh_kpis", "model_kpis", "charge_balance", "registry_audit",
 ]
