@@ -31,7 +31,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * unshift[starts]), starts
 
 
-def shingle_sets(texts: Iterable[str | None], size: int, stretch: int = 1_000_000) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], size: int, stretch: int = 250_000) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of every text's ``size``-word shingles.
 
     Letters A-Z count as lower case. A text with fewer words has one shingle of them all; one without

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kgframe.llm import byte_bpe, html_text, licenses, line_dedup, mixing, queries, quality
 from kgframe.llm.repeated_spans import remove_repeated
-from kgframe.llm.shingle_join import similar_documents
+from kgframe.llm.shingle_join import least_difference, possible_pairs, similar_documents, sketch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, key string"
 
@@ -90,6 +90,18 @@ def test_similar_documents_equal_brute_force(spark, odd_rows, size, percent):
     assert got == brute_components(rows, size, percent)
 
 
+def test_sketches_rule_out_different_sets_only(spark):
+    hashes = np.random.default_rng(5).integers(0, 1 << 63, 4000).astype(np.uint64)
+    sets = {1: hashes[:300], 2: hashes[20:300], 3: hashes[200:500], 4: hashes[:250], 5: hashes[1000:4000], 6: hashes[:0]}
+    for a in sets.values():
+        for b in sets.values():
+            assert least_difference(sketch(a), sketch(b)) <= len(np.setxor1d(a, b))
+    known = spark.createDataFrame([(i, len(s), sketch(s)) for i, s in sets.items()], "id long, n long, sketch binary")
+    pairs = spark.createDataFrame([(a, b) for a in sets for b in sets if a < b < 6], "a long, b long")
+    # Only sets that may be similar go on to be compared whole.
+    assert sorted(map(tuple, possible_pairs(pairs, known, 85).collect())) == [(1, 2)]
+
+
 def test_tokens_equal_the_tokenizer_library(spark, odd_rows):
     ranks = byte_bpe.read_ranks(spark, queries.rank_file())
     theirs = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
