@@ -1,6 +1,7 @@
 """Inputs at the edges of the rules: clean and all-bad tables, odd text ends, equal arrival times."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,19 @@ def test_entity_json_keeps_empty_and_odd_keys(spark, tmp_folder):
     assert {(r.metric, r.id) for r in read_entity_json(spark, folder, "message string").collect()} == set(keys)
 
 
+def test_export_writes_one_file_per_device_in_many_tasks(spark, tmp_folder):
+    start = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    readings = spark.range(40 * 30).selectExpr(
+        "cast(id % 40 as string) imei", "'m' metric", f"{start} + 86400 * (id div 40) ts", "1.5D current_discharge", "2D current_charge"
+    )
+    readings.write.parquet(f"{tmp_folder}/readings.parquet")
+    assert device_jobs.notification_export(spark, tmp_folder, base=f"{tmp_folder}/out").count() == 40 * 30
+    files = list(Path(tmp_folder, "out").rglob("*.json"))
+    assert len(files) == len({file.parent for file in files}) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 1  # numbers of the tasks
+    assert sum(len(file.read_text().splitlines()) for file in files) == 40 * 30
+
+
 def test_json_records_are_whole_values(spark, tmp_folder):
     payloads = ['{"a": 1}', '{"a": 2} junk', '{"a": 3}{"a": 4}', '{"a":\n5}', '{"a": "x\ny"}', ""]
     spark.createDataFrame([(p,) for p in payloads], "value string").coalesce(1).write.option("lineSep", "\x1e").text(f"{tmp_folder}/t")
