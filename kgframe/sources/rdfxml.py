@@ -14,6 +14,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,11 @@ _OUT_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("well_formed", T.BooleanType())]
     + [T.StructField("triples", T.ArrayType(TRIPLE_SCHEMA))]
 )
+_OUT_ARROW = pa.schema(
+    {"file_name": pa.string(), "well_formed": pa.bool_(), "triples": pa.list_(pa.struct({c: pa.string() for c in TRIPLE_COLUMNS}))}
+)
+#: Characters of XML parsed at once.
+_STRETCH = 1_000_000
 
 
 def _iri(tag: str) -> str:
@@ -73,20 +79,26 @@ def document_triples(text: str) -> list[tuple] | None:
     return out
 
 
-def _parse_batches(batches):
-    for pdf in batches:
-        names, flags, triples = [], [], []
-        for name, text in zip(pdf["file_name"], pdf["xml"]):
-            rows = document_triples(text) if isinstance(text, str) else None
-            names.append(name)
-            flags.append(rows is not None)
-            triples.append([dict(zip(TRIPLE_COLUMNS, r)) for r in (rows or [])])
-        yield pd.DataFrame({"file_name": names, "well_formed": flags, "triples": triples})
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Results leave after each stretch of XML, since triples take many times the memory of their text."""
+    for batch in batches:
+        parsed, size = [], 0
+        for name, xml in zip(batch.column("file_name"), batch.column("xml")):
+            text = xml.as_py()
+            rows = document_triples(text) if text is not None else None
+            triples = [dict(zip(TRIPLE_COLUMNS, r)) for r in (rows or [])]
+            parsed.append({"file_name": name.as_py(), "well_formed": rows is not None, "triples": triples})
+            size += len(text or "")
+            if size > _STRETCH:
+                yield pa.RecordBatch.from_pylist(parsed, _OUT_ARROW)
+                parsed, size = [], 0
+        if parsed:
+            yield pa.RecordBatch.from_pylist(parsed, _OUT_ARROW)
 
 
 def parse_rdfxml_documents(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Per document: ``file_name``, ``well_formed`` and its ``triples`` as an array of structs."""
-    return docs.select("file_name", F.col(xml_col).alias("xml")).mapInPandas(_parse_batches, _OUT_SCHEMA)
+    return docs.select("file_name", F.col(xml_col).alias("xml")).mapInArrow(_parse_batches, _OUT_SCHEMA)
 
 
 def rdfxml_triples(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
@@ -105,8 +117,8 @@ _HEAD = re.compile(
     r"""(?s)(?:\ufeff|\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*"""
     r"""<((?:[^\s<>/:]+:)?)RDF(?=[\s>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
 )
-#: Tags before which the root must start, and characters of XML parsed at once.
-_HEAD_TAGS, _STRETCH = 1000, 1_000_000
+#: Tags before which the root must start.
+_HEAD_TAGS = 1000
 
 
 def read_rdfxml_dump(spark: SparkSession, path: str) -> DataFrame:

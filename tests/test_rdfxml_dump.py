@@ -1,10 +1,11 @@
 """One large RDF/XML file, read in many pieces, gives the triples of the file parsed as a whole."""
 
+import pyarrow as pa
 import pytest
 
 from kgframe.functions.terms import RDF, TRIPLE_COLUMNS
 from kgframe.plans.rdfxml_jobs import load_rdfxml_dump
-from kgframe.sources.rdfxml import document_triples, read_rdfxml_dump
+from kgframe.sources.rdfxml import _parse_batches, document_triples, read_rdfxml_dump
 
 HEAD = f"""<?xml version='1.0' encoding='UTF-8'?>
 <!-- <r:RDF> -->
@@ -45,3 +46,16 @@ def test_broken_dumps_fail(spark, tmp_folder):
             file.write(text)
         with pytest.raises(Exception, match="rdf:RDF|well-formed"):
             read_rdfxml_dump(spark, f"{tmp_folder}/{name}.rdf").collect()
+
+
+def test_triples_of_many_documents_leave_in_small_batches():
+    text = HEAD + "".join(NODES[i % 4].format(i=i) for i in range(3000)) + "\n</r:RDF>\n"
+    docs = [text] * 20 + [None, "<a>"]
+    batch = pa.RecordBatch.from_pydict({"file_name": [str(i) for i in range(22)], "xml": docs})
+    found = [result.to_pylist() for result in _parse_batches([batch])]
+    assert max(map(len, found)) < 10
+    expected = [tuple(triple) for triple in document_triples(text)]
+    rows = [row for some in found for row in some]
+    assert [row["file_name"] for row in rows] == batch.column("file_name").to_pylist()
+    assert [row["well_formed"] for row in rows] == [True] * 20 + [False] * 2
+    assert all([tuple(t.values()) for t in row["triples"]] == expected for row in rows[:20]) and not rows[20]["triples"] + rows[21]["triples"]
