@@ -60,7 +60,7 @@ class Network:
             out += bits[:, tap : tap + places] @ self.filters[tap]
         return out
 
-    def pooled(self, chunks: np.ndarray, rows: int = 1024) -> np.ndarray:
+    def pooled(self, chunks: np.ndarray, rows: int = 256) -> np.ndarray:
         """The strongest response of every filter in every chunk, in steps of bounded memory."""
         parts = [self.responses(_bits(chunks[i : i + rows])).max(axis=1) for i in range(0, len(chunks), rows)]
         return np.maximum(np.concatenate(parts) + self.offsets, 0)
