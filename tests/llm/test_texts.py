@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from kgframe.llm import byte_bpe, html_text, licenses, line_dedup, mixing, queries, quality
-from kgframe.llm.repeated_spans import remove_repeated
+from kgframe.llm.repeated_spans import remove_repeated, shared_samples
 from kgframe.llm.shingle_join import least_difference, possible_pairs, similar_documents, sketch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, key string"
@@ -59,6 +59,17 @@ def test_repeated_spans_equal_brute_force(spark, odd_rows):
         assert sum(s.end - s.start for s in got[i].removed) == gone.sum()
 
 
+def test_only_the_ends_of_a_repeated_passage_are_compared(spark):
+    passage = prose(6, 2000)
+    rows = [(i, f"{prose(10 + i, 50)} {passage} {prose(20 + i, 50)}") for i in range(4)]
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(4, "id")
+    told = {r.id: r for r in shared_samples(texts, 50, 2).collect()}
+    assert sorted(told) == [0, 1, 2, 3]
+    assert all(len(r.different) <= 8 for r in told.values())
+    assert not told[0].earlier and not told[0].ranges
+    assert all(len(told[i].earlier) > 100 or told[i].ranges for i in (1, 2, 3))
+
+
 def shingles(text, size):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
