@@ -187,8 +187,8 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
             sizes = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             cuts = np.flatnonzero(np.diff(sizes // STRETCH, prepend=0))
             edges = np.unique(np.r_[0, cuts, len(batch)])
-            parts = [encode_stretch([text or "" for text in batch[a:b].to_pylist()]) for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
+            for a, b in zip(edges[:-1], edges[1:]):  # ids leave after each stretch; a whole batch of them takes much memory
+                yield encode_stretch([text or "" for text in batch[a:b].to_pylist()])
 
     return encode_texts(text)
 

@@ -161,14 +161,15 @@ def score_quality(docs: DataFrame, network: Network, text_col: str = "text", sco
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-            out, at = [], 0
-            while at < len(raw):  # about two megabytes of text at a time
-                end, size = at, 0
-                while end < len(raw) and (end == at or size + len(raw[end]) < 2**21):
-                    size, end = size + len(raw[end]), end + 1
-                out.append(network.score(raw[at:end]))
-                at = end
-            yield pd.Series(np.concatenate(out) if out else np.empty(0))
+            out, raw, size = [np.empty(0)], [], 0
+            for text in texts:  # about two megabytes of text at a time
+                raw.append((text or "").encode("utf-8", "surrogatepass"))
+                size += len(raw[-1])
+                if size >= 2**21:
+                    out.append(network.score(raw))
+                    raw, size = [], 0
+            if raw:
+                out.append(network.score(raw))
+            yield pd.Series(np.concatenate(out))
 
     return docs.withColumn(score_col, score(F.col(text_col)))

@@ -124,6 +124,13 @@ def test_tokens_equal_the_tokenizer_library(spark, odd_rows):
         assert bytes(r.back) == (r.text or "").encode()
 
 
+def test_tokens_of_many_long_texts_stay_with_their_text(spark):
+    ranks = byte_bpe.read_ranks(spark, queries.rank_file())
+    rows = [(i, f"text {i} " * (150_000 if i % 3 else 1), "a") for i in range(7)]
+    encoded = documents(spark, rows).coalesce(1).select("text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    assert encoded.where(F.decode(byte_bpe.decode(F.col("ids"), ranks), "UTF-8") == F.col("text")).count() == 7
+
+
 def test_license_notices(spark):
     rows = [
         (1, "x Under the  MIT-License y; under the\nmit license", "a"), (2, None, "a"), (3, "licensed CC BY-NC 4.0. Apache License, Version 2.0", "a"),
