@@ -75,14 +75,16 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        joins = {
-            (ranks[piece[:i]] << 32) | ranks[piece[i:]]: rank
+        found = (
+            ((ranks[piece[:i]] << 32) | ranks[piece[i:]], rank)
             for piece, rank in ranks.items()
             for i in range(1, len(piece))
             if piece[:i] in ranks and piece[i:] in ranks
-        }
-        self.pairs = np.array(sorted(joins), np.int64)
-        self.joined = np.array([joins[pair] for pair in self.pairs.tolist()] + [NO_RANK], np.int32)
+        )
+        joins = np.fromiter(found, np.dtype([("pair", np.int64), ("joined", np.int32)]))
+        order = joins["pair"].argsort()
+        self.pairs = joins["pair"][order]
+        self.joined = np.append(joins["joined"][order], np.int32(NO_RANK))
         self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -131,8 +133,8 @@ class Merges:
         rest = [i for i, rank in enumerate(whole) if rank < 0]
         rest.sort(key=lambda i: len(words[i]))  # rows of like length waste little room
         n_short = sum(len(words[i]) <= LONG for i in rest)
-        for at in range(0, n_short, 16_384):
-            ids, n = self.fold([words[i] for i in rest[at : min(at + 16_384, n_short)]])
+        for at in range(0, n_short, 4096):
+            ids, n = self.fold([words[i] for i in rest[at : min(at + 4096, n_short)]])
             parts.append(ids), counts.append(n)
         for i in rest[n_short:]:
             ids = _merge_long_word(words[i], self.ranks)

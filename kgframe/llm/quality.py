@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,18 +158,18 @@ def score_quality(docs: DataFrame, network: Network, text_col: str = "text", sco
     A null text scores as an empty one. An existing ``score_col`` is replaced.
     """
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out, raw, size = [np.empty(0)], [], 0
-            for text in texts:  # about two megabytes of text at a time
-                raw.append((text or "").encode("utf-8", "surrogatepass"))
+            for text in texts.cast(pa.binary()):  # about two megabytes of text at a time
+                raw.append(text.as_py() or b"")
                 size += len(raw[-1])
                 if size >= 2**21:
                     out.append(network.score(raw))
                     raw, size = [], 0
             if raw:
                 out.append(network.score(raw))
-            yield pd.Series(np.concatenate(out))
+            yield pa.array(np.concatenate(out))
 
     return docs.withColumn(score_col, score(F.col(text_col)))

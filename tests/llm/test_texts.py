@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -131,6 +132,20 @@ def test_tokens_of_many_long_texts_stay_with_their_text(spark):
     assert encoded.where(F.decode(byte_bpe.decode(F.col("ids"), ranks), "UTF-8") == F.col("text")).count() == 7
 
 
+def test_pipeline_sends_few_texts_to_python_at_once(spark, monkeypatch):
+    import corpus_pipeline
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    monkeypatch.setattr(corpus_pipeline.byte_bpe, "encode", lambda text, ranks: batch_bytes(text))
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = corpus_pipeline.encode_texts(spark, docs, "").agg(F.count("tokens"), F.max("tokens")).first()
+    spark.conf.unset(corpus_pipeline.BATCH_LIMIT)
+    assert sizes[0] == 2000 and sizes[1] < 4_000_000
+
+
 def test_license_notices(spark):
     rows = [
         (1, "x Under the  MIT-License y; under the\nmit license", "a"), (2, None, "a"), (3, "licensed CC BY-NC 4.0. Apache License, Version 2.0", "a"),
