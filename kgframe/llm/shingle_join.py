@@ -4,14 +4,15 @@ Documents with equal sets are one from the start. For the others, shingles are o
 common. If two sets overlap enough, they share a shingle among the first few of each; only those
 first shingles leave a document's task.
 
-1. Groups: each document is compared with one hub, the document that leads most of its first
-   shingles. Documents that prove similar form groups.
+1. Groups: each document is compared with its hubs, the documents that lead its first shingles.
+   Documents that prove similar form groups. One hub would not do: it may itself be an outlier of a
+   large group, whose other documents would then all have to be compared with each other.
 2. Token-group matrix: for every first shingle and group, the matrix keeps the least position and the
    range of set sizes in the group, the union of what its documents could contribute.
 3. Two groups that share a shingle can hold a similar pair only if the overlap bound from the matrix
    reaches the threshold. Only such groups are opened, and their documents compared.
 
-A thousand near copies thus cost a thousand comparisons with a hub, not a million with each other.
+A thousand near copies thus cost a few thousand comparisons with hubs, not a million with each other.
 The order by frequency comes from counts over all shingles in a table of fixed size.
 
 Sets are large, so a pair is first judged by sketches of two to four bits a shingle. They bound from below
@@ -203,9 +204,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     common = stored(common.where("id <> hub.id OR next IS NOT NULL").drop("next"), "tokens")
 
     led = common.where(F.col("id") != F.col("hub.id")).where(_may_overlap(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at"), percent))
-    hubs = led.groupBy("id", F.col("hub.id").alias("hub")).count().groupBy("id").agg(F.max_by("hub", "count").alias("hub"))
     # Copies follow their first document without a comparison.
-    hubs = hubs.join(copies.select("id"), "id", "left_anti").select(F.col("id").alias("a"), F.col("hub").alias("b")).checkpoint()
+    hubs = led.join(copies.select("id"), "id", "left_anti").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct().checkpoint()
     links = similar_pairs(hubs, known, texts, size, percent).union(copies.toDF("a", "b")).checkpoint()
 
     groups = link_components(links).select(F.col("id").alias("member"), "component")

@@ -102,6 +102,25 @@ def test_similar_documents_equal_brute_force(spark, odd_rows, size, percent):
     assert got == brute_components(rows, size, percent)
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    template, rows = prose(31, 150).split(), []
+    for n in range(240):  # made-up copies with up to five words changed; many are too different from most others
+        changed = list(template)
+        for at in np.random.default_rng(n).integers(0, 150, n % 6):
+            changed[at] = f"edit{n % 97}"
+        rows.append((n, " ".join(changed), "d"))
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return possible_pairs(pairs, *rest)
+
+    monkeypatch.setattr("kgframe.llm.shingle_join.possible_pairs", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(spark, rows)).collect()}
+    assert got == brute_components(rows, 5, 80)
+    assert sum(compared) <= 3 * len(rows), compared
+
+
 def test_sketches_rule_out_different_sets_only(spark):
     hashes = np.random.default_rng(5).integers(0, 1 << 63, 4000).astype(np.uint64)
     sets = {1: hashes[:300], 2: hashes[20:300], 3: hashes[200:500], 4: hashes[:250], 5: hashes[1000:4000], 6: hashes[:0]}
