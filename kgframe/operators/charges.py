charge_balance: work out each day by itself, after one shuffle

Symptom: charge_balance wrote 143 MB of shuffle data for 19 MB of readings, and read them again.
Evidence: readings were read twice and shuffled by time, by six-hour stretch and by day; the first reading of every stretch was shuffled three times more to find the reading that follows.
Fix: a reading shortly before midnight is also sent to the next day. Corrections, following readings and sums then all work on one device, metric and day, so readings are shuffled once and nothing is joined.
Effect: at 1 GB of input CPU 502 -> 265 s, shuffle 1.66 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.19 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 1613 -> 710 s, shuffle 10.22 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.13 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 395 -> 274 s, shuffle 1.49 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.19 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 352 -> 436 MB.

@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kgframe.operators.readings import utc_day
 
 DAY = 86400
+#: Seconds for which a reading's currents hold if no other reading follows.
+HOLD = 21600
 
 
-def charge_balance(clean: DataFrame, hold: int = 21600) -> DataFrame:
+def held_days(hold: int = HOLD) -> Column:
+    """The UTC days, counted from 1970, on which the currents of a reading may hold."""
+    return F.sequence(F.floor(F.col("ts") / DAY), F.floor((F.col("ts") + hold - 1) / DAY))
+
+
+def charge_balance(clean: DataFrame, hold: int = HOLD) -> DataFrame:
     """Per device, metric and UTC day: seconds covered, and ampere-hours discharged and charged.
 
     A reading's currents hold until the next reading of the same device and metric, for ``hold`` seconds at
-    most, and are shared out at midnight. ``clean`` holds one reading per (imei, metric, ts).
+    most, and are shared out at midnight. ``clean`` holds one reading per (imei, metric, ts), or one for each
+    of its :func:`held_days`, in the column ``day``.
 
-    Readings are put in order within stretches of ``hold`` seconds. Only the first reading of each stretch
-    is compared across stretches, so that no task sorts a device's whole history.
+    A reading shortly before midnight counts among those of the next day, too. So every day is worked out by
+    itself, and no task sorts a device's whole history.
     """
-    stretches = clean.withColumn("stretch", F.floor(F.col("ts") / hold))
-    firsts = stretches.groupBy("imei", "metric", "stretch").agg(F.min("ts").alias("first_ts"))
-    following = F.lead("first_ts").over(Window.partitionBy("imei", "metric").orderBy("stretch"))
-    firsts = firsts.select("imei", "metric", "stretch", following.alias("following"))
-    inside = F.lead("ts").over(Window.partitionBy("imei", "metric", "stretch").orderBy("ts"))
-    until = F.least(F.coalesce("inside", "following"), F.col("ts") + hold)  # a missing value counts as latest
-    held = stretches.withColumn("inside", inside).join(firsts, ["imei", "metric", "stretch"]).withColumn("until", until)
-
-    days = F.sequence(F.floor(F.col("ts") / DAY), F.floor((F.col("until") - 1) / DAY))
-    parts = held.select("*", F.explode(days).alias("day"))
-    seconds = F.least("until", (F.col("day") + 1) * DAY) - F.greatest("ts", F.col("day") * DAY)
-    return parts.withColumn("seconds", seconds).groupBy("imei", "metric", utc_day(F.col("day") * DAY).alias("day")).agg(
+    known = clean.where(F.col("imei").isNotNull() & F.col("metric").isNotNull())
+    parts = known if "day" in clean.columns else known.withColumn("day", F.explode(held_days(hold)))
+    following = F.lead("ts").over(Window.partitionBy("imei", "metric", "day").orderBy("ts"))
+    until = F.least(following, F.col("ts") + hold, (F.col("day") + 1) * DAY)  # a missing value counts as latest
+    held = parts.withColumn("seconds", until - F.greatest("ts", F.col("day") * DAY)).where("seconds > 0")
+    days = held.groupBy("imei", "metric", "day").agg(
         F.sum("seconds").alias("covered_seconds"),
         (F.sum(F.col("current_discharge") * F.col("seconds")) / 3600).alias("discharged_ah"),
         (F.sum(F.col("current_charge") * F.col("seconds")) / 3600).alias("charged_ah"),
     )
+    return days.withColumn("day", utc_day(F.col("day") * DAY))
 
 
 def registry_audit(clean: DataFrame, records: DataFrame) -> DataFrame:

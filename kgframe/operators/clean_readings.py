@@ -26,15 +26,24 @@ def acceptable() -> Column:
     return F.coalesce(present, F.lit(False))
 
 
-def latest_corrections(readings: DataFrame) -> DataFrame:
+def latest_corrections(readings: DataFrame, key: list[str] = KEY) -> DataFrame:
     """One reading per device, metric and time: the one received last, then the greater currents."""
-    latest = readings.groupBy(*KEY).agg(F.max(F.struct(*VALUES)).alias("latest"))
-    return latest.select(*KEY, "latest.current_discharge", "latest.current_charge", "latest.received_at")
-
-
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """The usable readings, repaired, each at its latest correction."""
-    return latest_corrections(repair_readings(readings).where(acceptable()))
+    latest = readings.groupBy(*key).agg(F.max(F.struct(*VALUES)).alias("latest"))
+    return latest.select(*key, "latest.current_discharge", "latest.current_charge", "latest.received_at")
+
+
+def clean_readings(readings: DataFrame, days: Column | None = None) -> DataFrame:
+    """The usable readings, repaired, each at its latest correction.
+
+    ``days`` is for steps that work by day: an array of the days that need a reading, computed from its
+    ``ts``. The reading then comes once for each of them, with the column ``day``. All readings of a device,
+    metric and day meet in one task, so those steps need no further shuffle.
+    """
+    usable = repair_readings(readings).where(acceptable())
+    if days is None:
+        return latest_corrections(usable)
+    by_day = usable.withColumn("day", F.explode(days)).repartition("imei", "metric", "day")
+    return latest_corrections(by_day, ["imei", "metric", "day", "ts"])
 
 
 def period_start(period: str) -> Column:

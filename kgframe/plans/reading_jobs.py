@@ -132,7 +132,7 @@ def model_kpis(spark: SparkSession, tables_dir: str, period: str = "1D", as_of:
 
 def charge_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ampere-hours per device, metric and day."""
-    return charges.charge_balance(clean_readings(table(spark, tables_dir, "readings")))
+    return charges.charge_balance(clean_readings(table(spark, tables_dir, "readings"), charges.held_days()))
 
 
 def device_registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
