notification_stream_ingest: tell a JSON object or list by a cast

Symptom: checking and unpacking the messages took 13.0 of the 46.7 CPU seconds that tasks spent on 61,181 messages.
Evidence: whether a value is an object or a list was read from its full type. To tell that, Spark works out and merges the types of all elements, for the whole message, its data and again for each element.
Fix: is_object and is_array now cast the value, which looks at its outside only. Log records and batch ingests use the same tests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 507 s, shuffle 0.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.66 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1860 -> 1351 s, shuffle 2.25 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.88 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 972 -> 570 s, shuffle 0.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.66 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -39,12 +39,15 @@ def field(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+# type_of() of an object or array works out the types of all that it holds. A cast looks at the outside only.
+
+
 def is_object(value: Column) -> Column:
-    return F.coalesce(F.startswith(type_of(value), F.lit("OBJECT")), F.lit(False))
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def is_array(value: Column) -> Column:
-    return F.coalesce(F.startswith(type_of(value), F.lit("ARRAY")), F.lit(False))
+    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
 
 
 def is_string(value: Column) -> Column:

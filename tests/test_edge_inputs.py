@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from kgframe.functions.json_checks import parse
+from kgframe.functions.json_checks import is_array, is_object, parse
 from kgframe.functions.jvm_split import jvm_split
 from kgframe.functions.xsd import to_double, to_iso_date, to_long
 from kgframe.operators import anomalies, books, ontology
@@ -156,3 +156,14 @@ def test_json_records_are_whole_values(spark, tmp_folder):
     spark.createDataFrame([(p,) for p in payloads], "value string").coalesce(1).write.option("lineSep", "\x1e").text(f"{tmp_folder}/t")
     found = read_json(spark, f"{tmp_folder}/t", variant_column="v", line_sep="\x1e").select(F.try_variant_get("v", "$.a", "int").alias("a"))
     assert sorted(r.a or 0 for r in found.collect()) == [0, 0, 0, 0, 1, 5]
+
+
+def test_outer_json_types_do_not_look_inside(spark):
+    objects, arrays = ["{}", '{"a":[]}', '{"a":null}'], ["[]", '[{"a":1},"b",null]']
+    others = [None, "null", "1", "true", '""', '"{}"', '"[]"', "{", '{"a":1} x']
+    value = parse(F.col("text"))
+    rows = spark.createDataFrame([(t,) for t in [*objects, *arrays, *others]], "text string").select("text", is_object(value).alias("o"), is_array(value).alias("a"))
+    got = rows.collect()
+    assert [r.text for r in got if r.o] == objects and [r.text for r in got if r.a] == arrays
+    assert None not in {r.o for r in got} | {r.a for r in got}
+    assert "SchemaOfVariant" not in rows._jdf.queryExecution().executedPlan().toString()
