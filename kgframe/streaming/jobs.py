notification_stream_ingest: write a day's readings to few files

Symptom: most CPU time went into writing and reading very small files.
Evidence: every task of a batch held readings of all its days and wrote a file for each. On 61,181 messages, writing took 13.5 and reading back 16.3 of 45.0 CPU seconds of all tasks, in 470 reading tasks.
Fix: a batch's readings are gathered by day before they are written; a large day is still split among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 507 s, shuffle 0.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.66 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1860 -> 1351 s, shuffle 2.25 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.88 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 972 -> 570 s, shuffle 0.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.66 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -314,7 +314,9 @@ def start_notification_ingest(msgs: DataFrame, checkpoint: str, output: str, com
             _batch_folder(join_path(output, "quarantine"), batch_id)
         )
         fresh = _latest_readings(readings_of(classified.where(F.col("status") == "accepted")))
-        fresh.withColumn("day", _day()).write.mode("overwrite").partitionBy("day").parquet(_batch_folder(join_path(output, "changes"), batch_id))
+        # Readings of one day meet in few files; a large day is still written by several tasks.
+        by_day = fresh.withColumn("day", _day()).hint("rebalance", "day")
+        by_day.write.mode("overwrite").partitionBy("day").parquet(_batch_folder(join_path(output, "changes"), batch_id))
         classified.unpersist()
         if (batch_id + 1) % compact_every == 0:
             compact_readings(batch.sparkSession, output, batch_id)

@@ -56,6 +56,21 @@ def test_notification_stream_upsert_equals_batch(spark, tmp_folder, compact_ever
     assert ("a", "m", 100, 5.0, 6.0) in got
 
 
+def test_a_batch_writes_one_file_for_each_day(spark, tmp_folder):
+    # Messages made up for the test: forty devices that send at the start of three days.
+    data = ",".join(f'{{"timestamp":{day * 86400},"currentDischarge":1,"currentCharge":2}}' for day in range(3))
+    rows = [(i, T0, f'{{"imei":"{i}","metric":"m","data":[{data}]}}') for i in range(40)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # as if every shuffle partition were large
+    try:
+        output = _run_twice(spark, spark.createDataFrame(rows, "msg_id long, received_at timestamp, payload string"), tmp_folder, jobs.start_notification_ingest)
+    finally:
+        spark.conf.unset(merging)
+    found = [os.path.dirname(path) for path in glob.glob(f"{output}/changes/*/*/*.parquet")]
+    assert len(found) == len(set(found)) == 4 * 3
+    assert jobs.notification_ingest_result(spark, output).count() == 120
+
+
 def _files(folder):
     return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
 
