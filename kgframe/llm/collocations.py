@@ -23,8 +23,10 @@ from kgframe.session import store
 #: Marks that no phrase crosses, and what separates words between them.
 PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]+"
 WORD_GAPS = r"[ \t]+"
-#: Hash values of word pairs. More of them cut more windows of a very large corpus, whose table of frequent
-#: pairs then takes more memory: one bit each, in rows of 64.
+#: Hash values by which word pairs are counted. With few of them, rare pairs of a large corpus would share one
+#: and seem frequent together.
+PAIR_HASHES = 2**32
+#: Places in the table of frequent pairs: one bit each, in rows of 64. A pair's place follows from its hash value.
 PAIR_CELLS = 2**26
 #: Exact products of three counts.
 WIDE = "decimal(38, 0)"
@@ -40,19 +42,20 @@ def word_windows(docs: DataFrame, size: int, text_col: str = "text", lang_col: s
     return windows.select("lang", *[F.coalesce(f"w{i + 1}", F.lit("")).alias(f"w{i + 1}") for i in range(size)])
 
 
-def _cell(first: str, second: str) -> Column:
-    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_CELLS))
+def _pair_hash(first: str, second: str) -> Column:
+    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_HASHES))
 
 
 def frequent_pairs(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The hash values that ``least`` or more word pairs share, as rows of 64 bits: (block, bits).
+    """The places of word pairs that stand ``least`` or more times, as rows of 64 bits: (block, bits).
 
-    No frequent pair is missing; a rare one may share its hash value with others. There are at most
+    No frequent pair is missing; a rare one may share its place with a frequent one. There are at most
     ``PAIR_CELLS`` / 64 rows, whatever the size of the corpus.
     """
-    pairs = word_windows(docs, 2, text_col, lang_col).where("w2 <> ''").groupBy(_cell("w1", "w2").alias("cell")).count()
+    pairs = word_windows(docs, 2, text_col, lang_col).where("w2 <> ''").groupBy(_pair_hash("w1", "w2").alias("hash")).count()
+    frequent = pairs.where(F.col("count") >= least).select((F.col("hash") % PAIR_CELLS).alias("cell"))
     bit = F.expr("shiftleft(1L, CAST(cell % 64 AS INT))")
-    return pairs.where(F.col("count") >= least).groupBy(F.expr("cell DIV 64").alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return frequent.groupBy(F.expr("cell DIV 64").alias("block")).agg(F.bit_or(bit).alias("bits"))
 
 
 def phrase_counts(docs: DataFrame, size: int, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -65,7 +68,7 @@ def phrase_counts(docs: DataFrame, size: int, least: int, text_col: str = "text"
     pairs = F.broadcast(store(frequent_pairs(docs, least, text_col, lang_col), "pairs"))
     for first, second in zip(columns, columns[1:]):
         # Once a window is cut, its next pair starts with no word and is cut as well.
-        found = windows.withColumn("cell", _cell(first, second)).join(pairs, F.expr("cell DIV 64") == F.col("block"), "left")
+        found = windows.withColumn("cell", _pair_hash(first, second) % PAIR_CELLS).join(pairs, F.expr("cell DIV 64") == F.col("block"), "left")
         frequent = (F.col(first) != "") & (F.getbit("bits", F.expr("CAST(cell % 64 AS INT)")) == 1)
         windows = found.withColumn(second, F.when(frequent, F.col(second)).otherwise("")).select("lang", *columns)
     # One string per window takes half the room of a column per word.

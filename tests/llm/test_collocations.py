@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from kgframe.llm.collocations import collocations
+from kgframe.llm import collocations as module
+from kgframe.llm.collocations import collocations, frequent_pairs
 
 SCHEMA = "text string, lang string, n int, phrase string"
 
@@ -53,5 +54,13 @@ def test_counts_whose_product_passes_64_bits(spark):
     assert (row.phrase, row.a, row.n, row.score) == ("a b", 4_000_000, 8_000_000, 1_000_000)
 
 
+def test_rare_pairs_do_not_add_up(spark, monkeypatch):
+    monkeypatch.setattr(module, "PAIR_CELLS", 64)
+    rare = [("\n".join(f"a{i} b{i}" for i in range(2000)), "en", 0, "x")]
+    assert frequent_pairs(spark.createDataFrame(rare, SCHEMA), 10).collect() == []
+    (row,) = frequent_pairs(spark.createDataFrame([*rare, ("a b\n" * 10, "en", 0, "x")], SCHEMA), 10).collect()
+    assert row.bits.bit_count() == 1
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
